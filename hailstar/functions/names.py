@@ -1,0 +1,8 @@
+"""Column names that come from files or users, made safe for SQL expressions."""
+
+from __future__ import annotations
+
+
+def quoted(name: str) -> str:
+    escaped = name.replace("`", "``")
+    return f"`{escaped}`"
