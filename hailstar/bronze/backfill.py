@@ -38,7 +38,7 @@ class Outcome(NamedTuple):
     error_text: str | None = None
 
 
-def inspect_files(
+def _inspect_files(
     spark: SparkSession, expected: Sequence[MonthlyFile]
 ) -> tuple[Footers, dict[MonthlyFile, Outcome]]:
     """Read only the files' footers; return those of files with rows, and why the rest are out."""
@@ -57,7 +57,7 @@ def inspect_files(
     return footers, {file: each for file, each in found.items() if file not in footers}
 
 
-def read_inspected(bronze: Bronze, service: Service, footers: Footers) -> DataFrame:
+def _read(bronze: Bronze, service: Service, footers: Footers) -> DataFrame:
     """The rows of a service's inspected files, in the schema of its bronze table."""
     by_layout = defaultdict(list)
     for file, footer in footers.items():
@@ -65,12 +65,20 @@ def read_inspected(bronze: Bronze, service: Service, footers: Footers) -> DataFr
     return read_files(bronze.spark, service, by_layout.values(), bronze.trip_schema(service))
 
 
+def read_source(
+    bronze: Bronze, service: Service, first: Month, last: Month, source: str
+) -> DataFrame:
+    """The rows of those of a service's files for the given months that can be opened."""
+    footers, _ = _inspect_files(bronze.spark, manifest([service], first, last, source))
+    return _read(bronze, service, footers) if footers else bronze.read(service).limit(0)
+
+
 def _find_damaged(bronze: Bronze, service: Service, footers: Footers) -> dict[MonthlyFile, Outcome]:
     """Read each file in full and on its own, to find damage that a sound footer hides."""
 
     def try_reading(file: MonthlyFile) -> Outcome | None:
         try:
-            rows = read_inspected(bronze, service, {file: footers[file]})
+            rows = _read(bronze, service, {file: footers[file]})
             rows.write.format("noop").mode("overwrite").save()
         except Py4JJavaError as error:
             return Outcome("unreadable", error_text=error.java_exception.toString())
@@ -91,7 +99,7 @@ def _load_service(
     table = bronze.table(service)
     write = table.append if append else table.replace_partitions
     try:
-        write(run.stamp(read_inspected(bronze, service, footers)))
+        write(run.stamp(_read(bronze, service, footers)))
     except _SPARK_ERRORS:
         damaged = _find_damaged(bronze, service, footers)
         if not damaged:
@@ -120,7 +128,7 @@ def backfill(
     run = run or Run()
     bronze = Bronze(spark, target)
     expected = manifest(services, first, last, source)
-    footers, outcomes = inspect_files(spark, expected)
+    footers, outcomes = _inspect_files(spark, expected)
 
     def load(service: Service) -> dict[MonthlyFile, Outcome]:
         own = {file: footer for file, footer in footers.items() if file.service == service}

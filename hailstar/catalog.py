@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Query = Callable[..., DataFrame]
+
 PACKAGES = (
     "bronze",
     "silver",
@@ -21,12 +24,15 @@ PACKAGES = (
 )
 
 
-def named_queries(*packages: str) -> dict[str, Callable[..., DataFrame]]:
-    """The queries of the given packages, or of all. Each takes a session and an input folder."""
-    modules = (import_module(f"hailstar.{package}.queries") for package in packages or PACKAGES)
+def queries_in(modules: Iterable[ModuleType]) -> dict[str, Query]:
     return {
         name: query
         for module in modules
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def named_queries(*packages: str) -> dict[str, Query]:
+    """The queries of the given packages, or of all. Each takes a session and an input folder."""
+    return queries_in(import_module(f"hailstar.{name}.queries") for name in packages or PACKAGES)

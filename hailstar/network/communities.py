@@ -8,8 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstar.concurrency import run_together
+from hailstar.network.louvain import split_blocks
 from hailstar.sources import scratch
 
+_ZONES_PER_BLOCK = 500
+
 
 class _Division(NamedTuple):
     """Zones with their ``community``, the ``best`` one for them, and the ``gain`` of moving."""
@@ -47,22 +51,54 @@ def _assess(members: DataFrame, edges: DataFrame, trip_ends: int) -> _Division:
     )
     zones, measured = scratch.materialize_measured(
         assessed,
-        modularity=F.sum("contribution"),
-        top_gain=F.coalesce(F.max("gain"), F.lit(0.0)),
+        modularity=F.expr("coalesce(sum(contribution), 0)"),
+        top_gain=F.expr("coalesce(max(gain), 0)"),
         top_zone=F.expr("max(struct(gain, zone_sk)).zone_sk"),
     )
     return _Division(zones, **measured)
 
 
-def find_communities(
-    routes: DataFrame, zones: DataFrame, start_by: str = "borough", min_gain: float = 1e-6
-) -> DataFrame:
+def _split_boroughs(members: DataFrame, edges: DataFrame, trip_ends: int) -> DataFrame:
+    """Find the communities within each borough; a very large borough is taken in parts."""
+    sizes = members.groupBy("community").count()
+    part = f"pmod(xxhash64(zone_sk), ceil(count / {_ZONES_PER_BLOCK}))"
+    blocks = members.join(sizes, "community").selectExpr(
+        "zone_sk", f"xxhash64(community, {part}) AS block", f"zone_trips / {trip_ends} AS zone_share"
+    )
+    within_blocks = (
+        edges.join(blocks, "zone_sk")
+        .join(blocks.selectExpr("zone_sk AS neighbour", "block"), ["neighbour", "block"])
+        .withColumn("edge_share", F.col("trips") / trip_ends)
+    )
+    return members.drop("community").join(split_blocks(within_blocks), "zone_sk")
+
+
+def _improve(division: _Division, edges: DataFrame, trip_ends: int, min_gain: float) -> _Division:
+    """Move zones to their best communities until no move gains more than ``min_gain``.
+
+    All zones move at once. If they get in each other's way, the attempt is dropped and ever fewer
+    are let move, down to the one with the most to gain, so modularity only ever rises.
+    """
+    one_in, attempts = 1, count()
+    while division.top_gain > min_gain:
+        drawn = f"pmod(xxhash64(zone_sk, {next(attempts)}), {one_in}) = 0"
+        moves = f"zone_sk = {division.top_zone} OR (gain > {min_gain!r}D AND {drawn})"
+        members = division.zones.selectExpr(
+            "zone_sk", "zone_trips", f"IF({moves}, best, community) AS community"
+        )
+        proposal = _assess(members, edges, trip_ends)
+        if proposal.modularity > division.modularity + min_gain / 2:
+            division, one_in = proposal, max(one_in // 2, 1)
+        else:
+            one_in *= 4
+    return division
+
+
+def find_communities(routes: DataFrame, zones: DataFrame, min_gain: float = 1e-6) -> DataFrame:
     """Divide the zones that exchange trips so that no single move raises modularity any further.
 
-    The search starts from the zones grouped by their column ``start_by`` and only ever improves,
-    so the result is at least as good as that grouping; ``zone_sk`` starts every zone alone. All
-    zones move at once. If they get in each other's way, ever fewer are let move, down to the one
-    with the most to gain.
+    Boroughs are first split up side by side, and zones then move freely across the city. The
+    result is never worse than the boroughs themselves.
     """
     # Every zone neighbours itself without trips, so its own community is always a candidate.
     edges, total = scratch.materialize_measured(
@@ -77,27 +113,20 @@ def find_communities(
         trip_ends=F.sum("trips"),
     )
     trip_ends = total["trip_ends"] or 1
-    groups = zones.select("zone_sk", F.xxhash64(start_by).alias("community"))
-    members = edges.groupBy("zone_sk").agg(F.sum("trips").alias("zone_trips"))
-    division = _assess(members.join(groups, "zone_sk"), edges, trip_ends)
-
-    one_in = 1
-    for attempt in count():
-        if division.top_gain <= min_gain:
-            break
-        drawn = f"pmod(xxhash64(zone_sk, {attempt}), {one_in}) = 0"
-        moves = f"zone_sk = {division.top_zone} OR (gain > {min_gain!r}D AND {drawn})"
-        members = division.zones.selectExpr(
-            "zone_sk", "zone_trips", f"IF({moves}, best, community) AS community"
-        )
-        proposal = _assess(members, edges, trip_ends)
-        if proposal.modularity > division.modularity + min_gain / 2:
-            division, one_in = proposal, max(one_in // 2, 1)
-        else:
-            one_in *= 4
+    boroughs = scratch.materialize(
+        edges.groupBy("zone_sk")
+        .agg(F.sum("trips").alias("zone_trips"))
+        .join(zones.select("zone_sk", F.xxhash64("borough").alias("community")), "zone_sk")
+    )
+    starts = run_together(
+        routes.sparkSession,
+        lambda members: _assess(scratch.materialize(members), edges, trip_ends),
+        [boroughs, _split_boroughs(boroughs, edges, trip_ends)],
+    )
+    start = max(starts, key=lambda division: division.modularity)
+    division = _improve(start, edges, trip_ends, min_gain)
 
     names = division.zones.groupBy("community").agg(F.min("zone_sk").alias("community_id"))
-    modularity = F.lit(division.modularity).cast("double").alias("modularity")
     return division.zones.join(names, "community").select(
-        "zone_sk", "zone_trips", "community_id", modularity
+        "zone_sk", "zone_trips", "community_id", F.lit(division.modularity).alias("modularity")
     )

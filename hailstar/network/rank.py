@@ -10,6 +10,9 @@ from hailstar.sources import scratch
 
 _STEPS_PER_PASS = 16
 
+# Up to this many zones, shuffling their scores at every step costs far more than computing them.
+_ZONES_PER_PARTITION = 1000
+
 
 def _moves(routes: DataFrame, nodes: DataFrame, zone_count: int, damping: float) -> DataFrame:
     """The walker's ``chance`` of each move from ``origin`` to ``destination``.
@@ -21,11 +24,11 @@ def _moves(routes: DataFrame, nodes: DataFrame, zone_count: int, damping: float)
     along_routes = routes.join(nodes, F.col("origin") == F.col("zone_sk")).selectExpr(
         "origin", "destination", f"{follow} * trips / outgoing_trips AS chance"
     )
-    # The extra node sometimes holds the walker back, or it could swing to and fro for ever.
+    # The extra node holds the walker back half the time, or it could swing to and fro for ever.
     jumps = nodes.selectExpr(
         f"""stack(3, zone_sk, NULL, IF(outgoing_trips = 0, 1D, {jump}),
-                     NULL, zone_sk, {follow} / {zone_count},
-                     NULL, NULL, {jump} / {zone_count})
+                     NULL, zone_sk, 0.5D / {zone_count},
+                     NULL, NULL, 0.5D / {zone_count})
             AS (origin, destination, chance)"""
     )
     return union_all([along_routes, jumps])
@@ -57,6 +60,8 @@ def flow_rank(
     state = nodes.selectExpr("zone_sk", f"1D / {zone_count} AS mass")
     while True:
         earlier = state.selectExpr("zone_sk AS origin", "mass AS earlier_mass")
+        if zone_count <= _ZONES_PER_PARTITION:
+            state = state.coalesce(1)
         for _ in range(_STEPS_PER_PASS):
             state = state.join(moves, leaves_here).groupBy(arrival).agg(arriving_mass)
         state, progress = scratch.materialize_measured(

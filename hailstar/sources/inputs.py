@@ -26,6 +26,13 @@ def trips_schema(service: Service) -> StructType:
     return StructType([*service.schema, *(StructField(name, IntegerType()) for name in FILE_MONTH)])
 
 
+def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """A published zone lookup in its own column types: Parquet, or CSV with a header."""
+    if path.lower().endswith(".csv"):
+        return spark.read.csv(path, header=True, multiLine=True, escape='"')
+    return spark.read.parquet(path)
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Add the size and address of the file that each freshly read row is in."""
     return rows.withColumns(

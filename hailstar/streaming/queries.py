@@ -79,7 +79,10 @@ def stream_zone_busy_spells(
 
 
 def stream_month_replace(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Keep daily yellow totals right while reissued monthly files replace earlier ones."""
+    """Keep daily yellow totals right while reissued monthly files replace earlier ones.
+
+    The original files are read at the first start. Later months arrive as reissues too.
+    """
     streams, output = _open(spark, folder, target)
     daily = DailyTotals(YELLOW, output)
     originals = InputFolder(spark, folder).raw(YELLOW)

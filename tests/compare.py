@@ -65,3 +65,9 @@ def assert_same_table(
     found, wanted = ([(c.name, c.type) for c in table.schema] for table in (actual, expected))
     assert found == wanted, [pair for pair in zip(found, wanted) if pair[0] != pair[1]]
     assert_same_records(records(actual), records(expected), ordered)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run ``rows``, and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
