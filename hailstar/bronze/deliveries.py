@@ -22,7 +22,7 @@ _ISSUE = (*SOURCE_MONTH, "issued_at")
 
 def load_delivery(delivery: DataFrame, table: Table, run: Run | None = None) -> None:
     """Replace the months that ``delivery`` has rows for, under one run id."""
-    table.replace_partitions((run or Run()).stamp(table.gather(delivery)))
+    table.replace_partitions((run or Run()).stamp(table.spread(delivery)))
 
 
 def _issue_run_id(run: Run) -> Column:
@@ -35,7 +35,7 @@ def append_issues(issues: DataFrame, table: Table, run: Run | None = None) -> No
     """Add every issue to bronze under a run id of its own, in one write; nothing is removed."""
     run = run or Run()
     lineage = run.columns() | {"run_id": _issue_run_id(run)}
-    table.append(with_lineage(table.gather(issues), **lineage))
+    table.append(with_lineage(table.spread(issues), **lineage))
 
 
 def newest_issue_times(rows: DataFrame) -> dict[Month, datetime]:

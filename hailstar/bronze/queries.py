@@ -52,7 +52,7 @@ def backfill_resume(spark: SparkSession, folder: str, target: str | None = None)
     inputs = InputFolder(spark, folder)
     bronze = Bronze(spark, target_or_scratch(spark, target))
     table = bronze.table(GREEN)
-    table.overwrite(table.gather(inputs.table("green_bronze")))
+    table.overwrite(table.spread(inputs.table("green_bronze")))
     return repair.resume_backfill(_delivery(inputs.raw(GREEN)), bronze, GREEN)
 
 
@@ -62,7 +62,7 @@ def bronze_drop_repeated_loads(
     """Store ``green_bronze`` with only the fullest load of each month."""
     table = Bronze(spark, target_or_scratch(spark, target)).table(GREEN)
     repaired = repair.drop_repeated_loads(InputFolder(spark, folder).table("green_bronze"))
-    return table.overwrite(table.gather(repaired)).read()
+    return table.overwrite(table.spread(repaired)).read()
 
 
 def bronze_load_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

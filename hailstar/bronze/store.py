@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailstar.functions import clock
-from hailstar.functions.names import quoted
+from hailstar.functions.quoting import quoted
 from hailstar.months import SOURCE_MONTH
 from hailstar.services import Service
 from hailstar.sources import files

@@ -23,6 +23,7 @@ from hailstar.quality.suite import check_silver
 from hailstar.reports.standard import export_reports
 from hailstar.services import FIRST_MONTH, LAST_MONTH, SERVICES, Service
 from hailstar.session import build_session
+from hailstar.sources import scratch
 from hailstar.sources.inputs import read_zone_lookup
 from hailstar.streaming.ingest import ingest_files
 from hailstar.streaming.job import StreamTarget
@@ -97,7 +98,8 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     bronze = Bronze(spark, options.lake)
     feeds = {service: bronze.read(service) for service in SERVICES}
     zones = read_zone_lookup(spark, options.zones)
-    _show(Warehouse(spark, options.lake).build(feeds, zones, resume=not options.afresh))
+    paths = [options.zones, *(bronze.table(service).path for service in SERVICES)]
+    _show(Warehouse(spark, options.lake).build(feeds, zones, [] if options.afresh else paths))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -177,4 +179,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hailstar").setLevel(logging.INFO)
     action, _ = _COMMANDS[options.command]
-    return action(build_session(options.master), options) or 0
+    spark = build_session(options.master)
+    with scratch.workspace(spark):
+        return action(spark, options) or 0

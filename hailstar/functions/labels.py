@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hailstar.functions.quoting import literal
+
 OTHER = "Other"
 
 # The code lists of the trip files' data dictionary.
@@ -44,21 +46,14 @@ DAY_BAND = "DIURNO (6h-22h)"
 NIGHT_BAND = "NOCTURNO (22h-6h)"
 
 
-def _text(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def _within(hour: str, hours: range) -> str:
     return f"{hour} >= {hours.start} AND {hour} < {hours.stop}"
 
 
 def decode(code: str, names: Mapping[int, str], default: str | None = OTHER) -> Column:
     """The name of ``code``; null and unlisted codes get ``default``."""
-    cases = " ".join(f"WHEN {key} THEN {_text(name)}" for key, name in names.items())
-    return F.expr(f"CASE {code} {cases} ELSE {_text(default)} END")
+    cases = " ".join(f"WHEN {key} THEN {literal(name)}" for key, name in names.items())
+    return F.expr(f"CASE {code} {cases} ELSE {literal(default)} END")
 
 
 def rate_code(code: str) -> Column:
@@ -75,9 +70,9 @@ def trip_type(code: str) -> Column:
 
 def time_slot(hour: str) -> Column:
     cases = " ".join(
-        f"WHEN {_within(hour, hours)} THEN {_text(slot)}" for slot, hours in TIME_SLOTS.items()
+        f"WHEN {_within(hour, hours)} THEN {literal(slot)}" for slot, hours in TIME_SLOTS.items()
     )
-    return F.expr(f"CASE {cases} ELSE {_text(SMALL_HOURS_SLOT)} END")
+    return F.expr(f"CASE {cases} ELSE {literal(SMALL_HOURS_SLOT)} END")
 
 
 def is_daytime(hour: str) -> Column:

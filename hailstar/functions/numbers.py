@@ -1,4 +1,4 @@
-"""Rounding and division that give null for an absurd value instead of failing the job."""
+"""Arithmetic that gives null for an absurd value instead of failing the job."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def to_decimal(value: str, scale: int) -> Column:
     return F.expr(f"try_cast({value} AS DECIMAL(18, {scale}))")
 
 
+def money_total(amount: str) -> Column:
+    """The sum of amounts in dollars and cents, zero if there are none."""
+    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(28, 2))")
+
+
 def ratio(numerator: str, denominator: str, times: int = 1) -> Column:
     """``times * numerator / denominator`` as a double; null if the denominator is zero."""
     return F.expr(

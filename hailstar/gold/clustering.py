@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstar.functions import clock
+from hailstar.functions import clock, numbers
 from hailstar.gold.fact import FACT_COLUMNS
 from hailstar.gold.star import from_listed_zones
-from hailstar.session import shuffle_partitions
+from hailstar.operators.layout import even_ranges
 from hailstar.sources.literals import literal_rows
-from hailstar.sources.table import Table
+from hailstar.sources.table import ROWS_PER_FILE, Partition, Table
 
 PICKUP_MONTH = ("pickup_year", "pickup_month")
 CLUSTER_KEYS = ("pickup_date_sk", "pu_zone_sk")
@@ -47,23 +47,45 @@ class ClusteredFact:
         self.table = Table(spark, path, (*PICKUP_MONTH, *split_by))
 
     def arrange(self, fact: DataFrame) -> DataFrame:
-        """Shuffle and sort ``fact`` for writing, in ``spark.sql.shuffle.partitions`` even ranges.
-
-        The input partition breaks ties, so even one day in one zone can spread over many tasks.
-        """
+        """Shuffle and sort ``fact`` for writing, so that files cover separate ranges of keys."""
         order = (*self.table.partition_by, *CLUSTER_KEYS)
-        return (
-            with_pickup_month(fact)
-            .withColumn("input_partition", F.spark_partition_id())
-            .repartitionByRange(shuffle_partitions(fact.sparkSession), *order, "input_partition")
-            .drop("input_partition")
-            .sortWithinPartitions(*order)
-        )
+        return even_ranges(with_pickup_month(fact), order).sortWithinPartitions(*order)
 
     def write(self, fact: DataFrame) -> ClusteredFact:
         self.table.overwrite(self.arrange(fact))
         return self
 
+    def append(self, fact: DataFrame) -> None:
+        self.table.append(self.arrange(fact))
+
+    def fragmentation(self) -> DataFrame:
+        """Per folder: its ``trips``, ``files`` and ``overlap``, how many files span a typical day.
+
+        Clustered files overlap at most once. Every append adds files that span the same days.
+        """
+        folder, day = self.table.partition_by, "pickup_date_sk"
+        return (
+            self.table.read()
+            .select(*folder, day, "_metadata.file_name")
+            .groupBy(*folder, "file_name")
+            .agg(F.count("*").alias("trips"), F.min(day).alias("low"), F.max(day).alias("high"))
+            .groupBy(*folder)
+            .agg(
+                F.sum("trips").alias("trips"),
+                F.count("*").alias("files"),
+                numbers.ratio("sum(high - low)", "max(high) - min(low)").alias("overlap"),
+            )
+        )
+
+    def recluster(self, max_overlap: float = 2.0, spare_files: int = 16) -> set[Partition]:
+        """Rewrite the folders that appends have left overlapping or in many small files."""
+        self.table.recover()
+        too_many_files = f"files > {spare_files} + 4 * trips / {ROWS_PER_FILE}"
+        worn = self.fragmentation().where(f"overlap > {max_overlap} OR {too_many_files}")
+        folders = self.table.partitions_of(worn)
+        self.table.revise(folders, self.arrange)
+        return folders
+
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*FACT_COLUMNS)
 
@@ -130,7 +152,7 @@ def compare_layouts(
     report = [
         (
             layout,
-            len(whole.inputFiles()),
+            len(whole._jdf.inputFiles()),
             *_scan_cost(selection.select(*CLUSTER_KEYS, "total_amount")),
             min(_seconds_to_answer(selection) for _ in range(repeats)),
         )

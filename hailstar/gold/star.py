@@ -63,16 +63,16 @@ class Star:
     def around(cls, fact: DataFrame, zones: DataFrame) -> Star:
         """Derive the other seven dimensions from one pass over ``fact``."""
         usage = scratch.materialize(key_usage(fact))
-        built = run_together(
-            fact.sparkSession, lambda build: as_lookup(build(usage)), TRIP_DIMENSIONS.values()
-        )
-        return cls(fact, {"dim_zones": zones, **dict(zip(TRIP_DIMENSIONS, built))})
+        built = {name: build(usage) for name, build in TRIP_DIMENSIONS.items()}
+        return cls(fact, {"dim_zones": zones, **built})
 
     def flatten(self) -> DataFrame:
         """One labelled row per trip between listed zones, with every dimension in all its roles."""
+        needed = {RELATIONSHIPS[key][0] for key in _FLAT_ATTRIBUTES}
+        measured = run_together(self.fact.sparkSession, as_lookup, map(self.dimensions.get, needed))
+        lookups = dict(zip(needed, measured))
         rows = between_listed_zones(self.fact)
         for key, attributes in _FLAT_ATTRIBUTES.items():
-            dimension, _ = RELATIONSHIPS[key]
-            rows = look_up(rows, key, self.dimensions[dimension], **attributes)
+            rows = look_up(rows, key, lookups[RELATIONSHIPS[key][0]], **attributes)
         names = (name for attributes in _FLAT_ATTRIBUTES.values() for name in attributes)
         return rows.selectExpr("service_type_sk AS service_type", *names, *_FLAT_MEASURES)

@@ -30,7 +30,8 @@ def forecast_pickups(
     fading = 0.5 ** (1 / half_life_weeks)
     weeks_ago = f"(datediff(DATE '{first}', trip_date) - 1) DIV 7"
     by_weekday = {
-        f"on_{day}": F.expr(f"sum(IF(weekday(trip_date) = {day}, weighted, 0))") for day in _WEEKDAYS
+        f"on_{day}": F.expr(f"sum(IF(weekday(trip_date) = {day}, weighted, 0))")
+        for day in _WEEKDAYS
     }
     daily, city = scratch.materialize_measured(
         from_listed_zones(fact)

@@ -17,10 +17,10 @@ _SEEDS = range(50)
 
 def hourly_profiles(fact: DataFrame, min_trips: int = 20) -> DataFrame:
     """For each zone with enough pickups, its ``profile``: the share of them in each hour."""
-    shares = ", ".join(f"sum(IF(pickup_time_sk = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
+    shares = ", ".join(f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
     return (
         from_listed_zones(fact)
-        .groupBy("pu_zone_sk", "pickup_time_sk")
+        .groupBy("pu_zone_sk", F.col("pickup_time_sk").alias("hour"))
         .count()
         .groupBy("pu_zone_sk")
         .agg(F.sum("count").alias("total_trips"), F.expr(f"array({shares}) AS profile"))

@@ -63,7 +63,9 @@ def _split_boroughs(members: DataFrame, edges: DataFrame, trip_ends: int) -> Dat
     sizes = members.groupBy("community").count()
     part = f"pmod(xxhash64(zone_sk), ceil(count / {_ZONES_PER_BLOCK}))"
     blocks = members.join(sizes, "community").selectExpr(
-        "zone_sk", f"xxhash64(community, {part}) AS block", f"zone_trips / {trip_ends} AS zone_share"
+        "zone_sk",
+        f"xxhash64(community, {part}) AS block",
+        f"zone_trips / {trip_ends} AS zone_share",
     )
     within_blocks = (
         edges.join(blocks, "zone_sk")

@@ -25,8 +25,10 @@ def _moves(routes: DataFrame, nodes: DataFrame, zone_count: int, damping: float)
         "origin", "destination", f"{follow} * trips / outgoing_trips AS chance"
     )
     # The extra node holds the walker back half the time, or it could swing to and fro for ever.
+    # Each zone's move to itself has no chance; it only shows a step what the zone held before.
     jumps = nodes.selectExpr(
-        f"""stack(3, zone_sk, NULL, IF(outgoing_trips = 0, 1D, {jump}),
+        f"""stack(4, zone_sk, NULL, IF(outgoing_trips = 0, 1D, {jump}),
+                     zone_sk, zone_sk, 0D,
                      NULL, zone_sk, 0.5D / {zone_count},
                      NULL, NULL, 0.5D / {zone_count})
             AS (origin, destination, chance)"""
@@ -35,13 +37,13 @@ def _moves(routes: DataFrame, nodes: DataFrame, zone_count: int, damping: float)
 
 
 def flow_rank(
-    routes: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    routes: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each zone's ``outgoing_trips`` and ``score``, the walker's long-run chance of being there.
 
     With probability ``damping`` the walker follows one of its zone's trips. Otherwise, or if there
-    is none, it jumps to any zone. Power iteration runs until a whole pass of steps moves less than
-    ``tolerance`` of the probability.
+    is none, it jumps to any zone. Power iteration runs until a step moves less than ``tolerance``
+    of the probability.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
@@ -56,18 +58,17 @@ def flow_rank(
     moves = as_lookup(_moves(routes, nodes, zone_count, damping))
 
     leaves_here = F.expr("zone_sk <=> origin")
-    arrival, arriving_mass = F.expr("destination AS zone_sk"), F.expr("sum(mass * chance) AS mass")
+    arrival = F.expr("destination AS zone_sk")
+    mass = F.expr("sum(mass * chance) AS mass")
+    change = F.expr("abs(sum(mass * chance) - max(IF(origin = destination, mass, NULL))) AS change")
     state = nodes.selectExpr("zone_sk", f"1D / {zone_count} AS mass")
     while True:
-        earlier = state.selectExpr("zone_sk AS origin", "mass AS earlier_mass")
         if zone_count <= _ZONES_PER_PARTITION:
             state = state.coalesce(1)
         for _ in range(_STEPS_PER_PASS):
-            state = state.join(moves, leaves_here).groupBy(arrival).agg(arriving_mass)
+            state = state.join(moves, leaves_here).groupBy(arrival).agg(mass, change)
         state, progress = scratch.materialize_measured(
-            state.join(earlier, leaves_here, "left"),
-            moved=F.expr("sum(abs(mass - coalesce(earlier_mass, 0)))"),
-            in_zones=F.expr("sum(IF(zone_sk IS NULL, 0, mass))"),
+            state, moved=F.sum("change"), in_zones=F.expr("sum(IF(zone_sk IS NULL, 0, mass))")
         )
         state = state.select("zone_sk", "mass")
         if (progress["moved"] or 0) < tolerance:

@@ -15,7 +15,7 @@ _STEPS_PER_PASS = 4
 _WHOLE = "link_in IS NULL AND link_out IS NULL"
 
 
-def _contract(pieces: DataFrame, labels: Sequence[str], step: int) -> DataFrame:
+def _fuse(pieces: DataFrame, labels: Sequence[str], step: int) -> DataFrame:
     """Let each piece pick one of its two links, and fuse the pieces that picked the same one.
 
     Picking the link with the lower hash fuses a third of all links, whatever the list's shape.
@@ -62,9 +62,9 @@ def chain_lengths(items: DataFrame, labels: Sequence[str]) -> DataFrame:
     steps, whole = count(), []
     while True:
         for _ in range(_STEPS_PER_PASS):
-            pieces = _contract(pieces, labels, next(steps))
-        pieces, left = scratch.materialize_measured(pieces, open=F.expr(f"count_if(NOT ({_WHOLE}))"))
+            pieces = _fuse(pieces, labels, next(steps))
+        pieces, left = scratch.materialize_measured(pieces, open=F.count_if(~F.expr(_WHOLE)))
         whole.append(pieces.where(_WHOLE))
         if not left["open"]:
             return union_all(whole).select(*labels, "length", "chains")
-        pieces = pieces.where(f"NOT ({_WHOLE})")
+        pieces = pieces.where(~F.expr(_WHOLE))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from hailstar.functions.names import quoted
+from hailstar.functions.quoting import quoted
 from hailstar.sources import scratch
 
 BROADCAST_LIMIT_BYTES = 256 << 20

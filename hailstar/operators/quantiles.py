@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstar.sources import scratch
+
 # A band spans values within 1/64 of each other; a thousand bands cover seven orders of magnitude.
 _BANDS_PER_E_FOLD = 64
 
@@ -18,23 +20,28 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     result_type: str = "DOUBLE",
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Per group: ``keys``, the ``row_count`` and one column for each ``{name: probability}``.
 
     The quantile for p lies at position p * (n - 1) among the sorted values, interpolated
     linearly; for integers and decimals the arithmetic is exact. Values must be finite; nulls are
-    skipped, and null keys form groups of their own.
+    skipped, and null keys form groups of their own. The columns in ``sums`` are totalled too.
 
     Equal values are counted before any shuffle, then counted again in narrow bands. The few bands
     of a group tell which of them hold the wanted positions, and only those bands get sorted.
     """
     band = f"coalesce(floor(signum(value) * log1p(abs(value)) * {_BANDS_PER_E_FOLD}), 0)"
+    subtotals = [F.sum(name).alias(name) for name in sums]
     tallies = (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*keys, F.col(value).alias("value"))
-        .count()
-        .selectExpr(f"struct({', '.join(keys)}) AS group_key", f"{band} AS band", "value", "count")
+        .agg(F.count("*").alias("count"), *subtotals)
+        .withColumns({"group_key": F.struct(*keys), "band": F.expr(band)})
     )
+    if sums:
+        # Both uses of the tallies share one shuffle only as long as they need the same columns.
+        tallies = scratch.materialize(tallies)
 
     positions = {
         name: f"({Decimal(str(probability)):f}BD * (row_count - 1))"
@@ -46,19 +53,21 @@ def exact_quantiles(
     )
     wanted_bands = (
         tallies.groupBy("group_key", "band")
-        .agg(F.sum("count").alias("in_band"))
+        .agg(F.sum("count").alias("in_band"), *subtotals)
         .selectExpr(
-            "*",
+            "group_key",
+            "band",
+            "in_band",
+            *(f"sum({name}) OVER (PARTITION BY group_key) AS {name}" for name in sums),
             "sum(in_band) OVER (PARTITION BY group_key ORDER BY band) - in_band AS below_band",
             "sum(in_band) OVER (PARTITION BY group_key) AS row_count",
         )
         .where(wanted)
     )
 
-    placed = tallies.join(wanted_bands, ["group_key", "band"]).selectExpr(
-        "group_key",
-        "row_count",
-        "value",
+    in_wanted_bands = tallies.drop(*sums).join(wanted_bands, ["group_key", "band"])
+    placed = in_wanted_bands.selectExpr(
+        "*",
         "below_band + sum(count) OVER (PARTITION BY group_key, band ORDER BY value) AS up_to_value",
     )
 
@@ -69,7 +78,7 @@ def exact_quantiles(
 
     results = (F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items())
     return (
-        placed.groupBy("group_key", "row_count")
+        placed.groupBy("group_key", "row_count", *sums)
         .agg(*results)
-        .selectExpr("group_key.*", "row_count", *quantiles)
+        .selectExpr("group_key.*", "row_count", *quantiles, *sums)
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from hailstar.bronze.backfill import backfill
 from hailstar.bronze.store import Bronze
@@ -49,5 +50,5 @@ def run_all(
         lambda: warehouse.table(CHECK_RESULTS).overwrite(check_silver(warehouse.silver())),
         lambda: export_reports(fact, zones, files.join(target, REPORTS)),
     )
-    run_together(spark, lambda step: step(), steps)
+    run_together(spark, call, steps)
     return warehouse

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from hailstar.sources import files
 from hailstar.sources.table import Table
@@ -14,12 +14,12 @@ from hailstar.sources.table import Table
 _BUILD_NOTE = "_build.json"
 
 
-def _input_version(spark: SparkSession, inputs: Sequence[DataFrame]) -> int | None:
-    """A checksum of the names, sizes and times of the files behind ``inputs``, if all have any."""
-    paths = [frame.inputFiles() for frame in inputs]
-    if not all(paths):
+def _input_version(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A checksum of the names, sizes and times of the files under ``paths``, if there are any."""
+    present = [path for path in paths if files.exists(spark, path)]
+    if not present:
         return None
-    listing = spark.read.format("binaryFile").load(sorted(set().union(*paths)))
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
     return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").head()[0]
 
 
@@ -33,19 +33,14 @@ class BuildProgress:
 
     @classmethod
     def begin(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        inputs: Sequence[DataFrame],
-        settings: str,
-        resume: bool,
+        cls, spark: SparkSession, folder: str, inputs: Sequence[str], settings: str
     ) -> BuildProgress:
-        """Continue an unfinished build of the same inputs and settings, or start a new one."""
+        """Continue an unfinished build of the same input files and settings, or start a new one."""
         path = files.join(folder, _BUILD_NOTE)
         version = _input_version(spark, inputs)
         work = {"inputs": version, "settings": settings}
         last = files.read_note(spark, path) or {}
-        if resume and version is not None and last.get("unfinished") == work:
+        if version is not None and last.get("unfinished") == work:
             return cls(spark, folder, last["build_id"])
         build_id = uuid.uuid4().hex
         files.write_note(spark, path, {"build_id": build_id, "unfinished": work})

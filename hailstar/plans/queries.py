@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailstar.bronze.deliveries import newest_issue_times, select_issues
 from hailstar.months import SOURCE_MONTH
+from hailstar.operators.layout import even_ranges
 from hailstar.plans.warehouse import Warehouse
 from hailstar.services import YELLOW
 from hailstar.sources.inputs import InputFolder, by_source_month
@@ -14,13 +15,13 @@ from hailstar.sources.scratch import target_or_scratch
 
 def _grouped_by_month(rows: DataFrame) -> DataFrame:
     """Input tables come in any row order, unlike bronze tables."""
-    return rows.hint("rebalance", *SOURCE_MONTH)
+    return even_ranges(rows, SOURCE_MONTH)
 
 
 def _build(inputs: InputFolder, warehouse: Warehouse) -> DataFrame:
     feeds = inputs.feeds().items()
     bronze = {service: _grouped_by_month(by_source_month(raw)) for service, raw in feeds}
-    return warehouse.build(bronze, inputs.zone_lookup())
+    return warehouse.build(bronze, inputs.zone_lookup(), read_from=[inputs.folder])
 
 
 def warehouse_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

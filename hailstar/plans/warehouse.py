@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,18 +85,19 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
         return models
 
-    def build(self, bronze: Feeds, zone_lookup: DataFrame, resume: bool = True) -> DataFrame:
+    def build(
+        self, bronze: Feeds, zone_lookup: DataFrame, read_from: Sequence[str] = ()
+    ) -> DataFrame:
         """Write every model after those it depends on, and return each one's layer and row count.
 
         ``bronze`` rows carry their source month. Silver is written without a shuffle, so they
-        should arrive grouped by it, as they do from a bronze table. If the last build was stopped
-        and its input files haven't changed, only its unfinished models are written, unless
-        ``resume`` is off.
+        should arrive grouped by it, as they do from a bronze table. ``read_from`` names the paths
+        behind the inputs. If it is given, and the last build was stopped with the same files there,
+        only the unfinished models are written.
         """
         zones = stage_zones(zone_lookup)
         settings = repr([(service.name, service.limits, service.vendors) for service in bronze])
-        inputs = [*bronze.values(), zone_lookup]
-        progress = BuildProgress.begin(self.spark, self.folder, inputs, settings, resume)
+        progress = BuildProgress.begin(self.spark, self.folder, read_from, settings)
 
         def write(step: tuple[str, Callable[[], DataFrame]]) -> None:
             name, model = step
@@ -133,7 +134,7 @@ class Warehouse:
             lambda: self._refresh_fact(_fact(trips, zones), sources),
             lambda: self._refresh_dimensions(_usage(trips), service, months),
         )
-        run_together(self.spark, lambda step: step(), steps)
+        run_together(self.spark, call, steps)
         self.register_views()
 
     def _stages(self, bronze: Feeds, zones: DataFrame) -> list[Stage]:
@@ -173,7 +174,7 @@ class Warehouse:
         def revision(stored: DataFrame) -> DataFrame:
             return self.fact.arrange(stored.where(~replaced).unionByName(with_pickup_month(fresh)))
 
-        table.revise(f"refresh-{uuid.uuid4().hex}", affected, revision)
+        table.revise(affected, revision)
 
     def _refresh_dimensions(
         self, fresh: DataFrame, service: Service, months: Collection[Month]
@@ -181,7 +182,6 @@ class Warehouse:
         usage = self.table(_KEY_USAGE)
         usage.recover()
         usage.revise(
-            f"refresh-{uuid.uuid4().hex}",
             [(service.name,)],
             lambda stored: usage.gather(
                 stored.where(~among(SOURCE_MONTH, months)).unionByName(fresh)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstar.functions import numbers
+from hailstar.functions import clock, numbers
 from hailstar.operators.combine import as_lookup
 from hailstar.operators.quantiles import exact_quantiles
-from hailstar.quality.rejections import each_service
 from hailstar.services import Service
-from hailstar.silver.trips import Feeds
+from hailstar.silver import validity
+from hailstar.silver.trips import Feeds, each_service
 from hailstar.sources.inputs import FILE_MONTH
 
 _SHARED_CHARGES = (
@@ -52,11 +52,17 @@ def total_mismatches(feeds: Feeds) -> DataFrame:
             F.expr("count_if(difference IS NULL) AS unchecked_rows"),
             F.expr("count_if(difference = 0) AS matching_rows"),
             F.expr("count_if(difference <> 0) AS mismatched_rows"),
-            F.expr("CAST(coalesce(sum(difference), 0) AS DECIMAL(28, 2)) AS net_difference"),
+            numbers.money_total("difference").alias("net_difference"),
         )
     )
 
 
+def _count_by_sign(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(*_RIDE, F.abs("total").alias("amount")).agg(
+        F.expr("count_if(total > 0) AS charges"), F.expr("count_if(total < 0) AS reversals")
+    )
+
+
 def match_reversals(feeds: Feeds) -> DataFrame:
     """Per ride and amount with a refund: its charges, its refunds and how many cancel out.
 
@@ -65,15 +71,40 @@ def match_reversals(feeds: Feeds) -> DataFrame:
     """
     total = numbers.to_decimal("total_amount", 2).alias("total")
     return (
-        each_service(feeds, lambda rows, _: rows.select(*_RIDE, total))
-        .groupBy(*_RIDE, F.abs("total").alias("amount"))
-        .agg(F.expr("count_if(total > 0) AS charges"), F.expr("count_if(total < 0) AS reversals"))
+        _count_by_sign(each_service(feeds, lambda rows, _: rows.select(*_RIDE, total)))
         .where("reversals > 0")
         .withColumn("matched", F.least("charges", "reversals"))
         .withColumn("cancelled_amount", F.expr("CAST(matched * amount AS DECIMAL(28, 2))"))
     )
 
 
+def net_revenue(feeds: Feeds) -> DataFrame:
+    """Per pickup month and service: the revenue of valid trips, and how much of it is real.
+
+    A ride's further charges of the same amount are re-sent records. Its first one is refunded if
+    any raw row of the ride has that amount negated. What is neither is net revenue.
+    """
+
+    def payments(rows: DataFrame, service: Service) -> DataFrame:
+        total = numbers.to_decimal("total_amount", 2)
+        relevant = rows.where(validity.is_valid(service.limits) | (F.col("total_amount") < 0))
+        return relevant.select(*_RIDE, total.alias("total"))
+
+    parts = {
+        "gross_revenue": "charges * amount",
+        "resent_revenue": "(charges - 1) * amount",
+        "refunded_revenue": "IF(reversals > 0, amount, 0)",
+        "net_revenue": "IF(reversals > 0, 0, amount)",
+    }
+    return (
+        _count_by_sign(each_service(feeds, payments))
+        .where("charges > 0")
+        .groupBy(clock.time_month_number("pickup_datetime").alias("month"), "service_type")
+        .agg(*(numbers.money_total(part).alias(name) for name, part in parts.items()))
+        .select(clock.month_label("month").alias("year_month_key"), "service_type", *parts)
+    )
+
+
 def fare_outliers(trips: DataFrame, reach: float = 1.5) -> DataFrame:
     """Cleaned trips whose fare is beyond Tukey's fences for their route and year.
 

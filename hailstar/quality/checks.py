@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailstar.functions import clock
-from hailstar.functions.names import quoted
+from hailstar.functions.quoting import quoted
 from hailstar.operators.combine import union_all
 from hailstar.sources.literals import literal_rows
 

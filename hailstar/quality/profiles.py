@@ -10,9 +10,8 @@ from pyspark.sql.types import DoubleType, LongType
 
 from hailstar.functions import clock
 from hailstar.operators.combine import as_lookup, union_all
-from hailstar.quality.rejections import each_service
 from hailstar.services import Service
-from hailstar.silver.trips import Feeds
+from hailstar.silver.trips import Feeds, each_service
 from hailstar.sources.inputs import FILE_MONTH
 
 

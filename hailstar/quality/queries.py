@@ -53,6 +53,11 @@ def rejected_trips(spark: SparkSession, folder: str, target: str | None = None)
     return store(rejections.quarantine(InputFolder(spark, folder).feeds()), target, "quarantine")
 
 
+def cleaning_limit_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips and revenue that each cleaning limit alone rejects, per service and year."""
+    return rejections.limit_impact(rejections.quarantine(InputFolder(spark, folder).feeds()))
+
+
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """For each monthly file, how many rows each stage of cleaning drops and how many survive."""
     data = Dataset(spark, folder)
@@ -90,6 +95,11 @@ def reversed_charges(spark: SparkSession, folder: str) -> DataFrame:
     return charges.match_reversals(InputFolder(spark, folder).feeds())
 
 
+def net_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per service before and after taking off re-sent records and refunds."""
+    return charges.net_revenue(InputFolder(spark, folder).feeds())
+
+
 def route_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Trips whose fare is far outside the quartiles of their route in that year."""
     return charges.fare_outliers(Dataset(spark, folder).trips)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstar.operators.combine import union_all
+from hailstar.functions import numbers
 from hailstar.services import Service
 from hailstar.silver import validity
-from hailstar.silver.trips import Feeds
+from hailstar.silver.trips import Feeds, each_service
 from hailstar.sources.inputs import FILE_MONTH
 
 _QUARANTINED_VALUES = (
@@ -34,11 +32,6 @@ _QUARANTINED_VALUES = (
 )
 
 
-def each_service(feeds: Feeds, step: Callable[[DataFrame, Service], DataFrame]) -> DataFrame:
-    """Apply ``step`` to every service's aligned raw rows, and stack the results."""
-    return union_all(step(validity.align(raw, service), service) for service, raw in feeds.items())
-
-
 def quarantine(feeds: Feeds) -> DataFrame:
     """Every invalid raw row, unchanged, with all the ``reasons`` it fails for."""
 
@@ -52,6 +45,31 @@ def quarantine(feeds: Feeds) -> DataFrame:
     return each_service(feeds, rejected)
 
 
+def limit_impact(rejected: DataFrame) -> DataFrame:
+    """From the quarantine: what each way of failing a limit costs, per service and file year.
+
+    The ``sole_reason`` figures cover rows that fail nothing else, and so are what lifting just
+    that limit would bring back.
+    """
+    total, is_sole = numbers.to_decimal("total_amount", 2), "reason = reasons"
+    return (
+        rejected.groupBy("service_type", "file_year", "reasons")
+        .agg(F.count("*").alias("trips"), F.sum(total).alias("paid"))
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy(
+            "service_type",
+            "file_year",
+            F.expr("split_part(reason, ':', 1) AS column_name"),
+            F.expr("split_part(reason, ':', 2) AS fault"),
+        )
+        .agg(
+            F.expr("sum(trips) AS failing_rows"),
+            F.expr(f"sum(IF({is_sole}, trips, 0)) AS sole_reason_rows"),
+            numbers.money_total(f"IF({is_sole}, paid, 0)").alias("sole_reason_revenue"),
+        )
+    )
+
+
 def _stages(service: Service) -> dict[str, Column]:
     """What each stage of cleaning drops, in the order in which rows meet them."""
     amounts = [limit for limit in service.limits if not limit.is_time]

@@ -17,6 +17,7 @@ SELECT
     count(DISTINCT value) FILTER (NOT isnan(value)) AS distinct_count,
     min(value) FILTER (NOT isnan(value)) AS min_value,
     max(value) FILTER (NOT isnan(value)) AS max_value
-FROM numbers UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (service_type, file_year))))
+FROM numbers
+UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (service_type, file_year))))
 WHERE service_type = 'green' OR name <> 'trip_type'
 GROUP BY ALL

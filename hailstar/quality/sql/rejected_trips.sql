@@ -39,7 +39,8 @@ SELECT
     pulocationid, dolocationid, passenger_count, trip_distance, fare_amount, extra, mta_tax,
     tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, trip_type,
     array_to_string(list_sort([
-        test.name || CASE WHEN test.low IS NULL THEN ':null' WHEN test.low THEN ':low' ELSE ':high' END
+        test.name
+            || CASE WHEN test.low IS NULL THEN ':null' WHEN test.low THEN ':low' ELSE ':high' END
         FOR test IN tests IF test.low IS NULL OR test.low OR test.high
     ]), ',') AS reasons
 FROM tested

@@ -24,7 +24,7 @@ _ROUTE_SHARDS = 8
 def duration_estimates(fact: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median, 90th and 99th percentile of duration per pickup zone, within a rank error.
 
-    Equal durations reach the sketch one by one, so a busy zone costs no more memory than any.
+    Each task sketches its own trips, so only the small sketches are shuffled.
     """
     estimates = F.percentile_approx(
         F.col("trip_duration_seconds").cast("double"),

@@ -35,20 +35,24 @@ def borough_month_sums(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def revenue_from_sums(sums: DataFrame) -> DataFrame:
-    """Present ``borough_month_sums`` as the revenue report."""
-    return sums.select(
-        clock.month_label("month").alias("year_month_key"),
-        "borough",
-        "total_revenue",
-        "total_tips",
-        numbers.ratio("total_tips", "total_fares", times=100).alias("tip_percentage"),
-    ).orderBy("year_month_key", F.asc_nulls_last("borough"))
+def revenue_labels() -> dict[str, Column]:
+    """The columns that turn ``borough_month_sums`` into rows of the revenue report."""
+    return {
+        "year_month_key": clock.month_label("month"),
+        "tip_percentage": numbers.ratio("total_tips", "total_fares", times=100),
+    }
+
+
+def as_revenue_report(labelled_sums: DataFrame) -> DataFrame:
+    rows = labelled_sums.select(
+        "year_month_key", "borough", "total_revenue", "total_tips", "tip_percentage"
+    )
+    return rows.orderBy("year_month_key", F.asc_nulls_last("borough"))
 
 
 def revenue_and_tips(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue, tips, and tips as a percentage of all fares, per pickup month and borough."""
-    return revenue_from_sums(borough_month_sums(fact, zones))
+    return as_revenue_report(borough_month_sums(fact, zones).withColumns(revenue_labels()))
 
 
 def revenue_growth(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -162,12 +166,14 @@ def tipping(fact: DataFrame) -> DataFrame:
         labels.payment_type("payment_type_sk").alias("payment_type_description"),
         "tip_amount",
         "fare_amount",
+        F.expr("CAST(tip_amount > 0 AS INT) AS tipped_trips"),
         numbers.ratio("tip_amount", "fare_amount", times=100).alias("percentage"),
     )
-    totals = fares.groupBy(*keys).agg(
-        F.count("*").alias("total_trips"),
-        F.expr("count_if(tip_amount > 0) AS tipped_trips"),
-        numbers.ratio("sum(tip_amount)", "sum(fare_amount)", times=100).alias("tip_percentage"),
+    median, sums = {"median_tip_percentage": 0.5}, ["tipped_trips", "tip_amount", "fare_amount"]
+    return exact_quantiles(fares, keys, "percentage", median, sums=sums).select(
+        *keys,
+        F.col("row_count").alias("total_trips"),
+        "tipped_trips",
+        numbers.ratio("tip_amount", "fare_amount", times=100).alias("tip_percentage"),
+        *median,
     )
-    medians = exact_quantiles(fares, keys, "percentage", {"median_tip_percentage": 0.5})
-    return totals.join(medians.drop("row_count"), keys)

@@ -13,6 +13,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation triples plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fusing the many checks and casts of a trip row into one generated method gains nothing once
+    # it is compiled, and the JVM takes seconds to compile it. Narrow stages are still fused.
+    "spark.sql.codegen.maxFields": "12",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A task usually holds one or two months, so it can write them without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ SCALES = {
 }
 
 
+def each_service(feeds: Feeds, step: Callable[[DataFrame, Service], DataFrame]) -> DataFrame:
+    """Apply ``step`` to every service's aligned raw rows, and stack the results."""
+    return union_all(step(validity.align(raw, service), service) for service, raw in feeds.items())
+
+
 def standardize(aligned: DataFrame, service: Service, keep: Sequence[str] = ()) -> DataFrame:
     """Type and decode aligned raw rows into ``TRIP_COLUMNS``, followed by the ``keep`` columns."""
     typed = {name: numbers.to_integer(name) for name in _INTEGERS}

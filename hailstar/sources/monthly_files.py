@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from hailstar.concurrency import run_together
 from hailstar.functions import clock
-from hailstar.functions.names import quoted
+from hailstar.functions.quoting import quoted
 from hailstar.months import SOURCE_MONTH, Month, month_range
 from hailstar.operators.combine import union_all
 from hailstar.services import Service

@@ -8,6 +8,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,7 @@ from hailstar.sources import files
 from hailstar.sources.table import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WORKSPACE = "hailstar.workspace"
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -31,7 +34,24 @@ def _application_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return files.join(_application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    parent = spark.sparkContext.getLocalProperty(_WORKSPACE) or _application_folder(spark)
+    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's intermediate results in a folder of their own, removed when it succeeds.
+
+    Results are read lazily from those files, so use or write them within the block.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_WORKSPACE)
+    with files.staging_folder(spark, _application_folder(spark)) as folder:
+        context.setLocalProperty(_WORKSPACE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_WORKSPACE, outer)
 
 
 def target_or_scratch(spark: SparkSession, target: str | None) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailstar.functions.names import quoted
+from hailstar.functions.quoting import literal, quoted
+from hailstar.operators.layout import even_ranges
 from hailstar.sources import files
 
 Partition = tuple[int | str, ...]
@@ -19,11 +21,17 @@ _CHANGES = "_changes"
 _STAGED = ".staged"
 _DONE = ".done"
 
+# About 128 MB of ordinary trips. Spark sizes read tasks by bytes, so without a limit in rows a file
+# of repeated trips, which compress to almost nothing, would make one task read billions.
+ROWS_PER_FILE = 5_000_000
+
 
 def among(columns: Sequence[str], values: Collection[Partition]) -> Column:
     """A filter for rows whose ``columns`` hold one of ``values``; it prunes partitions."""
-    labels = ["/".join(map(str, value)) for value in values]
-    return F.concat_ws("/", *columns).isin(labels)
+    if not values:
+        return F.lit(False)
+    tuples = ", ".join(f"({', '.join(map(literal, value))})" for value in values)
+    return F.expr(f"({', '.join(columns)}) IN ({tuples})")
 
 
 @dataclass(frozen=True)
@@ -47,6 +55,20 @@ class Table:
             return None
         return self.spark.read.option("mergeSchema", True).parquet(self.path).schema
 
+    def declare(self, columns: StructType) -> None:
+        """Add to the schema those of ``columns`` that are new; a change of type is refused."""
+        known = self.schema() or StructType()
+        for column in columns:
+            if column.name not in known.names:
+                known.add(column)
+            elif column.dataType != known[column.name].dataType:
+                raise ValueError(
+                    f"Column {column.name} of {self.path} is"
+                    f" {known[column.name].dataType.simpleString()},"
+                    f" not {column.dataType.simpleString()}"
+                )
+        self._note_schema(known)
+
     def exists(self) -> bool:
         return self.schema() is not None
 
@@ -64,8 +86,12 @@ class Table:
         """The partitions that ``rows`` belong in."""
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` into few files per partition and even tasks; reads them twice."""
+        return even_ranges(rows, self.partition_by)
+
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` into few files per partition; large partitions span several tasks."""
+        """Like ``spread`` in one pass, for aggregates: only oversized partitions are split."""
         return rows.hint("rebalance", *self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> Table:
@@ -75,7 +101,7 @@ class Table:
         return self
 
     def append(self, rows: DataFrame) -> None:
-        self._widen_schema(rows.schema)
+        self.declare(rows.schema)
         self._writer(rows, "append").save()
 
     def replace_partitions(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
@@ -84,7 +110,7 @@ class Table:
         Partitions in ``covering`` are replaced even if no row belongs in them, and end up empty.
         """
         emptied = set(covering) - self.partitions_of(rows) if covering else set()
-        self._widen_schema(rows.schema)
+        self.declare(rows.schema)
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save()
         for partition in emptied:
             names = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
@@ -94,15 +120,17 @@ class Table:
 
     def revise(
         self,
-        change: str,
         partitions: Collection[Partition],
         revision: Callable[[DataFrame], DataFrame],
+        change: str | None = None,
     ) -> None:
-        """Replace ``partitions`` by ``revision`` of their rows, exactly once per ``change``.
+        """Replace ``partitions`` by ``revision`` of their rows.
 
-        The new rows depend on the old ones, so they are staged in full before any is published.
-        After a stop at any point, repeating the call finishes the change and never redoes it.
+        The new rows depend on the old ones, so they are staged in full before any is published,
+        and ``recover`` can finish after a stop. A revision that is named by ``change`` happens
+        exactly once: repeating the call finishes it if need be, and never redoes it.
         """
+        change = change or uuid.uuid4().hex
         if not partitions or self._finish(change):
             return
         with files.staging_folder(self.spark, self.path) as folder:
@@ -136,20 +164,7 @@ class Table:
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = rows.write.format("parquet").mode(mode).option("path", self.path)
-        return writer.partitionBy(*self.partition_by)
-
-    def _widen_schema(self, incoming: StructType) -> None:
-        known = self.schema() or StructType()
-        for column in incoming:
-            if column.name not in known.names:
-                known.add(column)
-            elif column.dataType != known[column.name].dataType:
-                raise ValueError(
-                    f"Column {column.name} of {self.path} is"
-                    f" {known[column.name].dataType.simpleString()},"
-                    f" not {column.dataType.simpleString()}"
-                )
-        self._note_schema(known)
+        return writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*self.partition_by)
 
     def _note_schema(self, schema: StructType) -> None:
         files.write_note(self.spark, files.join(self.path, _SCHEMA_NOTE), schema.jsonValue())

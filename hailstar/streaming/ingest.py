@@ -38,26 +38,44 @@ def ingest_files(
     batch_time = clock.utc_wall_clock("current_timestamp()")
     rows = with_lineage(with_file_month(arriving, service), F.lit(Run().run_id), batch_time)
     table = Bronze(spark, target.folder).table(service)
+    table.declare(rows.schema)
     writer = target.writer(rows, f"bronze_{service.name}")
     return writer.format("parquet").partitionBy(*table.partition_by).start(table.path)
 
 
 def streamed_fact(target: StreamTarget) -> ClusteredFact:
-    """The fact that ``append_to_fact`` writes, with a folder for each batch within each month."""
-    return ClusteredFact(target.spark, target.path("fact_trips"), split_by=["batch_id"])
+    return ClusteredFact(target.spark, target.path("streamed_fact"))
 
 
-def append_to_fact(feeds: Feeds, zones: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Clean and key arriving trips, and add them to the clustered fact.
+def _withdraw_batch(fact: ClusteredFact, batch_id: int) -> None:
+    """Take out whatever an earlier attempt at a batch wrote."""
+    table, in_batch = fact.table, F.col("batch_id") == batch_id
+    table.recover()
+    written = table.partitions_of(table.read().where(in_batch))
+    table.revise(written, lambda stored: fact.arrange(stored.where(~in_batch)))
 
-    A replayed batch replaces its own folders, so nothing is doubled.
+
+def append_to_fact(
+    feeds: Feeds, zones: DataFrame, target: StreamTarget, recluster_every: int = 50
+) -> StreamingQuery:
+    """Clean and key arriving trips, add them to the fact, and every so many batches recluster it.
+
+    Rows are marked with their batch. Only the first batch after a start can be a replay, and it
+    withdraws its earlier rows before it adds any.
     """
     fact = streamed_fact(target)
+    may_be_replay = fact.table.exists()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fact.table.replace_partitions(fact.arrange(batch.withColumn("batch_id", F.lit(batch_id))))
-
-    return target.start(build_fact(unify_trips(feeds), zones), "fact_trips", apply_batch)
+        nonlocal may_be_replay
+        if may_be_replay:
+            _withdraw_batch(fact, batch_id)
+            may_be_replay = False
+        fact.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % recluster_every == 0:
+            fact.recluster()
+
+    return target.start(build_fact(unify_trips(feeds), zones), "streamed_fact", apply_batch)
 
 
 def _distinct_table(service: Service, target: StreamTarget) -> Table:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -85,15 +85,26 @@ def merge_into(
     """
     with reused(changes):
         table.revise(
-            f"batch-{batch_id}",
             (affected or table.partitions_of)(changes),
             lambda stored: table.gather(merge(stored.unionByName(changes))),
+            change=f"batch-{batch_id}",
         )
 
 
-def add_to(table: Table, batch_id: int, totals: DataFrame, keys: Sequence[str]) -> None:
-    """Add one batch's totals, unique by partition and ``keys``, to the stored totals."""
+def add_to(
+    table: Table, batch_id: int, totals: DataFrame, keys: Sequence[str], **derived: Column
+) -> None:
+    """Add one batch's totals, unique by partition and ``keys``, to the stored totals.
+
+    ``derived`` columns, such as ratios, are stored too and worked out anew from the updated sums.
+    """
+    add_up = summing([*table.partition_by, *keys])
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return add_up(rows.drop(*derived)).withColumns(derived)
+
+    changes = totals.withColumns(derived)
     if batch_id == 0:
-        table.overwrite(table.gather(totals))
+        table.overwrite(table.gather(changes))
     else:
-        merge_into(table, batch_id, totals, summing([*table.partition_by, *keys]))
+        merge_into(table, batch_id, changes, merge)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstar.functions import clock
+from hailstar.functions import clock, numbers
 from hailstar.services import Service
 from hailstar.silver import validity
 from hailstar.silver.trips import clean_trips, standardize
@@ -50,19 +50,15 @@ class MonthBooks:
         """Booked and late trips and revenue per pickup month, and whether the month is closed."""
         ledger = self.ledger.read()
         newest_file = ledger.select(F.max("newest_file")).scalar()
-        figures = (
-            F.expr(figure)
-            for name, which in (("booked", "NOT late"), ("late", "late"))
-            for figure in (
-                f"sum(IF({which}, trips, 0)) AS {name}_trips",
-                f"CAST(coalesce(sum(IF({which}, revenue, 0)), 0) AS DECIMAL(28, 2))"
-                f" AS {name}_revenue",
-            )
-        )
         return (
             ledger.where("month IS NOT NULL")
             .groupBy(clock.month_label("month").alias("year_month_key"), "month")
-            .agg(*figures)
+            .agg(
+                F.expr("sum(IF(late, 0, trips)) AS booked_trips"),
+                numbers.money_total("IF(late, 0, revenue)").alias("booked_revenue"),
+                F.expr("sum(IF(late, trips, 0)) AS late_trips"),
+                numbers.money_total("IF(late, revenue, 0)").alias("late_revenue"),
+            )
             .withColumn("closed", F.col("month") + self.grace_months < newest_file)
             .drop("month")
         )

@@ -1,7 +1,6 @@
 """Streams that keep running totals: revenue, hourly demand, traffic speed and rejected rows.
 
-The stored tables hold sums, which batches add to; ratios are worked out when they are read. Their
-size depends on the calendar and the map, not on the number of trips.
+The size of the stored tables depends on the calendar and the map, not on the number of trips.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ from hailstar.functions import clock, numbers
 from hailstar.gold.dimensions import zone_dimension
 from hailstar.gold.fact import build_fact
 from hailstar.gold.star import from_listed_zones, look_up
-from hailstar.quality.rejections import each_service
-from hailstar.reports.revenue import borough_month_sums, revenue_from_sums
+from hailstar.reports.revenue import as_revenue_report, borough_month_sums, revenue_labels
 from hailstar.reports.travel import moving_trips
 from hailstar.services import Service
 from hailstar.silver import validity
-from hailstar.silver.trips import Feeds, unify_trips
+from hailstar.silver.trips import Feeds, each_service, unify_trips
 from hailstar.sources.inputs import FILE_MONTH
 from hailstar.streaming.job import StreamTarget, add_to
 
@@ -29,7 +27,6 @@ from hailstar.streaming.job import StreamTarget, add_to
 _REVENUE = ("borough_revenue", "year")
 _DEMAND = ("hourly_demand", "year")
 _SPEED = ("sliding_speed", "year")
-_FILE_COUNTS = ("file_counts", "service_type")
 _FILE_ALERTS = ("file_alerts", "service_type")
 
 
@@ -42,14 +39,14 @@ def track_revenue(feeds: Feeds, zones: DataFrame, target: StreamTarget) -> Strea
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sums = borough_month_sums(batch, zone_dimension(zones))
-        year = F.expr("CAST(month DIV 12 AS INT)")
-        add_to(table, batch_id, sums.withColumn("year", year), ["month", "borough"])
+        dated = sums.withColumn("year", F.expr("CAST(month DIV 12 AS INT)"))
+        add_to(table, batch_id, dated, ["month", "borough"], **revenue_labels())
 
     return target.start(fact, "borough_revenue", apply_batch)
 
 
 def read_revenue(target: StreamTarget) -> DataFrame:
-    return revenue_from_sums(target.table(*_REVENUE).read())
+    return as_revenue_report(target.table(*_REVENUE).read())
 
 
 def track_hourly_demand(feeds: Feeds, target: StreamTarget) -> StreamingQuery:
@@ -116,21 +113,23 @@ def track_speed(
             )
             .withColumn("year", F.year("window_start"))
         )
-        add_to(table, batch_id, windows, ["borough", "window_start"])
+        mph = numbers.ratio("miles", "seconds", times=clock.SECONDS_PER_HOUR)
+        add_to(table, batch_id, windows, ["borough", "window_start"], mph=mph)
 
     return target.start(trips, "sliding_speed", apply_batch)
 
 
 def read_speed(target: StreamTarget) -> DataFrame:
-    mph = numbers.ratio("miles", "seconds", times=clock.SECONDS_PER_HOUR).alias("mph")
-    return target.table(*_SPEED).read().select("borough", "window_start", "total_trips", mph)
+    return target.table(*_SPEED).read().select("borough", "window_start", "total_trips", "mph")
 
 
 def track_rejections(
     feeds: Feeds, target: StreamTarget, tolerated: Fraction = Fraction(1, 10)
 ) -> StreamingQuery:
     """Keep each monthly file's share of invalid rows, with an alert where it is above tolerance."""
-    counts, alerts = target.table(*_FILE_COUNTS), target.table(*_FILE_ALERTS)
+    table = target.table(*_FILE_ALERTS)
+    share = numbers.ratio("rejected_rows", "raw_rows")
+    alert = F.expr(f"rejected_rows * {tolerated.denominator} > raw_rows * {tolerated.numerator}")
 
     def verdicts(rows: DataFrame, service: Service) -> DataFrame:
         valid = validity.is_valid(service.limits).alias("valid")
@@ -140,13 +139,7 @@ def track_rejections(
         arrived = batch.groupBy("service_type", *FILE_MONTH).agg(
             F.count("*").alias("raw_rows"), F.expr("count_if(NOT valid) AS rejected_rows")
         )
-        add_to(counts, batch_id, arrived, FILE_MONTH)
-        too_many = f"rejected_rows * {tolerated.denominator} > raw_rows * {tolerated.numerator}"
-        alerts.replace_partitions(
-            counts.read().selectExpr(
-                "*", "rejected_rows / raw_rows AS rejected_share", f"{too_many} AS alert"
-            )
-        )
+        add_to(table, batch_id, arrived, FILE_MONTH, rejected_share=share, alert=alert)
 
     return target.start(each_service(feeds, verdicts), "file_alerts", apply_batch)
 

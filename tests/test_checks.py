@@ -108,7 +108,7 @@ def test_declared_rules_count_what_one_query_per_rule_counts(spark, small_tables
         "unique": "{column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1",
     }
     database = connect(small_tables)
-    failures = {row[0]: row[1] for row in records(queries.declared_rule_checks(spark, small_tables))}
+    failures = dict(records(queries.declared_rule_checks(spark, small_tables).drop("status")))
     rules = database.sql("FROM quality_rules").fetchall()
     runnable = [rule for rule in rules if failures[rule[0]] is not None]
     assert len(failures) == len(rules) > len(runnable) > len(rules) / 2

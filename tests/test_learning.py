@@ -48,7 +48,7 @@ def test_generous_tips_are_ranked_above_the_others(spark, folder):
 
 @pytest.mark.parametrize("history", [0, 1, 40], ids=["none", "one", "some"])
 def test_predictions_ignore_the_outcome_and_cope_with_the_unseen(spark, tmp_path, history):
-    earlier = [trip(seconds=300 + 60 * n, trip_distance=n, tip_amount=n % 4) for n in range(history)]
+    earlier = [trip(NOON, 300 + 60 * n, trip_distance=n, tip_amount=n % 4) for n in range(history)]
     unseen = {"pulocationid": UNLISTED, "dolocationid": 5, "vendorid": 42, "trip_distance": 0}
     later = [
         trip("2025-02-01", seconds, tip_amount=tip, total_amount=tip, **unseen)

@@ -43,8 +43,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, groups):
     crowded = np.random.default_rng(0).normal(600, 20, 3000).round(1).tolist()
     groups = [*groups, crowded]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
-    result = exact_quantiles(literal_rows(spark, rows, "k INT, v DOUBLE"), ["k"], "v", PROBABILITIES)
-    found = sorted(records(result))
+    table = literal_rows(spark, rows, "k INT, v DOUBLE")
+    found = sorted(records(exact_quantiles(table, ["k"], "v", PROBABILITIES)))
     assert [row[:2] for row in found] == [(key, len(values)) for key, values in enumerate(groups)]
     for row, values in zip(found, groups):
         assert row[2:] == pytest.approx(np.quantile(values, [*PROBABILITIES.values()]), abs=1e-8)

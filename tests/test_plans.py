@@ -15,7 +15,8 @@ ONE_PASS = """top_routes_monthly top_zones_monthly revenue_tips_by_borough speed
     duration_percentiles trips_by_weekday_hour peak_hours monthly_growth revenue_rollup
     route_travel_times route_day_night_slowdown zone_net_flow peak_concurrent_trips
     hourly_occupied_time approx_distinct_routes approx_frequent_routes silver_check_suite
-    silver_check_failures layer_reconciliation reversed_charges trip_code_labels""".split()
+    silver_check_failures layer_reconciliation reversed_charges trip_code_labels
+    tips_by_slot_and_payment""".split()
 
 
 @pytest.fixture(autouse=True)

@@ -91,6 +91,23 @@ def test_the_clustered_fact_is_sorted_and_read_by_month(spark, tmp_path):
     assert_same_table(stored.read_range(*question), fact.where(picked_up(*question)))
 
 
+def test_reclustering_rewrites_only_the_months_that_appends_wore_out(spark, tmp_path):
+    march, _ = fact_and_zones(spark, [trip(NOON + timedelta(days=day)) for day in range(25)])
+    april, _ = fact_and_zones(spark, [trip("2024-04-01"), trip("2024-04-30")])
+    stored = ClusteredFact(spark, str(tmp_path)).write(april)
+    for _ in range(5):
+        stored.append(march)
+    trips, before = stored.read().toArrow(), data_files(tmp_path / "pickup_year=2024")
+
+    assert stored.recluster(spare_files=100) == {(2024, 3)}
+
+    assert_same_table(stored.read(), trips)
+    assert all(row.overlap <= 1 for row in stored.fragmentation().collect())
+    kept = before & data_files(tmp_path / "pickup_year=2024")
+    assert {path.parts[0] for path in kept} == {"pickup_month=4"}
+    assert stored.recluster() == set()
+
+
 def test_one_day_in_one_zone_is_still_written_by_many_tasks(spark, tmp_path):
     fact, _ = fact_and_zones(spark, [trip()] * 400)
     arranged = ClusteredFact(spark, str(tmp_path)).arrange(fact.repartition(8))

@@ -13,12 +13,12 @@ from hailstar.sources.inputs import InputStreams
 from hailstar.sources.table import Table
 from hailstar.statements import find_statements, standalone_sql
 from hailstar.streaming import queries, totals
-from hailstar.streaming.ingest import ingest_files
+from hailstar.streaming.ingest import append_to_fact, ingest_files, streamed_fact
 from hailstar.streaming.job import StreamTarget
 from hailstar.streaming.months import MonthBooks
 from tests.compare import assert_same_table, records, run_sql
 from tests.odd_tables import ODD_ZONES, odd_reissues, odd_trips
-from tests.rows import at, data_files, trip, write_inputs, write_monthly_file
+from tests.rows import at, data_files, staged_zones, trip, write_inputs, write_monthly_file
 from tests.stops import stop_at
 
 JOBS = named_queries("streaming")
@@ -99,6 +99,17 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         job.stop()
 
 
+def test_a_batch_replayed_after_reclustering_is_not_doubled(spark, tmp_path):
+    target = StreamTarget(spark, str(tmp_path / "lake"))
+    march = [trip(f"2024-03-{day:02d}") for day in range(1, 32)]
+    for delivery in range(4):
+        streams = InputStreams(spark, write_inputs(tmp_path / "input", march, delivery=delivery))
+        append_to_fact(streams.feeds(), staged_zones(spark), target, 1).awaitTermination()
+        forget_last_commit(tmp_path / "lake")
+    [month] = streamed_fact(target).fragmentation().collect()
+    assert month.trips == 4 * 31 and month.overlap <= 2
+
+
 def test_a_late_pickup_joins_two_spells_across_the_new_year(deliver):
     ends = [trip("2023-12-31 23:50"), trip("2024-01-01 00:20")]
     assert deliver(queries.stream_zone_busy_spells, yellow=ends).count() == 2

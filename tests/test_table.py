@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hailstar.concurrency import run_together
 from hailstar.sources import csv_export, files, scratch
 from hailstar.sources.literals import literal_rows
 from hailstar.sources.table import Table
@@ -56,7 +57,7 @@ def test_a_new_column_is_null_in_older_rows_and_a_new_type_is_refused(table):
 
 def test_a_change_is_applied_once(table, tmp_path):
     for _ in range(2):
-        table.revise("raise", [(1,), (2,)], add_one)
+        table.revise([(1,), (2,)], add_one, "raise")
     assert content(table) == [(1, 11), (2, 21), (3, 30)]
     assert not list(tmp_path.glob("_staging*"))
 
@@ -65,14 +66,14 @@ def test_a_change_is_applied_once(table, tmp_path):
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_change_is_finished_by_repeating_it(table, step, after):
     with stop_at(Table, step, after), pytest.raises(Stopped):
-        table.revise("raise", [(1,)], add_one)
-    table.revise("raise", [(1,)], add_one)
+        table.revise([(1,)], add_one, "raise")
+    table.revise([(1,)], add_one, "raise")
     assert content(table) == [(1, 11), (2, 20), (3, 30)]
 
 
 def test_recovery_restores_a_partition_lost_while_publishing(table, tmp_path):
     with stop_at(Table, "replace_partitions"), pytest.raises(Stopped):
-        table.revise("raise", [(1,)], add_one)
+        table.revise([(1,)], add_one, "raise")
     for path in (tmp_path / "part=1").glob("*.parquet"):
         path.unlink()
     table.recover()
@@ -111,7 +112,16 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert paths and all(shared in path for path in paths)
 
 
+def test_a_workspace_removes_its_own_intermediate_rows_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.workspace(spark):
+        [inside] = run_together(spark, scratch.materialize, [spark.range(3)])
+        assert inside.count() == 3
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    context = SimpleNamespace(getCheckpointDir=lambda: None, getLocalProperty={}.get, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")

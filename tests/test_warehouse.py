@@ -36,7 +36,7 @@ GREEN_TRIPS = [trip(vendorid=7), STRAY]
 def bronze_of(spark, folder: str):
     inputs = InputFolder(spark, folder)
     feeds = {service: by_source_month(raw) for service, raw in inputs.feeds().items()}
-    return feeds, inputs.zone_lookup()
+    return feeds, inputs.zone_lookup(), [str(path) for path in Path(folder).glob("*.parquet")]
 
 
 def built(spark, folder: Path, yellow: list[dict]) -> Warehouse:
@@ -46,7 +46,7 @@ def built(spark, folder: Path, yellow: list[dict]) -> Warehouse:
 
 
 def refresh_march(warehouse: Warehouse, folder: Path, trips: list[dict]) -> None:
-    feeds, _ = bronze_of(warehouse.spark, write_inputs(folder, trips))
+    feeds, *_ = bronze_of(warehouse.spark, write_inputs(folder, trips))
     warehouse.refresh(YELLOW, feeds[YELLOW], [Month(2024, 3)])
 
 
