@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstar.concurrency import run_together
 from hailstar.gold.dimensions import zone_dimension
 from hailstar.gold.fact import build_fact, with_trip_keys
-from hailstar.silver.trips import unify_trips
+from hailstar.operators.layout import on_all_cores
+from hailstar.services import Service
+from hailstar.silver.trips import Feeds, unify_trips
 from hailstar.silver.zones import stage_zones, with_zone_names
 from hailstar.sources.inputs import InputFolder
 
 
 class Dataset:
-    """Each model is planned on first use, and a query computes only the columns it needs."""
+    """Each model is planned on first use, and a query computes only the columns it needs.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Jobs that need nearly all columns set ``whole_rows``, which spreads small inputs over all cores.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, whole_rows: bool = False) -> None:
         self.inputs = InputFolder(spark, folder)
+        self.whole_rows = whole_rows
+
+    def raw(self, service: Service) -> DataFrame:
+        scan = self.inputs.raw(service)
+        return on_all_cores(scan) if self.whole_rows else scan
+
+    @cached_property
+    def feeds(self) -> Feeds:
+        return {service: self.raw(service) for service in self.inputs.services}
 
     @cached_property
     def staged_zones(self) -> DataFrame:
@@ -31,12 +46,12 @@ class Dataset:
     @cached_property
     def trips(self) -> DataFrame:
         """Cleaned trips of all services, without zone names."""
-        return unify_trips(self.inputs.feeds())
+        return unify_trips(self.feeds)
 
     @cached_property
     def silver(self) -> DataFrame:
         """Cleaned trips with each end's borough and zone name."""
-        return with_zone_names(self.trips, self.staged_zones)
+        return with_zone_names(*self._trips_and_zones())
 
     @cached_property
     def trip_keys(self) -> DataFrame:
@@ -45,4 +60,8 @@ class Dataset:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return build_fact(self.trips, self.staged_zones)
+        return build_fact(*self._trips_and_zones())
+
+    def _trips_and_zones(self) -> list[DataFrame]:
+        """Plan the trips while Spark checks the lookup."""
+        return run_together(self.inputs.spark, partial(getattr, self), ["trips", "staged_zones"])

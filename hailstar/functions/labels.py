@@ -50,10 +50,20 @@ def _within(hour: str, hours: range) -> str:
     return f"{hour} >= {hours.start} AND {hour} < {hours.stop}"
 
 
+def _lookup(code: str, names: Mapping[int, str], default: str | None) -> str:
+    cases = " ".join(f"WHEN {key} THEN {literal(name)}" for key, name in names.items())
+    return f"CASE {code} {cases} ELSE {literal(default)} END"
+
+
 def decode(code: str, names: Mapping[int, str], default: str | None = OTHER) -> Column:
     """The name of ``code``; null and unlisted codes get ``default``."""
-    cases = " ".join(f"WHEN {key} THEN {literal(name)}" for key, name in names.items())
-    return F.expr(f"CASE {code} {cases} ELSE {literal(default)} END")
+    return F.expr(_lookup(code, names, default))
+
+
+def decode_by(chooser: str, code: str, lists: Mapping[str, Mapping[int, str]]) -> Column:
+    """The name of ``code`` in the list that ``chooser`` picks for the row; null if it has none."""
+    cases = (f"WHEN {literal(key)} THEN {_lookup(code, lists[key], None)}" for key in lists)
+    return F.expr(f"CASE {chooser} {' '.join(cases)} END")
 
 
 def rate_code(code: str) -> Column:

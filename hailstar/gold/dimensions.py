@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hailstar.functions import clock, labels
 from hailstar.services import SERVICES, Service
+from hailstar.silver.trips import vendor_name
 
 _DATE_KEYS = ("pickup_date_sk", "dropoff_date_sk")
 _TIME_KEYS = ("pickup_time_sk", "dropoff_time_sk")
@@ -90,14 +91,8 @@ def vendor_dimension(keys: DataFrame, services: Sequence[Service] = SERVICES) ->
 
     Keeping both names would put the key in the dimension twice and double its trips in joins.
     """
-    names = (
-        F.when(
-            F.col("service_type_sk") == service.name,
-            labels.decode("vendor_sk", service.vendors, default=None),
-        )
-        for service in services
-    )
-    description = F.coalesce(F.min(F.coalesce(*names)), F.lit(labels.OTHER))
+    name = vendor_name("vendor_sk", "service_type_sk", services)
+    description = F.coalesce(F.min(name), F.lit(labels.OTHER))
     used = _codes(keys, "vendor_sk", "service_type_sk")
     return used.groupBy("vendor_sk").agg(description.alias("vendor_description"))
 

@@ -71,12 +71,12 @@ def dim_service_type(spark: SparkSession, folder: str, target: str | None = None
 
 def fact_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the keys and measures of every valid trip, clustered by pickup day and zone."""
-    return _cluster(Dataset(spark, folder).fact, target).read()
+    return _cluster(Dataset(spark, folder, whole_rows=True).fact, target).read()
 
 
 def star_wide_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips between listed zones as one flat table, labelled from the dimensions."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, whole_rows=True)
     return Star.around(data.fact, data.zones).flatten()
 
 
@@ -84,7 +84,7 @@ def fact_clustered_read(
     spark: SparkSession, folder: str, target: str | None = None, days: tuple[date, date] = WINTER
 ) -> DataFrame:
     """Store the clustered fact, then read the busiest zone's daily totals for a range of days."""
-    stored = _cluster(Dataset(spark, folder).fact, target)
+    stored = _cluster(Dataset(spark, folder, whole_rows=True).fact, target)
     return zone_days(stored.read_range(*days, zone=busiest_zone(stored.read())))
 
 
@@ -93,6 +93,6 @@ def clustering_benefit_report(
 ) -> DataFrame:
     """Files, bytes, rows and seconds a date-and-zone question takes without and with clustering."""
     target = target_or_scratch(spark, target)
-    unclustered = store(Dataset(spark, folder).fact, target, "fact_unclustered")
+    unclustered = store(Dataset(spark, folder, whole_rows=True).fact, target, "fact_unclustered")
     clustered = _cluster(unclustered, target)
     return compare_layouts(unclustered, clustered, *days, zone=busiest_zone(unclustered))

@@ -74,5 +74,5 @@ def zone_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every trip by how far its distance, time or charges are from those of its peers."""
-    trips = Dataset(spark, folder).silver
+    trips = Dataset(spark, folder, whole_rows=True).silver
     return anomalies.score_trips(trips, anomalies.learn_norms(trips))

@@ -1,4 +1,4 @@
-"""Arranging rows for a partitioned write."""
+"""Dividing rows among tasks."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from hailstar.session import shuffle_partitions
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a file scan that is too small to keep half the cores busy; leave any other as it is.
+
+    That pays where the work per row dwarfs the reading, as when every column is converted.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Shuffle rows into ``spark.sql.shuffle.partitions`` ranges of ``order`` of about equal size.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hailstar.concurrency import run_together
 from hailstar.functions import clock
 from hailstar.gold.clustering import ClusteredFact, with_pickup_month
-from hailstar.gold.dimensions import TRIP_DIMENSIONS, key_usage, zone_dimension
+from hailstar.gold.dimensions import TRIP_DIMENSIONS, key_usage, vendor_dimension, zone_dimension
 from hailstar.gold.fact import build_fact, with_trip_keys
 from hailstar.gold.star import Star
 from hailstar.months import SOURCE_MONTH, Month
@@ -161,7 +161,9 @@ class Warehouse:
         ]
 
     def _dimension(self, name: str) -> DataFrame:
-        return TRIP_DIMENSIONS[name](self.table(_KEY_USAGE).read())
+        vendors = partial(vendor_dimension, services=self.services)
+        build = (TRIP_DIMENSIONS | {"dim_vendor": vendors})[name]
+        return build(self.table(_KEY_USAGE).read())
 
     def _refresh_fact(self, fresh: DataFrame, sources: Collection[tuple[str, int, int]]) -> None:
         table = self.fact.table

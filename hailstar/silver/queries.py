@@ -14,23 +14,23 @@ from hailstar.sources.scratch import store
 
 
 def _service_table(data: Dataset, service: Service, target: str | None) -> DataFrame:
-    trips = clean_trips(data.inputs.raw(service), service)
+    trips = clean_trips(data.raw(service), service)
     return store(with_zone_names(trips, data.staged_zones), target, f"silver_{service.name}")
 
 
 def silver_yellow(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the valid yellow trips, typed, decoded and named by zone."""
-    return _service_table(Dataset(spark, folder), YELLOW, target)
+    return _service_table(Dataset(spark, folder, whole_rows=True), YELLOW, target)
 
 
 def silver_green(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the valid green trips, typed, decoded and named by zone."""
-    return _service_table(Dataset(spark, folder), GREEN, target)
+    return _service_table(Dataset(spark, folder, whole_rows=True), GREEN, target)
 
 
 def silver_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the cleaned trips of both services as one table."""
-    return store(Dataset(spark, folder).silver, target, "silver_trips")
+    return store(Dataset(spark, folder, whole_rows=True).silver, target, "silver_trips")
 
 
 def trip_code_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.functions import labels, numbers
@@ -73,12 +73,20 @@ def each_service(feeds: Feeds, step: Callable[[DataFrame, Service], DataFrame])
     return union_all(step(validity.align(raw, service), service) for service, raw in feeds.items())
 
 
-def standardize(aligned: DataFrame, service: Service, keep: Sequence[str] = ()) -> DataFrame:
+def vendor_name(code: str, service_type: str, services: Iterable[Service]) -> Column:
+    """The name that a row's own service gives its vendor code; null if it gives none."""
+    return labels.decode_by(service_type, code, {each.name: each.vendors for each in services})
+
+
+def standardize(
+    aligned: DataFrame, services: Iterable[Service], keep: Sequence[str] = ()
+) -> DataFrame:
     """Type and decode aligned raw rows into ``TRIP_COLUMNS``, followed by the ``keep`` columns."""
     typed = {name: numbers.to_integer(name) for name in _INTEGERS}
     typed |= {name: numbers.to_decimal(name, scale) for name, scale in SCALES.items()}
+    vendor = vendor_name("vendor_id", "service_type", services)
     decoded = {
-        "vendor_description": labels.decode("vendor_id", service.vendors),
+        "vendor_description": F.coalesce(vendor, F.lit(labels.OTHER)),
         "rate_code_description": labels.rate_code("rate_code_id"),
         "payment_type_description": labels.payment_type("payment_type_id"),
         "trip_type_description": labels.trip_type("trip_type"),
@@ -94,12 +102,20 @@ def standardize(aligned: DataFrame, service: Service, keep: Sequence[str] = ())
     )
 
 
-def clean_trips(raw: DataFrame, service: Service, keep: Sequence[str] = ()) -> DataFrame:
-    """The valid trips among one service's raw rows. Works on streams too, with no shuffle."""
-    valid = validity.align(raw, service).where(validity.is_valid(service.limits))
-    return standardize(valid, service, keep)
+def unify_trips(feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid trips of all services, each judged by its own limits; repeats stay.
 
+    It needs no shuffle, and works on streams too.
+    """
+    needed = {*_SILVER_NAMES, *TRIP_COLUMNS, "store_and_fwd_flag", *keep}
+    needed -= set(_SILVER_NAMES.values())
 
-def unify_trips(feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
-    """The valid trips of all services, each judged by its own limits; repeats stay."""
-    return union_all(clean_trips(raw, service, keep) for service, raw in feeds.items())
+    def valid(rows: DataFrame, service: Service) -> DataFrame:
+        return rows.where(validity.is_valid(service.limits)).drop(*set(rows.columns) - needed)
+
+    return standardize(each_service(feeds, valid), feeds, keep)
+
+
+def clean_trips(raw: DataFrame, service: Service, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid trips among one service's raw rows."""
+    return unify_trips({service: raw}, keep)

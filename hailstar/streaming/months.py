@@ -23,7 +23,7 @@ def _judged(raw: DataFrame, service: Service, *keep: str) -> DataFrame:
     """
     pickup = F.when(validity.is_valid(service.limits), F.col("pickup_datetime"))
     rows = validity.align(raw, service).withColumn("valid_pickup", pickup)
-    return standardize(rows, service, keep=["valid_pickup", *FILE_MONTH, *keep])
+    return standardize(rows, [service], keep=["valid_pickup", *FILE_MONTH, *keep])
 
 
 class MonthBooks:

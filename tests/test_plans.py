@@ -15,8 +15,7 @@ ONE_PASS = """top_routes_monthly top_zones_monthly revenue_tips_by_borough speed
     duration_percentiles trips_by_weekday_hour peak_hours monthly_growth revenue_rollup
     route_travel_times route_day_night_slowdown zone_net_flow peak_concurrent_trips
     hourly_occupied_time approx_distinct_routes approx_frequent_routes silver_check_suite
-    silver_check_failures layer_reconciliation reversed_charges trip_code_labels
-    tips_by_slot_and_payment""".split()
+    silver_check_failures layer_reconciliation reversed_charges trip_code_labels""".split()
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +35,10 @@ def test_reports_read_the_trips_once_within_the_jvm(spark, small_tables, name):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan)
 
 
+def test_tip_medians_and_totals_both_come_from_stored_tallies(spark, small_tables):
+    assert not yellow_scans(final_plan(QUERIES["tips_by_slot_and_payment"](spark, small_tables)))
+
+
 def test_the_fact_is_built_without_a_shuffle(spark, small_tables):
     plan = final_plan(Dataset(spark, small_tables).fact)
     assert plan.count("BroadcastHashJoin") == 2
