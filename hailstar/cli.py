@@ -23,8 +23,10 @@ from hailstar.quality.suite import check_silver
 from hailstar.reports.standard import export_reports
 from hailstar.services import FIRST_MONTH, LAST_MONTH, SERVICES, Service
 from hailstar.session import build_session
+from hailstar.silver.zones import RepeatedZoneError
 from hailstar.sources import scratch
 from hailstar.sources.inputs import read_zone_lookup
+from hailstar.sources.monthly_files import EmptyManifestError
 from hailstar.streaming.ingest import ingest_files
 from hailstar.streaming.job import StreamTarget
 
@@ -171,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
@@ -180,5 +183,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hailstar").setLevel(logging.INFO)
     action, _ = _COMMANDS[options.command]
     spark = build_session(options.master)
-    with scratch.workspace(spark):
-        return action(spark, options) or 0
+    try:
+        with scratch.workspace(spark):
+            return action(spark, options) or 0
+    except (FileNotFoundError, EmptyManifestError, RepeatedZoneError) as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")

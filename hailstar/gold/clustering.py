@@ -44,12 +44,11 @@ class ClusteredFact:
     """
 
     def __init__(self, spark: SparkSession, path: str, split_by: Sequence[str] = ()) -> None:
-        self.table = Table(spark, path, (*PICKUP_MONTH, *split_by))
+        self.table = Table(spark, path, (*PICKUP_MONTH, *split_by), sort_by=CLUSTER_KEYS)
 
     def arrange(self, fact: DataFrame) -> DataFrame:
-        """Shuffle and sort ``fact`` for writing, so that files cover separate ranges of keys."""
-        order = (*self.table.partition_by, *CLUSTER_KEYS)
-        return even_ranges(with_pickup_month(fact), order).sortWithinPartitions(*order)
+        """Shuffle ``fact`` for writing, so that files cover separate ranges of keys."""
+        return even_ranges(with_pickup_month(fact), (*self.table.partition_by, *CLUSTER_KEYS))
 
     def write(self, fact: DataFrame) -> ClusteredFact:
         self.table.overwrite(self.arrange(fact))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hailstar.session import shuffle_partitions
 
+_INPUT_BYTES_PER_TASK = 32 << 20
+
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a file scan that is too small to keep half the cores busy; leave any other as it is.
@@ -19,14 +21,23 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def _write_tasks(rows: DataFrame) -> int:
+    """Enough tasks for the cores and for the input behind ``rows``, up to the shuffle width."""
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(each).stats().sizeInBytes())) for each in range(inputs.size()))
+    wanted = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Shuffle rows into ``spark.sql.shuffle.partitions`` ranges of ``order`` of about equal size.
+    """Shuffle rows for a partitioned write, into ranges of ``order`` of about equal size.
 
     Rare values share a task and so get one file each. The input partition breaks ties, so a value
     that most rows have, even as exact copies, spreads over many tasks.
     """
     return (
         rows.withColumn("input_partition", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "input_partition")
+        .repartitionByRange(_write_tasks(rows), *order, "input_partition")
         .drop("input_partition")
     )

@@ -18,7 +18,7 @@ _REGISTER_BITS = 14
 
 # A frequent-items sketch with m counters overcounts by at most 3.5 / m of the rows it saw.
 _OVERCOUNT_PER_COUNTER = 3.5
-_ROUTE_SHARDS = 8
+_ROUTE_SHARDS = 64
 
 
 def duration_estimates(fact: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -39,12 +40,14 @@ class Table:
     """A Parquet folder, optionally partitioned by a few never-null, low-cardinality columns.
 
     The schema is noted beside the data. Reads therefore open no file to infer it, an empty table
-    keeps its columns, and a column that later writes add reads as null in older files.
+    keeps its columns, and a column that later writes add reads as null in older files. With
+    ``sort_by``, every file is written in that order.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def schema(self) -> StructType | None:
         """The columns, inferred if another tool wrote the folder; ``None`` without a table."""
@@ -102,7 +105,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.declare(rows.schema)
-        self._writer(rows, "append").save()
+        # Under one attempt number, a job would also commit the finished tasks of a killed job.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows, "append").options(**attempt).save()
 
     def replace_partitions(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, leaving all others untouched.
@@ -163,6 +168,8 @@ class Table:
         return files.join(self.path, _CHANGES, change + state)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format("parquet").mode(mode).option("path", self.path)
         return writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*self.partition_by)
 

@@ -10,8 +10,10 @@ from hailstar.bronze.store import Bronze, Run, with_lineage
 from hailstar.functions import clock
 from hailstar.gold.clustering import ClusteredFact
 from hailstar.gold.fact import build_fact
+from hailstar.operators.combine import as_lookup
 from hailstar.services import Service
 from hailstar.silver.trips import Feeds, unify_trips
+from hailstar.sources import scratch
 from hailstar.sources.inputs import MAX_BATCH_BYTES
 from hailstar.sources.monthly_files import name_prefix, with_file_month
 from hailstar.sources.table import Table
@@ -85,11 +87,13 @@ def _distinct_table(service: Service, target: StreamTarget) -> Table:
 def drop_resent(raw: DataFrame, service: Service, target: StreamTarget) -> StreamingQuery:
     """Store each record when it is first seen, however much later its copies arrive.
 
-    Copies share a pickup time, so a batch is compared only with the stored records of its own
-    pickup months. What a stopped batch had already written is dropped again when it is replayed.
+    Copies share a pickup time, so a batch reads only the stored months it has pickups in, and
+    shuffles only the stored minutes. What a stopped batch had already written is dropped again
+    when it is replayed.
     """
     table = _distinct_table(service, target)
     record = F.struct(*service.schema.names)
+    minute = clock.ticks(service.pickup_column, 60)
     months = {
         f"pickup_{part}": F.expr(f"coalesce({part}({service.pickup_column}), 0)")
         for part in ("year", "month")
@@ -100,8 +104,13 @@ def drop_resent(raw: DataFrame, service: Service, target: StreamTarget) -> Strea
         if not table.exists():
             table.append(table.gather(records))
             return
-        with reused(records):
-            seen = table.read(table.partitions_of(records)).select(record.alias("seen"))
+        with reused(records), scratch.workspace(target.spark):
+            minutes = as_lookup(records.select(minute.alias("minute")).distinct())
+            seen = (
+                table.read(table.partitions_of(records))
+                .join(minutes, minute.eqNullSafe(F.col("minute")), "left_semi")
+                .select(record.alias("seen"))
+            )
             table.append(table.gather(records.join(seen, record == F.col("seen"), "left_anti")))
 
     return target.start(raw.select(service.schema.names), f"distinct_{service.name}", apply_batch)

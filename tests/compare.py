@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -67,6 +68,12 @@ def assert_same_table(
     assert_same_records(records(actual), records(expected), ordered)
 
 
+def assert_files_sorted(fact_folder: Path) -> None:
+    for path in fact_folder.rglob("*.parquet"):
+        keys = records(pq.read_table(path, columns=["pickup_date_sk", "pu_zone_sk"]))
+        assert keys == sorted(keys), path
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run ``rows``, and return the physical plan that adaptive execution ended up with."""
     rows.collect()

@@ -52,4 +52,7 @@ def configure(spark: SparkSession):
 
     yield set_value
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

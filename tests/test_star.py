@@ -2,7 +2,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hailstar.dataset import Dataset
@@ -11,7 +10,7 @@ from hailstar.gold.dimensions import TRIP_DIMENSIONS, date_dimension, key_usage,
 from hailstar.gold.queries import clustering_benefit_report
 from hailstar.gold.star import Star
 from hailstar.quality.keys import check_relationships
-from tests.compare import assert_same_table, records
+from tests.compare import assert_files_sorted, assert_same_table, records
 from tests.rows import NOON, UNLISTED, at, data_files, fact_and_zones, trip
 
 
@@ -79,9 +78,7 @@ def test_the_clustered_fact_is_sorted_and_read_by_month(spark, tmp_path):
     ]
     fact, _ = fact_and_zones(spark, trips)
     stored = ClusteredFact(spark, str(tmp_path)).write(fact)
-    for path in data_files(tmp_path):
-        keys = records(pq.read_table(tmp_path / path, columns=["pickup_date_sk", "pu_zone_sk"]))
-        assert keys == sorted(keys)
+    assert_files_sorted(tmp_path)
 
     # Made-up damage to every other month proves that the read doesn't open them.
     for path in data_files(tmp_path):
@@ -108,12 +105,27 @@ def test_reclustering_rewrites_only_the_months_that_appends_wore_out(spark, tmp_
     assert stored.recluster() == set()
 
 
+def test_a_revised_month_is_still_sorted(spark, configure, tmp_path):
+    configure("spark.sql.files.minPartitionNum", 1)
+    fact, _ = fact_and_zones(spark, [trip(NOON + timedelta(hours=hour)) for hour in range(500)])
+    stored = ClusteredFact(spark, str(tmp_path)).write(fact)
+    stored.table.revise([(2024, 3)], stored.arrange)
+    assert_files_sorted(tmp_path)
+
+
 def test_one_day_in_one_zone_is_still_written_by_many_tasks(spark, tmp_path):
     fact, _ = fact_and_zones(spark, [trip()] * 400)
     arranged = ClusteredFact(spark, str(tmp_path)).arrange(fact.repartition(8))
     assert max(size for _, size in arranged.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
+def test_a_small_fact_is_not_shredded_by_a_wide_shuffle_setting(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 2000)
+    fact, _ = fact_and_zones(spark, [trip(NOON + timedelta(days=day)) for day in range(500)])
+    arranged = ClusteredFact(spark, str(tmp_path)).arrange(fact)
+    assert arranged.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_the_busiest_zone_is_the_smallest_on_a_tie(spark):
     fact, _ = fact_and_zones(spark, [trip(pulocationid=zone) for zone in (4, 2, 99, 99)])
     assert busiest_zone(fact) == 2

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -55,6 +56,13 @@ def test_a_new_column_is_null_in_older_rows_and_a_new_type_is_refused(table):
         table.append(literal_rows(table.spark, [(3, "x")], "part INT, amount STRING"))
 
 
+def test_an_append_does_not_adopt_the_leftovers_of_a_killed_one(table, tmp_path):
+    finished_task = tmp_path / "_temporary/0/task_202401010000_0001_m_000000"
+    shutil.copytree(tmp_path / "part=1", finished_task / "part=4")
+    table.append(literal_rows(table.spark, [(4, 40)], "part INT, amount BIGINT"))
+    assert records(table.read([(4,)])) == [(4, 40)]
+
+
 def test_a_change_is_applied_once(table, tmp_path):
     for _ in range(2):
         table.revise([(1,), (2,)], add_one, "raise")

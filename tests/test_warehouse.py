@@ -14,7 +14,7 @@ from hailstar.services import GREEN, YELLOW
 from hailstar.silver.zones import RepeatedZoneError
 from hailstar.sources.inputs import InputFolder, by_source_month
 from hailstar.sources.table import Table
-from tests.compare import assert_same_table, records
+from tests.compare import assert_files_sorted, assert_same_table, records
 from tests.rows import (
     ZONES,
     data_files,
@@ -108,6 +108,15 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, tmp_pat
     }
 
 
+def test_the_fact_is_sorted_after_a_build_and_after_a_refresh(spark, configure, tmp_path):
+    configure("spark.sql.maxConcurrentOutputFileWriters", 0)
+    march = [trip(f"2024-03-{1 + n * 7 % 30:02d}", pulocationid=1 + n * 3 % 4) for n in range(300)]
+    warehouse = built(spark, tmp_path, march)
+    assert_files_sorted(tmp_path / "lake/fact_trips")
+    refresh_march(warehouse, tmp_path / "issue", march[::-1])
+    assert_files_sorted(tmp_path / "lake/fact_trips")
+
+
 def test_a_refresh_that_was_stopped_while_publishing_loses_nothing(spark, tmp_path):
     warehouse = built(spark, tmp_path / "old", OTHER_FILES + OLD_MARCH)
     with stop_at(Table, "replace_partitions", when=is_fact), pytest.raises(Stopped):
@@ -166,6 +175,12 @@ def test_the_command_line_runs_the_steps_one_by_one(spark, tmp_path, capsys):
     assert "|Quay, Upper|       2|" in capsys.readouterr().out
 
 
+def test_the_command_line_explains_a_missing_table(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["check", "--lake", str(tmp_path)])
+    assert "No table at" in capsys.readouterr().err
+
+
 def test_the_command_line_runs_named_queries(spark, tmp_path, capsys):
     main(["list"])
     assert "peak_hours" in capsys.readouterr().out
