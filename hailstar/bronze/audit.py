@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.months import SOURCE_MONTH, Month, month_range
 from hailstar.operators.combine import union_all
 from hailstar.services import FIRST_MONTH, LAST_MONTH, Service
+from hailstar.silver.trips import Feeds, each_service
 from hailstar.sources.literals import literal_rows
 
 
@@ -29,9 +28,20 @@ def audit_loads(stored: DataFrame) -> DataFrame:
     )
 
 
-def coverage(
-    stored: Mapping[Service, DataFrame], first: Month = FIRST_MONTH, last: Month = LAST_MONTH
-) -> DataFrame:
+def month_spans(stored: Feeds) -> DataFrame:
+    """Per service and file month: its rows and its earliest and latest pickup, however absurd."""
+
+    def spans(rows: DataFrame, service: Service) -> DataFrame:
+        return rows.groupBy("service_type", *SOURCE_MONTH).agg(
+            F.count("*").alias("bronze_rows"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+
+    return each_service(stored, spans)
+
+
+def coverage(stored: Feeds, first: Month = FIRST_MONTH, last: Month = LAST_MONTH) -> DataFrame:
     """Per service: which of the months ``first`` to ``last`` it has files for, and which not."""
     loaded = union_all(
         rows.groupBy(*SOURCE_MONTH).count().withColumn("service_type", F.lit(service.name))

@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstar.bronze.audit import coverage
+from hailstar.bronze.audit import coverage, month_spans
 from hailstar.bronze.backfill import backfill, read_source
 from hailstar.bronze.repair import resume_backfill
 from hailstar.bronze.store import Bronze
 from hailstar.catalog import named_queries
-from hailstar.months import Month
+from hailstar.months import SOURCE_MONTH, Month
 from hailstar.plans.end_to_end import CHECK_RESULTS, run_all
 from hailstar.plans.warehouse import Warehouse
 from hailstar.quality.keys import check_relationships
@@ -56,6 +56,10 @@ def _services(options: Namespace) -> list[Service]:
     return [service for service in SERVICES if options.service in (None, service.name)]
 
 
+def _stored(spark: SparkSession, options: Namespace) -> dict[Service, DataFrame]:
+    return {service: Bronze(spark, options.lake).read(service) for service in _services(options)}
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
@@ -76,7 +80,7 @@ def _resume(spark: SparkSession, options: Namespace) -> None:
     bronze = Bronze(spark, options.lake)
     for service in _services(options):
         source = read_source(bronze, service, options.first, options.last, options.source)
-        _show(resume_backfill(source, bronze, service).orderBy("source_year", "source_month"))
+        _show(resume_backfill(source, bronze, service).orderBy(*SOURCE_MONTH))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -86,13 +90,12 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     # Waiting on each in turn, briefly, lets a failure of any of them surface at once.
     while not all([stream.awaitTermination(1) for stream in streams]):
         pass
+    _show(month_spans(_stored(spark, options)).orderBy("service_type", *SOURCE_MONTH))
 
 
 def _coverage(spark: SparkSession, options: Namespace) -> None:
     """Show which months bronze has, and which are missing."""
-    bronze = Bronze(spark, options.lake)
-    stored = {service: bronze.read(service) for service in _services(options)}
-    _show(coverage(stored, options.first, options.last))
+    _show(coverage(_stored(spark, options), options.first, options.last))
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:

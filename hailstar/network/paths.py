@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hailstar.gold.star import between_listed_zones
 from hailstar.operators.combine import as_lookup
+from hailstar.operators.layout import tasks_for
 from hailstar.operators.quantiles import exact_quantiles
 from hailstar.reports.travel import timed_trips
-from hailstar.session import shuffle_partitions
 from hailstar.sources import scratch
 
 _STEPS_PER_PASS = 5
@@ -64,7 +64,7 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
 
     paths = drives.selectExpr("zone AS start", "destination AS zone", "step_cost AS cost", "fresh")
     while True:
-        paths = paths.repartition(shuffle_partitions(legs.sparkSession), "start")
+        paths = paths.repartition(tasks_for(paths), "start")
         for _ in range(_STEPS_PER_PASS):
             paths = _extend(paths, steps)
         paths, progress = scratch.materialize_measured(paths, improved=F.count_if("fresh"))

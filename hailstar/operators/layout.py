@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstar.session import shuffle_partitions
-
 _INPUT_BYTES_PER_TASK = 32 << 20
 
 
@@ -21,13 +19,13 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def _write_tasks(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame) -> int:
     """Enough tasks for the cores and for the input behind ``rows``, up to the shuffle width."""
     spark = rows.sparkSession
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(each).stats().sizeInBytes())) for each in range(inputs.size()))
     wanted = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_TASK)
-    return min(wanted, shuffle_partitions(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -38,6 +36,6 @@ def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     return (
         rows.withColumn("input_partition", F.spark_partition_id())
-        .repartitionByRange(_write_tasks(rows), *order, "input_partition")
+        .repartitionByRange(tasks_for(rows), *order, "input_partition")
         .drop("input_partition")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,26 @@ from hailstar.sources import scratch
 _BANDS_PER_E_FOLD = 64
 
 
+class _Position:
+    """SQL for where a quantile lies among ``row_count`` sorted values, in integer arithmetic."""
+
+    def __init__(self, probability: float) -> None:
+        numerator, self.parts = Fraction(probability).limit_denominator().as_integer_ratio()
+        scaled = f"(row_count - 1) * {numerator}"
+        self.below = f"{scaled} DIV {self.parts}"
+        self.above = f"({scaled} + {self.parts - 1}) DIV {self.parts}"
+        self.parts_past = f"({scaled} % {self.parts})"
+
+    def touches_band(self) -> str:
+        return f"{self.above} >= below_band AND {self.below} < below_band + in_band"
+
+    def interpolated(self) -> str:
+        lower, upper = (
+            f"min(IF(up_to_value > {place}, value, NULL))" for place in (self.below, self.above)
+        )
+        return f"({lower} * {self.parts}L + ({upper} - {lower}) * {self.parts_past}) / {self.parts}"
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -25,7 +45,7 @@ def exact_quantiles(
     """Per group: ``keys``, the ``row_count`` and one column for each ``{name: probability}``.
 
     The quantile for p lies at position p * (n - 1) among the sorted values, interpolated
-    linearly; for integers and decimals the arithmetic is exact. Values must be finite; nulls are
+    linearly; integers and decimals are divided only at the end. Values must be finite; nulls are
     skipped, and null keys form groups of their own. The columns in ``sums`` are totalled too.
 
     Equal values are counted before any shuffle, then counted again in narrow bands. The few bands
@@ -43,14 +63,7 @@ def exact_quantiles(
         # Both uses of the tallies share one shuffle only as long as they need the same columns.
         tallies = scratch.materialize(tallies)
 
-    positions = {
-        name: f"({Decimal(str(probability)):f}BD * (row_count - 1))"
-        for name, probability in quantiles.items()
-    }
-    wanted = " OR ".join(
-        f"{position} > below_band - 1 AND {position} < below_band + in_band"
-        for position in positions.values()
-    )
+    positions = {name: _Position(probability) for name, probability in quantiles.items()}
     wanted_bands = (
         tallies.groupBy("group_key", "band")
         .agg(F.sum("count").alias("in_band"), *subtotals)
@@ -62,7 +75,7 @@ def exact_quantiles(
             "sum(in_band) OVER (PARTITION BY group_key ORDER BY band) - in_band AS below_band",
             "sum(in_band) OVER (PARTITION BY group_key) AS row_count",
         )
-        .where(wanted)
+        .where(" OR ".join(position.touches_band() for position in positions.values()))
     )
 
     in_wanted_bands = tallies.drop(*sums).join(wanted_bands, ["group_key", "band"])
@@ -70,13 +83,10 @@ def exact_quantiles(
         "*",
         "below_band + sum(count) OVER (PARTITION BY group_key, band ORDER BY value) AS up_to_value",
     )
-
-    def interpolated(position: str) -> str:
-        lower = f"min(IF(up_to_value > floor({position}), value, NULL))"
-        upper = f"min(IF(up_to_value > ceil({position}), value, NULL))"
-        return f"CAST({lower} + ({upper} - {lower}) * ({position} % 1) AS {result_type})"
-
-    results = (F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items())
+    results = (
+        F.expr(f"CAST({position.interpolated()} AS {result_type}) AS {name}")
+        for name, position in positions.items()
+    )
     return (
         placed.groupBy("group_key", "row_count", *sums)
         .agg(*results)

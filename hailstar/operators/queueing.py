@@ -20,7 +20,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstar.session import shuffle_partitions
+from hailstar.operators.layout import tasks_for
 from hailstar.sources import scratch
 
 OFFER, CLAIM, EXPIRY = 0, 1, 2
@@ -99,7 +99,7 @@ def match_first_come(events: DataFrame, order: Sequence[str]) -> DataFrame:
     ``claims`` tells the claiming side from the offering one; unmatched items have no row.
     """
     timeline = scratch.freeze_partitions(
-        events.repartitionByRange(shuffle_partitions(events.sparkSession), *order)
+        events.repartitionByRange(tasks_for(events), *order)
         .sortWithinPartitions(*order)
         .select("kind", "item")
     )

@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 _KEY_USAGE = "key_usage"
 
 # Columns that only place a row in storage, and are no part of any model.
-_LAYOUT_COLUMNS = (*SOURCE_MONTH, "pickup_year", "pickup_month", "filing")
+_LAYOUT_COLUMNS = (*SOURCE_MONTH, "pickup_year", "pickup_month", "misfiled")
 
 Stage = Mapping[str, Callable[[], DataFrame]]
 
@@ -41,7 +41,7 @@ class Warehouse:
     """The models under one folder.
 
     Silver is partitioned by the month of the source file, and the fact by pickup month. Within a
-    pickup month, trips that came in another month's file lie apart under ``filing=misfiled``. A
+    pickup month, trips that came in another month's file lie apart under ``misfiled=1``. A
     reissued file can hold a stray trip for any month, and so rewrites only those small folders
     and its own month.
     """
@@ -52,7 +52,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.services = tuple(services)
-        self.fact = ClusteredFact(spark, files.join(folder, "fact_trips"), split_by=["filing"])
+        self.fact = ClusteredFact(spark, files.join(folder, "fact_trips"), split_by=["misfiled"])
         by_service = [f"silver_{service.name}" for service in services]
         self.layers = {
             **dict.fromkeys(["silver_zones", *by_service, "silver_trips"], "silver"),
@@ -61,11 +61,12 @@ class Warehouse:
         self._partitioning = {
             **dict.fromkeys(by_service, SOURCE_MONTH),
             "silver_trips": ("service_type", *SOURCE_MONTH),
-            "fact_trips": self.fact.table.partition_by,
             _KEY_USAGE: ("source_service",),
         }
 
     def table(self, name: str) -> Table:
+        if name == "fact_trips":
+            return self.fact.table
         return Table(self.spark, files.join(self.folder, name), self._partitioning.get(name, ()))
 
     def read(self, model: str) -> DataFrame:
@@ -169,9 +170,9 @@ class Warehouse:
         table = self.fact.table
         table.recover()
         replaced = among(("service_type_sk", *SOURCE_MONTH), sources)
-        old_strays = table.read().where("filing = 'misfiled'").where(replaced)
+        old_strays = table.read().where("misfiled = 1").where(replaced)
         affected = table.partitions_of(with_pickup_month(fresh).unionByName(old_strays))
-        affected |= {(year, month, "on_time") for _, year, month in sources}
+        affected |= {(year, month, 0) for _, year, month in sources}
 
         def revision(stored: DataFrame) -> DataFrame:
             return self.fact.arrange(stored.where(~replaced).unionByName(with_pickup_month(fresh)))
@@ -201,9 +202,8 @@ def _silver(bronze: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
 
 
 def _fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    on_time = clock.key_month_number("pickup_date_sk") == clock.month_number(*SOURCE_MONTH)
-    filing = F.when(on_time, "on_time").otherwise("misfiled")
-    return build_fact(trips, zones, keep=SOURCE_MONTH).withColumn("filing", filing)
+    misfiled = clock.key_month_number("pickup_date_sk") != clock.month_number(*SOURCE_MONTH)
+    return build_fact(trips, zones, keep=SOURCE_MONTH).withColumn("misfiled", misfiled.cast("int"))
 
 
 def _usage(trips: DataFrame) -> DataFrame:

@@ -200,8 +200,10 @@ def failing_rows(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     # One filter on all the conditions would do too, but Spark takes minutes to plan it: it restates
     # such a filter for every combination of the renamed columns in it.
     verdicts = ", ".join(conditions or [_NO_ROW])
+    of_failing_rows = "IF(array_contains(verdicts, true), verdicts, NULL)"
     return (
-        rows.selectExpr("*", f"posexplode(array({verdicts})) AS (check_id, flagged)")
+        rows.selectExpr("*", f"array({verdicts}) AS verdicts")
+        .selectExpr("*", f"posexplode({of_failing_rows}) AS (check_id, flagged)")
         .where("flagged")
         .join(declared, "check_id")
         .selectExpr("check_name", "column_name", "severity", *map(quoted, rows.columns))

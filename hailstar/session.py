@@ -28,8 +28,3 @@ def build_session(
     """Start or fetch the session; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("hailstar").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for shuffles that shouldn't be narrowed to fit their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +139,7 @@ class Table:
         if not partitions or self._finish(change):
             return
         with files.staging_folder(self.spark, self.path) as folder:
-            staged = Table(self.spark, files.join(folder, "rows"), self.partition_by)
+            staged = replace(self, path=files.join(folder, "rows"))
             staged.overwrite(revision(self.read(partitions)))
             note = {"rows": staged.path, "partitions": sorted(partitions)}
             files.write_note(self.spark, self._change_note(change, _STAGED), note)
@@ -159,7 +159,7 @@ class Table:
         note = files.read_note(self.spark, self._change_note(change, _STAGED))
         if note is None:
             return False
-        staged = Table(self.spark, note["rows"], self.partition_by)
+        staged = replace(self, path=note["rows"])
         self.replace_partitions(staged.read(), [tuple(values) for values in note["partitions"]])
         files.write_note(self.spark, self._change_note(change, _DONE), {})
         return True

@@ -88,8 +88,10 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, configure, limit, br
 
 
 @pytest.mark.parametrize(("claim_share", "partitions"), [(0.2, 3), (0.5, 23), (0.8, 8)])
-def test_parallel_matching_equals_replaying_the_queue(spark, configure, claim_share, partitions):
-    configure("spark.sql.shuffle.partitions", partitions)
+def test_parallel_matching_equals_replaying_the_queue(
+    spark, configure, monkeypatch, claim_share, partitions
+):
+    monkeypatch.setattr("hailstar.operators.queueing.tasks_for", lambda events: partitions)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     draw, events = random.Random(partitions), []
     for item in range(1500):

@@ -102,9 +102,9 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, tmp_pat
     assert {path for path in rewritten if not path.startswith(("dim_", "key_usage"))} == {
         "silver_yellow/source_year=2024/source_month=3",
         "silver_trips/service_type=yellow/source_year=2024/source_month=3",
-        "fact_trips/pickup_year=2024/pickup_month=3/filing=on_time",
-        "fact_trips/pickup_year=2024/pickup_month=1/filing=misfiled",
-        "fact_trips/pickup_year=2023/pickup_month=6/filing=misfiled",
+        "fact_trips/pickup_year=2024/pickup_month=3/misfiled=0",
+        "fact_trips/pickup_year=2024/pickup_month=1/misfiled=1",
+        "fact_trips/pickup_year=2023/pickup_month=6/misfiled=1",
     }
 
 
@@ -121,7 +121,7 @@ def test_a_refresh_that_was_stopped_while_publishing_loses_nothing(spark, tmp_pa
     warehouse = built(spark, tmp_path / "old", OTHER_FILES + OLD_MARCH)
     with stop_at(Table, "replace_partitions", when=is_fact), pytest.raises(Stopped):
         refresh_march(warehouse, tmp_path / "issue", NEW_MARCH)
-    half_replaced = tmp_path / "old/lake/fact_trips/pickup_year=2024/pickup_month=1/filing=misfiled"
+    half_replaced = tmp_path / "old/lake/fact_trips/pickup_year=2024/pickup_month=1/misfiled=1"
     for path in half_replaced.glob("*.parquet"):
         path.unlink()
 
@@ -175,6 +175,21 @@ def test_the_command_line_runs_the_steps_one_by_one(spark, tmp_path, capsys):
     assert "|Quay, Upper|       2|" in capsys.readouterr().out
 
 
+def test_a_watched_lake_can_be_built_and_exported(spark, tmp_path, capsys):
+    source, zones, lake = tmp_path / "source", tmp_path / "zones.parquet", tmp_path / "lake"
+    write_table(zones_table(), zones)
+    write_monthly_file(source, YELLOW, "2024-03", [trip()])
+    for command in (
+        f"watch --source {source}",
+        "coverage --first 2024-03 --last 2024-04",
+        f"build --zones {zones}",
+        f"export --reports {tmp_path}",
+    ):
+        assert main(f"{command} --lake {lake}".split()) == 0
+    assert "2024-03,2024-04" in capsys.readouterr().out
+    assert (tmp_path / "peak_hours.csv").read_text().endswith("\nTue,12,1\n")
+
+
 def test_the_command_line_explains_a_missing_table(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["check", "--lake", str(tmp_path)])
