@@ -1,4 +1,4 @@
-"""Declared data checks. However many a table has, they share one scan of it.
+"""Declared data checks. All checks of a table's rows share one scan of it.
 
 A check that fails, or that is itself wrong, gets a status and never stops another.
 """
