@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from itertools import takewhile
 from math import ceil
 
 import numpy as np
@@ -19,6 +20,7 @@ Configuration = tuple[int, ...]
 # Each sweep covers the histogram once, starting from the prices that the one before found. It is
 # given by the most a price falls in one step, and the share of a length's demand the step covers.
 _SWEEPS = ((0.1, 0.1), (0.03, 0.1), (0.01, 0.05), (0.002, 0.05))
+_AMPLE_COVERAGE = 2.0
 _ROUNDINGS = 2
 
 
@@ -43,7 +45,30 @@ def best_configurations(prices: np.ndarray) -> list[tuple[float, Configuration]]
     return sorted(((value, lengths) for lengths, value in found.items()), reverse=True)
 
 
-def solve_relaxation(demand: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
+def _sweep(demand: Mapping[int, int], prices: list[float], cut: float, share: float) -> Counter:
+    """Take configurations until they hold the demand's volume, lowering ``prices`` on the way.
+
+    A length that is amply covered drops out, which bounds the steps whatever the counts are.
+    """
+    volume = sum(length * count for length, count in demand.items())
+    amounts, wanted = Counter(), [_AMPLE_COVERAGE] * len(prices)
+    while volume > 0:
+        offers = best_configurations(np.where(np.array(wanted) > 0, prices, 0))
+        enough = offers[0][0] * (1 - cut)
+        for _, lengths in takewhile(lambda offer: offer[0] >= enough, offers):
+            if sum(prices[length] for length in lengths) >= enough:
+                uses = Counter(lengths)
+                possible = min(demand[length] / count for length, count in uses.items())
+                amounts[lengths] += share * possible
+                volume -= share * possible * sum(lengths)
+                for length, count in uses.items():
+                    strain = possible * count / demand[length]
+                    prices[length] *= 1 - cut * strain
+                    wanted[length] -= share * strain
+    return amounts
+
+
+def solve_relaxation(demand: Mapping[int, int], capacity: int) -> Counter:
     """Fractional amounts of configurations that nearly cover ``demand`` with the fewest bins.
 
     Multiplicative weights: every length has a price, at first its size. A step takes a little of
@@ -51,23 +76,8 @@ def solve_relaxation(demand: Mapping[int, int], capacity: int) -> dict[Configura
     much of their demand it covered. Lengths that are hard to place thus end up dear.
     """
     prices = [float(length) if length in demand else 0.0 for length in range(capacity + 1)]
-    volume = sum(length * count for length, count in demand.items())
     for cut, share in _SWEEPS:
-        amounts: dict[Configuration, float] = Counter()
-        covered = 0.0
-        while covered < volume:
-            offers = best_configurations(np.array(prices))
-            enough = offers[0][0] * (1 - cut)
-            for value, lengths in offers:
-                if value < enough:
-                    break
-                if sum(prices[length] for length in lengths) >= enough:
-                    uses = Counter(lengths)
-                    possible = min(demand[length] / count for length, count in uses.items())
-                    amounts[lengths] += share * possible
-                    covered += share * possible * sum(lengths)
-                    for length, count in uses.items():
-                        prices[length] *= 1 - cut * possible * count / demand[length]
+        amounts = _sweep(demand, prices, cut, share)
     return amounts
 
 
@@ -100,7 +110,7 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> dict[Configuration
         raise ValueError(f"Lengths must be from 1 to {capacity}")
     left, bins = +Counter(histogram), Counter()
     for _ in range(_ROUNDINGS):
-        for lengths, amount in Counter(solve_relaxation(left, capacity)).most_common():
+        for lengths, amount in solve_relaxation(left, capacity).most_common():
             uses = Counter(lengths)
             count = min(ceil(amount), *(left[length] // each for length, each in uses.items()))
             bins[lengths] += count

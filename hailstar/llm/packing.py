@@ -20,6 +20,14 @@ from hailstar.llm.documents import KEY
 from hailstar.sources import scratch
 
 
+def _pieces(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
+    width = tokens.TOKEN_ID.itemsize
+    count = len(ids) // width
+    bounds = [0, *range((count - 1) % capacity + 1, count + 1, capacity)]
+    for piece, (start, stop) in enumerate(pairwise(bounds)):
+        yield piece, start, stop - start, ids[start * width : stop * width]
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each row, append ``end_id``, and cut what is longer than ``capacity`` tokens.
 
@@ -34,24 +42,23 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     context = docs.sparkSession.sparkContext
     # A worker unpacks a broadcast once, so the words it has encoded serve its later tasks too.
     tokenizer_and_memory = context.broadcast((tokens.load_tokenizer(tokenizer_path), {}))
-    ending, width = np.array([end_id], tokens.TOKEN_ID).tobytes(), tokens.TOKEN_ID.itemsize
+    ending = np.array([end_id], tokens.TOKEN_ID).tobytes()
     encoders: list[tokens.Encoder] = []
 
-    def cut(doc_id: int, doc_key: int, text_hash: int, text: bytes) -> Iterator[tuple]:
+    def cut(texts: pa.RecordBatch) -> list:
         if not encoders:
             encoders.append(tokens.Encoder(*tokenizer_and_memory.value))
-        ids = encoders[0].encode(tasks.decoded(text)) + ending
-        count = len(ids) // width
-        bounds = [0, *range((count - 1) % capacity + 1, count + 1, capacity)]
-        for piece, (start, stop) in enumerate(pairwise(bounds)):
-            own = ids[start * width : stop * width]
-            yield doc_id, doc_key, text_hash, piece, start, stop - start, own
-
-    return tasks.expand_rows(
+        encoded = enumerate(encoders[0].encode(texts["text"].to_pylist()))
+        pieces = ((row, *piece) for row, ids in encoded for piece in _pieces(ids + ending, capacity))
+        rows, *columns = zip(*pieces)
+        return [*texts.drop_columns("text").take(list(rows)).columns, *columns]
+
+    return tasks.map_slices(
         docs.select("doc_id", *documents.key_columns(), documents.text_bytes().alias("text")),
         cut,
         "doc_id BIGINT, doc_key BIGINT, text_hash BIGINT, "
         "piece INT, start BIGINT, length BIGINT, token_ids BINARY",
+        size=1 << 20,
     )
 
 

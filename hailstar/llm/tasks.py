@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -20,6 +22,11 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def _record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [pa.array(cells, field.type) for cells, field in zip(columns, schema, strict=True)]
+    return pa.record_batch(arrays, schema=schema)
+
+
 def per_text(function: Callable[[bytes], Any], returns: str) -> Column:
     """``function`` of each row's UTF-8 ``text``; all other columns stay in the JVM."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
@@ -31,6 +38,24 @@ def per_text(function: Callable[[bytes], Any], returns: str) -> Column:
     return apply(text_bytes())
 
 
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, size: int = 1 << 18
+) -> DataFrame:
+    """The columns that ``function`` makes of each slice of rows with about ``size`` bytes of text.
+
+    That is enough for vectorised work to pay, and little enough for its arrays to stay in cache.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
+            for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
+                yield _record_batch(function(batch[start:stop]), arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def expand_rows(
     rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 512
 ) -> DataFrame:
@@ -44,7 +69,6 @@ def expand_rows(
         inputs = (row for batch in batches for row in zip(*batch.columns))
         outputs = (made for row in inputs for made in function(*(cell.as_py() for cell in row)))
         for group in batched(outputs, batch_rows):
-            columns = [pa.array(cells, f.type) for cells, f in zip(zip(*group), arrow_schema)]
-            yield pa.record_batch(columns, schema=arrow_schema)
+            yield _record_batch(zip(*group), arrow_schema)
 
     return rows.mapInArrow(apply, schema)

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import os
-import re
-from itertools import filterfalse
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from hailstar.llm.tasks import decoded
+
 TOKEN_ID = np.dtype("<u4")
 
-# The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Byte-level tokenizers never merge across the end of a word: a run of Latin letters before an
-# ASCII character that is no letter, or else anything up to the next white space.
-_SPACED_WORD = re.compile(
-    rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-\x7f])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+"
-)
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 500_000, 40
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 1_000_000, 32
+_LETTER, _ASCII_NON_LETTER, _SPACE, _NEVER_SPACE = 1, 2, 4, 8
+
+
+def _byte_classes(byte: bytes) -> int:
+    # The UTF-8 form of any other white space starts with one of these four bytes.
+    space = _SPACE if byte.isspace() else 0 if byte in b"\xc2\xe1\xe2\xe3" else _NEVER_SPACE
+    return space | (_LETTER if byte.isalpha() else _ASCII_NON_LETTER if byte.isascii() else 0)
+
+
+_CLASSES = bytes(_byte_classes(bytes([value])) for value in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,48 +44,78 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether a word with the space before it has the same ids in every context."""
+    """Whether the tokenizer is a plain byte-level one, to which ``_word_starts`` applies."""
     splitter = tokenizer.pre_tokenizer
-    plain_bytes = isinstance(splitter, ByteLevel) and tokenizer.normalizer is None
     return (
-        plain_bytes
+        isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
+def _word_starts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
+    """Places that no token spans, and where a cut changes no token on either side.
+
+    They lie between an ASCII letter and an ASCII non-letter, and before the last of some spaces.
+    """
+    classes = np.frombuffer(data.translate(_CLASSES), np.uint8)
+    this, following = classes[:-1], classes[1:]
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (this & _LETTER > 0) & (following & _ASCII_NON_LETTER > 0)
+    cuts[:-2] |= (this & _SPACE > 0) & (following & _NEVER_SPACE > 0)
+    # What follows a text's last byte is the next text, which must not matter.
+    cuts[text_starts - 1] = False
+    cuts[text_starts] = True
+    return np.flatnonzero(cuts)
+
+
 class Encoder:
-    """Gives exactly a tokenizer's ids, several times faster, by remembering those of words.
+    """Gives exactly a tokenizer's ids, many times faster, by remembering those of words.
 
-    The strings of special tokens are ordinary text. The memory is bounded: once it is full, by
-    when it has the frequent words, new ones are forgotten again.
+    The strings of special tokens are ordinary text. ``memory`` is bounded: once it is full, by when
+    it has the frequent words, no more are added.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memory: dict[str, bytes] | None = None):
+    def __init__(self, tokenizer: Tokenizer, memory: dict[bytes, bytes] | None = None):
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
         self._by_word = _encodes_words_alone(tokenizer)
         self._known = {} if memory is None else memory
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids, packed as ``TOKEN_ID``."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, packed as ``TOKEN_ID``."""
         if not self._by_word:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, TOKEN_ID).tobytes()
-        known, words = self._known, _SPACED_WORD.findall(text)
-        new = list(set(filterfalse(known.__contains__, words)))
-        known.update(zip(new, self._encode_each(new)))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(known) > _CACHED_WORDS or len(word) > _LONGEST_CACHED_WORD:
-                del known[word]
-        return ids
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, range(len(words) + 1)) * TOKEN_ID.itemsize
-        return [ids[start:stop] for start, stop in zip(bounds.tolist(), bounds[1:].tolist())]
+            return [self._ids([decoded(text)]).tobytes() for text in texts]
+        data, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        starts = _word_starts(data, text_starts)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        _, offsets, packed = ids.take(words.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[starts.searchsorted(text_starts)].tolist()
+        return [packed[start:stop].to_pybytes() for start, stop in pairwise(bounds)]
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """Each word's packed ids. New words are encoded in one call, and parted by their sizes."""
+        found = list(map(self._known.get, words))
+        if new := [at for at, ids in enumerate(found) if ids is None]:
+            parts = [decoded(words[at]) for at in new]
+            ids = self._ids(parts)
+            word_ends = np.cumsum([0, *(len(part.encode()) for part in parts)])
+            bounds = np.cumsum(self._token_bytes[ids]).searchsorted(word_ends, "right")
+            for at, (start, stop) in zip(new, pairwise(bounds.tolist())):
+                found[at] = ids[start:stop].tobytes()
+                if len(self._known) < _CACHED_WORDS and len(words[at]) <= _LONGEST_CACHED_WORD:
+                    self._known[words[at]] = found[at]
+        return found
