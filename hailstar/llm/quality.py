@@ -82,14 +82,24 @@ class ByteConvNet(NamedTuple):
         return ByteConvNet(by_filters, error * features, np.array([error]))
 
 
+def _first_filters(examples: Sequence[Example], random: np.random.Generator) -> np.ndarray:
+    """Random filters that lean towards the bytes typical of one label or of the other.
+
+    Only bytes that win a max-pool are ever trained, so a rare telling byte needs this head start.
+    """
+    texts_with, texts = np.ones((2, _PADDING + 1)), np.full((2, 1), 2)
+    for text, label in examples:
+        texts_with[int(label), list(set(text))] += 1
+        texts[int(label)] += 1
+    poor, good = texts_with / texts
+    leaning = np.outer(good - poor, np.linspace(-0.3, 0.3, FILTERS))
+    return random.normal(leaning, 0.02, (FILTER_WIDTH, *leaning.shape)).astype(np.float32)
+
+
 def train(examples: Sequence[Example], steps: int = 800, seed: int = 0) -> ByteConvNet:
     """Minimise the log loss by Adam with weight decay. Without examples every score is 0.5."""
     random = np.random.default_rng(seed)
-    net = ByteConvNet(
-        random.normal(0, 0.02, (FILTER_WIDTH, _PADDING + 1, FILTERS)).astype(np.float32),
-        np.zeros((2, FILTERS)),
-        np.zeros(1),
-    )
+    net = ByteConvNet(_first_filters(examples, random), np.zeros((2, FILTERS)), np.zeros(1))
     means, squares = ([np.zeros_like(part) for part in net] for _ in range(2))
     for step in range(1, steps + 1 if examples else 0):
         batch = [net.gradient(*examples[at]) for at in random.choice(len(examples), _BATCH_TEXTS)]
