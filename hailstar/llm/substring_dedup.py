@@ -20,56 +20,47 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from hailstar.llm import documents, tasks
 from hailstar.llm.documents import KEY
 from hailstar.llm.skew import join_salted
+from hailstar.llm.words import Words
 from hailstar.sources import scratch
 
-# The odd number nearest 2^64 over the golden ratio; it folds word hashes into a phrase's hash.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_WINDOWS_AT_ONCE = 1 << 15
-
 # A run is ``windows`` consecutive windows of a document, the first at the word ``start``.
 _RUN = "doc_key BIGINT, text_hash BIGINT, start INT, windows INT"
 
 
-def super_kmers(text: bytes, window: int, phrase: int) -> dict[str, np.ndarray] | None:
-    """The ``minimiser``, ``start`` and number of ``windows`` of each super-k-mer of a text.
+def super_kmers(texts: pa.RecordBatch, window: int, phrase: int) -> list:
+    """The key, ``start``, number of ``windows`` and ``minimiser`` of each super-k-mer.
 
     Ties go to the leftmost phrase, so two equal windows are never in the same super-k-mer.
     """
-    words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
-    if len(words) < window:
-        return None
-    phrases = np.zeros(len(words) - phrase + 1, np.uint64)
-    for shift in range(phrase):
-        phrases = phrases * _MULTIPLIER + words[shift : shift + len(phrases)]
-    choices = sliding_window_view(phrases, window - phrase + 1)
-    places = np.arange(len(choices))
-    for first in range(0, len(choices), _WINDOWS_AT_ONCE):
-        some = slice(first, first + _WINDOWS_AT_ONCE)
-        places[some] += choices[some].argmin(axis=1)
-    bounds = np.flatnonzero(np.diff(places, prepend=-1, append=-1)).astype(np.int32)
-    return {
-        "minimiser": phrases[places[bounds[:-1]]].view(np.int64),
-        "start": bounds[:-1],
-        "windows": np.diff(bounds),
-    }
+    words = Words(texts["text"])
+    phrases = words.phrase_hashes(phrase)
+    # The least hash over 1, 2, 4, ... phrases, with its place in the low bits.
+    least = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
+    span, choices = 1, window - phrase + 1
+    while step := min(span, choices - span):
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+
+    text = np.repeat(np.arange(len(texts)), np.diff(words.firsts))
+    starts = np.flatnonzero(np.arange(len(words)) + window <= words.firsts[text + 1])
+    places = least[starts].astype(np.int32)
+    bounds = np.flatnonzero(np.diff(places, prepend=-1, append=-2))
+    first = starts[bounds[:-1]]
+    return [
+        *(texts[name].take(text[first]) for name in KEY),
+        first - words.firsts[text[first]],
+        np.diff(bounds),
+        phrases[places[bounds[:-1]]].view(np.int64),
+    ]
 
 
 def _routes(texts: DataFrame, window: int, phrase: int, bucket_size: int) -> DataFrame:
     """Per document, the super-k-mers whose minimiser is shared, each with its bucket."""
-    found = tasks.per_text(
-        partial(super_kmers, window=window, phrase=phrase),
-        "struct<minimiser: array<bigint>, start: array<int>, windows: array<int>>",
-    )
-    runs = scratch.materialize(
-        texts.select(*KEY, found.alias("found"))
-        .select(*KEY, "found.*")
-        .select(*KEY, F.inline(F.arrays_zip("minimiser", "start", "windows")))
-    )
+    find = partial(super_kmers, window=window, phrase=phrase)
+    runs = scratch.materialize(tasks.map_slices(texts, find, f"{_RUN}, minimiser BIGINT"))
     sizes = scratch.materialize(runs.groupBy("minimiser").count().where("count > 1"))
     parts = F.ceil(F.col("count") / bucket_size)
     bucket = F.hash("minimiser", F.pmod(F.xxhash64(*KEY, "start"), parts))
@@ -81,11 +72,18 @@ def _routes(texts: DataFrame, window: int, phrase: int, bucket_size: int) -> Dat
     )
 
 
-def _pack(doc_key: int, text_hash: int, text: bytes, routes: list, window: int) -> Iterator[tuple]:
-    words = text.split()
-    for start, windows, bucket, split in map(dict.values, routes):
-        packed = b" ".join(words[start : start + windows + window - 1])
-        yield doc_key, text_hash, start, windows, bucket, split, packed
+def _word_numbers(words: Words, lists: pa.ListArray, starts: pa.Array) -> np.ndarray:
+    """Renumber ``starts``, taken from each text's list, through all the texts."""
+    return words.firsts[lists.value_parent_indices().to_numpy()] + starts.to_numpy()
+
+
+def _pack(texts: pa.RecordBatch, window: int) -> list:
+    words, routes = Words(texts["text"]), texts["routes"]
+    start, windows, bucket, split = routes.flatten().flatten()
+    first = _word_numbers(words, routes, start)
+    keys = (texts[name].take(routes.value_parent_indices()) for name in KEY)
+    packed = words.joined(first, first + windows.to_numpy() + window - 1)
+    return [*keys, start, windows, bucket, split, packed]
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,23 +168,31 @@ def _verdicts(packed: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _remove(
-    doc_id: int, text: bytes, runs: list | None, unique: list | None, window: int
-) -> Iterator[tuple]:
-    words = text.split()
-    spans, kept = [], words
-    if runs:
-        repeated = np.zeros(len(words), bool)
-        for start, windows in map(dict.values, runs):
-            repeated[start : start + windows] = True
-        repeated[unique] = False
-        covering = np.cumsum(repeated)
-        covering[window:] -= covering[:-window].copy()
-        edges = np.flatnonzero(np.diff(covering > 0, prepend=False, append=False)).tolist()
-        spans = list(zip(edges[::2], edges[1::2]))
-        gaps = zip([0, *edges[1::2]], [*edges[::2], len(words)])
-        kept = [word for start, stop in gaps for word in words[start:stop]]
-    yield doc_id, b" ".join(kept), len(words), len(words) - len(kept), spans
+def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
+    return np.cumsum(changes[:size]) > 0
+
+
+def _remove(texts: pa.RecordBatch, window: int) -> list:
+    words, runs, unique = Words(texts["text"]), texts["runs"], texts["unique"]
+    start, windows = runs.flatten().flatten()
+    first = _word_numbers(words, runs, start)
+    repeated = _covered(first, first + windows.to_numpy(), len(words))
+    repeated[_word_numbers(words, unique, unique.flatten())] = False
+    starts = np.flatnonzero(repeated)
+    removed = _covered(starts, starts + window, len(words))
+
+    edges = np.union1d(np.flatnonzero(np.diff(removed)) + 1, words.firsts)
+    owners = words.firsts.searchsorted(edges[:-1], "right") - 1
+    kept, spans = ([[] for _ in range(len(texts))] for _ in range(2))
+    parts = words.joined(edges[:-1], edges[1:])
+    for text, start, stop, part in zip(owners, edges, edges[1:], parts):
+        if removed[start]:
+            spans[text].append((start - words.firsts[text], stop - words.firsts[text]))
+        else:
+            kept[text].append(part)
+    n_removed = [sum(stop - start for start, stop in own) for own in spans]
+    return [texts["doc_id"], list(map(b" ".join, kept)), np.diff(words.firsts), n_removed, spans]
 
 
 def remove_repeated_passages(
@@ -208,15 +214,14 @@ def remove_repeated_passages(
     texts = docs.select(*documents.key_columns(), documents.text_bytes().alias("text"))
     routes = _routes(texts, window, min(minimiser_words, window), bucket_size)
     # Both joins take the same columns of ``texts``, so Spark shuffles it once for the two.
-    packed = tasks.expand_rows(
+    packed = tasks.map_slices(
         texts.join(routes, KEY),
         partial(_pack, window=window),
         f"{_RUN}, bucket INT, split BOOLEAN, packed BINARY",
-        batch_rows=8192,
     )
     doc_id = F.nullif(F.col("doc_key"), F.lit(documents.NO_ID)).alias("doc_id")
     judged = texts.join(_verdicts(packed, window), KEY, "left")
-    return tasks.expand_rows(
+    return tasks.map_slices(
         judged.select(doc_id, "text", "runs", "unique"),
         partial(_remove, window=window),
         "doc_id BIGINT, text BINARY, n_words BIGINT, n_removed BIGINT, "

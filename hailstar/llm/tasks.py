@@ -39,7 +39,10 @@ def per_text(function: Callable[[bytes], Any], returns: str) -> Column:
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, size: int = 1 << 18
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    size: int = 1 << 18,
 ) -> DataFrame:
     """The columns that ``function`` makes of each slice of rows with about ``size`` bytes of text.
 
