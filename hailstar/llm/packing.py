@@ -48,8 +48,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     def cut(texts: pa.RecordBatch) -> list:
         if not encoders:
             encoders.append(tokens.Encoder(*tokenizer_and_memory.value))
-        encoded = enumerate(encoders[0].encode(texts["text"].to_pylist()))
-        pieces = ((row, *piece) for row, ids in encoded for piece in _pieces(ids + ending, capacity))
+        encoded = enumerate(ids + ending for ids in encoders[0].encode(texts["text"].to_pylist()))
+        pieces = ((row, *piece) for row, ids in encoded for piece in _pieces(ids, capacity))
         rows, *columns = zip(*pieces)
         return [*texts.drop_columns("text").take(list(rows)).columns, *columns]
 
@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         cut,
         "doc_id BIGINT, doc_key BIGINT, text_hash BIGINT, "
         "piece INT, start BIGINT, length BIGINT, token_ids BINARY",
-        size=1 << 20,
+        size=8 << 20,
     )
 
 
@@ -78,7 +78,7 @@ def _slots(plan: Mapping[Configuration, int]) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give each of ``cut_pieces`` a ``sequence_id`` and an ``offset``, in as few sequences as found.
+    """Give each of ``cut_pieces`` a ``sequence_id`` and an ``offset``, leaving little room empty.
 
     Sequences are numbered from 0 and filled from 0 without gaps. Pieces of equal length take their
     slots in the order of a hash, which mixes the corpus. Columns other than the key are carried

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from itertools import pairwise
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,7 +15,7 @@ from hailstar.llm.tasks import decoded
 
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 1_000_000, 32
+_MEMORY_BYTES, _WORDS_AT_ONCE = 48 << 20, 512
 _LETTER, _ASCII_NON_LETTER, _SPACE, _NEVER_SPACE = 1, 2, 4, 8
 
 
@@ -72,6 +73,12 @@ def _word_starts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive ``bounds``, without copying it."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 class Encoder:
     """Gives exactly a tokenizer's ids, many times faster, by remembering those of words.
 
@@ -79,11 +86,11 @@ class Encoder:
     it has the frequent words, no more are added.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memory: dict[bytes, bytes] | None = None):
+    def __init__(self, tokenizer: Tokenizer, memory: dict[str, pa.Array] | None = None):
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
         self._by_word = _encodes_words_alone(tokenizer)
-        self._known = {} if memory is None else memory
+        self._memory = {} if memory is None else memory
         spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
 
@@ -91,31 +98,33 @@ class Encoder:
         """The ids of each UTF-8 text, packed as ``TOKEN_ID``."""
         if not self._by_word:
             return [self._ids([decoded(text)]).tobytes() for text in texts]
+        texts = [decoded(text).encode() for text in texts]
         data, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
         starts = _word_starts(data, text_starts)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        _, offsets, packed = ids.take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[starts.searchsorted(text_starts)].tolist()
-        return [packed[start:stop].to_pybytes() for start, stop in pairwise(bounds)]
-
-    def _ids(self, parts: list[str]) -> np.ndarray:
+        _, offsets, ids = self._look_up(_cut(data, starts)).buffers()
+        bounds = np.frombuffer(offsets, np.int32)[starts.searchsorted(text_starts)]
+        return _cut(ids, bounds).to_pylist()
+
+    def _ids(self, parts: Sequence[str]) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast(
-            [parts], is_pretokenized=True, add_special_tokens=False
+            [list(parts)], is_pretokenized=True, add_special_tokens=False
         )
         return np.array(encoding.ids, TOKEN_ID)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """Each word's packed ids. New words are encoded in one call, and parted by their sizes."""
-        found = list(map(self._known.get, words))
-        if new := [at for at, ids in enumerate(found) if ids is None]:
-            parts = [decoded(words[at]) for at in new]
-            ids = self._ids(parts)
-            word_ends = np.cumsum([0, *(len(part.encode()) for part in parts)])
-            bounds = np.cumsum(self._token_bytes[ids]).searchsorted(word_ends, "right")
-            for at, (start, stop) in zip(new, pairwise(bounds.tolist())):
-                found[at] = ids[start:stop].tobytes()
-                if len(self._known) < _CACHED_WORDS and len(words[at]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[at]] = found[at]
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids. Numbered after the known words, the new ones come last."""
+        known, ids = (self._memory.get(name, words[:0]) for name in ("words", "ids"))
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
+        groups = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([ids, *map(self._encode_each, groups)])
+        if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._memory.update(words=numbered.dictionary, ids=ids)
+        return ids.take(numbered.indices[len(known) :])
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Encode words in one call, and part the ids by how many bytes each stands for."""
+        ids = self._ids(words.view(pa.string()).to_numpy(False))
+        word_ends = np.cumsum(np.append(0, pc.binary_length(words)))
+        bounds = np.cumsum(self._token_bytes[ids]).searchsorted(word_ends, "right")
+        return _cut(ids, bounds * TOKEN_ID.itemsize)
