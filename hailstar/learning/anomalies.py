@@ -15,7 +15,6 @@ from hailstar.sources import scratch
 # Signals are logarithms, which are tallied in steps of this size. A group thus has a few thousand
 # tallies at most, however many trips it holds.
 _STEP = 0.02
-_MIN_PEERS = 20
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
@@ -108,10 +107,11 @@ def _with_signals(trips: DataFrame) -> DataFrame:
     return with_duration(trips).withColumns(columns)
 
 
-def learn_norms(trips: DataFrame) -> DataFrame:
+def learn_norms(trips: DataFrame, min_peers: int = 20) -> DataFrame:
     """The ``typical`` value and ``spread`` of every signal for each group of ``peers``.
 
     They are a median and a scaled interquartile range, which the anomalies themselves can't bend.
+    A group of under ``min_peers`` trips is too small for that, and gets its broader group's norm.
     """
     readings = ", ".join(f"{name}_kin, {name}_peers, rint({name} / {_STEP})" for name in _SIGNALS)
     tallies = scratch.materialize(
@@ -121,7 +121,7 @@ def learn_norms(trips: DataFrame) -> DataFrame:
         .count()
     )
     sizes = tallies.groupBy("kin", "peers").agg(F.sum("count").alias("trips"))
-    judged_by = sizes.selectExpr("peers", f"IF(trips >= {_MIN_PEERS}, peers, kin) AS norm")
+    judged_by = sizes.selectExpr("peers", f"IF(trips >= {min_peers}, peers, kin) AS norm")
     norms = (
         tallies.selectExpr("explode(array(kin, peers)) AS norm", "steps", "count")
         .join(judged_by, "norm", "left_semi")

@@ -19,6 +19,10 @@ HOUR_OF_WORKDAY_OR_WEEKEND = f"{HOUR} + IF(weekday(pickup_datetime_utc) >= 5, 24
 _HASHED_FEATURES = 1 << 14
 
 
+class NotConvergedError(RuntimeError):
+    """A solver used up its iterations, so its model would be unfinished."""
+
+
 def size_class(amount: str, per_e_fold: int) -> str:
     """SQL for the class of a non-negative amount on a logarithmic scale."""
     return f"ceil(log1p({amount}) * {per_e_fold})"
@@ -40,12 +44,14 @@ def fit_cells(
     numbers: list[str],
     learner: Callable[..., Estimator],
     shrinkage: float,
+    max_iterations: int = 1000,
 ) -> PipelineModel | None:
     """Fit a linear model to cells of alike trips, each with a ``label`` and its count of ``trips``.
 
     The solver iterates over the cells, whose number levels off as trips are added. Categories are
     hashed, so unseen and null ones need no special care. ``shrinkage`` is the ridge penalty in
     trips, which pulls the effects of rare categories to zero. Without trips there is no model.
+    The solver runs until the loss settles; needing ``max_iterations`` for that is an error.
     """
     cells, total = scratch.materialize_measured(cells, trips=F.sum("trips"))
     if not total["trips"]:
@@ -60,7 +66,10 @@ def fit_cells(
         weightCol="trips",
         regParam=shrinkage / total["trips"],
         standardization=False,
-        maxIter=30,
+        maxIter=max_iterations,
         tol=1e-4,
     )
-    return Pipeline(stages=[hasher, solver]).fit(cells)
+    model = Pipeline(stages=[hasher, solver]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"The loss was still falling after {max_iterations} iterations")
+    return model

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.gold.star import from_listed_zones
+from hailstar.learning.features import NotConvergedError
 from hailstar.sources import scratch
 
 _HOURS = range(24)
@@ -35,6 +36,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise NotConvergedError(f"Zones were still moving after {_MAX_ITERATIONS} iterations")
         if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise RuntimeError(f"No start of k-means ended with {clusters} non-empty clusters")

@@ -12,8 +12,6 @@ from hailstar.concurrency import run_together
 from hailstar.network.louvain import split_blocks
 from hailstar.sources import scratch
 
-_ZONES_PER_BLOCK = 500
-
 
 class _Division(NamedTuple):
     """Zones with their ``community``, the ``best`` one for them, and the ``gain`` of moving."""
@@ -59,13 +57,9 @@ def _assess(members: DataFrame, edges: DataFrame, trip_ends: int) -> _Division:
 
 
 def _split_boroughs(members: DataFrame, edges: DataFrame, trip_ends: int) -> DataFrame:
-    """Find the communities within each borough; a very large borough is taken in parts."""
-    sizes = members.groupBy("community").count()
-    part = f"pmod(xxhash64(zone_sk), ceil(count / {_ZONES_PER_BLOCK}))"
-    blocks = members.join(sizes, "community").selectExpr(
-        "zone_sk",
-        f"xxhash64(community, {part}) AS block",
-        f"zone_trips / {trip_ends} AS zone_share",
+    """Find the communities within each borough, whose size depends on the map alone."""
+    blocks = members.selectExpr(
+        "zone_sk", "community AS block", f"zone_trips / {trip_ends} AS zone_share"
     )
     within_blocks = (
         edges.join(blocks, "zone_sk")

@@ -11,6 +11,7 @@ from hailstar.network.communities import find_communities
 from hailstar.network.paths import fastest_paths, observed_legs
 from hailstar.network.rank import flow_rank
 from hailstar.network.routes import route_counts
+from hailstar.sources.scratch import keep_result
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,4 +39,4 @@ def zone_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of trips that one cab could drive back to back, counted per service and day."""
-    return daily_runs(Dataset(spark, folder).trips)
+    return keep_result(spark, lambda: daily_runs(Dataset(spark, folder).trips))

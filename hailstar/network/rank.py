@@ -10,9 +10,6 @@ from hailstar.sources import scratch
 
 _STEPS_PER_PASS = 16
 
-# Up to this many zones, shuffling their scores at every step costs far more than computing them.
-_ZONES_PER_PARTITION = 1000
-
 
 def _moves(routes: DataFrame, nodes: DataFrame, zone_count: int, damping: float) -> DataFrame:
     """The walker's ``chance`` of each move from ``origin`` to ``destination``.
@@ -63,8 +60,6 @@ def flow_rank(
     change = F.expr("abs(sum(mass * chance) - max(IF(origin = destination, mass, NULL))) AS change")
     state = nodes.selectExpr("zone_sk", f"1D / {zone_count} AS mass")
     while True:
-        if zone_count <= _ZONES_PER_PARTITION:
-            state = state.coalesce(1)
         for _ in range(_STEPS_PER_PASS):
             state = state.join(moves, leaves_here).groupBy(arrival).agg(mass, change)
         state, progress = scratch.materialize_measured(

@@ -9,23 +9,18 @@ from pyspark.sql import functions as F
 
 _INPUT_BYTES_PER_TASK = 32 << 20
 
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that is too small to keep half the cores busy; leave any other as it is.
-
-    That pays where the work per row dwarfs the reading, as when every column is converted.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+# What Spark reports for an input that it has no statistics of.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """Enough tasks for the cores and for the input behind ``rows``, up to the shuffle width."""
+    """Enough tasks for the cores and for the input behind ``rows``."""
     spark = rows.sparkSession
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(each).stats().sizeInBytes())) for each in range(inputs.size()))
-    wanted = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_TASK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if size >= _UNKNOWN_SIZE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_TASK)
 
 
 def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -36,6 +31,6 @@ def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     return (
         rows.withColumn("input_partition", F.spark_partition_id())
-        .repartitionByRange(tasks_for(rows), *order, "input_partition")
+        .repartitionByRange(tasks_for(rows), *map(F.asc_nulls_last, order), "input_partition")
         .drop("input_partition")
     )

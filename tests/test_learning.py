@@ -7,11 +7,13 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from hailstar.catalog import named_queries
 from hailstar.dataset import Dataset
 from hailstar.learning import queries
 from hailstar.learning.durations import ordinary_trips
+from hailstar.learning.features import NotConvergedError, fit_cells
 from hailstar.learning.forecast import forecast_pickups
 from hailstar.learning.rhythms import cluster_profiles, hourly_profiles
 from hailstar.learning.tariffs import fit_tariffs
@@ -77,6 +79,12 @@ def test_tariffs_equal_a_least_squares_fit(spark, request, tables):
     assert not found
 
 
+def test_a_solver_that_runs_out_of_iterations_is_an_error(spark):
+    cells = spark.range(60).selectExpr("id % 7 AS kind", "double(id % 2) AS label", "id AS trips")
+    with pytest.raises(NotConvergedError):
+        fit_cells(cells, ["kind"], [], LogisticRegression, 1.0, max_iterations=1)
+
+
 def test_a_tariff_is_recovered_unless_time_follows_from_distance(spark):
     def metered(miles: float, minutes: int) -> dict:
         fare = round(3 + 2.5 * miles + 0.5 * minutes, 3)
