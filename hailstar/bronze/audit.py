@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstar.bronze.file_batch import LOAD_LOG
+from hailstar.bronze.repair import RESUME_LOG
+from hailstar.bronze.store import Bronze
 from hailstar.months import SOURCE_MONTH, Month, month_range
 from hailstar.operators.combine import union_all
 from hailstar.services import FIRST_MONTH, LAST_MONTH, Service
@@ -41,6 +46,34 @@ def month_spans(stored: Feeds) -> DataFrame:
     return each_service(stored, spans)
 
 
+def month_outcomes(bronze: Bronze, service: Service, filled: Mapping[str, str]) -> DataFrame:
+    """Per month: what its latest load and latest resume did, and the rows that bronze now holds.
+
+    ``filled`` names further counts, each of the rows that have a value in some column.
+    """
+
+    def latest(log: str, *columns: str) -> DataFrame:
+        if not bronze.log(log).exists():
+            texts = ", ".join(f"{name} STRING" for name in columns)
+            return literal_rows(bronze.spark, [], f"source_year INT, source_month INT, {texts}")
+        entries = bronze.log(log).read().where(F.col("service_type") == service.name)
+        newest = F.max_by(F.struct(*columns), "ingest_ts").alias("entry")
+        return entries.groupBy(*SOURCE_MONTH).agg(newest).select(*SOURCE_MONTH, "entry.*")
+
+    stored = bronze.read(service)
+    counts = (
+        F.count(column if column in stored.columns else F.lit(None)).alias(name)
+        for name, column in filled.items()
+    )
+    held = stored.groupBy(*SOURCE_MONTH).agg(F.count("*").alias("bronze_rows"), *counts)
+    return (
+        latest(LOAD_LOG, "status")
+        .join(latest(RESUME_LOG, "action", "error_text"), list(SOURCE_MONTH), "full")
+        .join(held, list(SOURCE_MONTH), "left")
+        .fillna(0)
+    )
+
+
 def coverage(stored: Feeds, first: Month = FIRST_MONTH, last: Month = LAST_MONTH) -> DataFrame:
     """Per service: which of the months ``first`` to ``last`` it has files for, and which not."""
     loaded = union_all(

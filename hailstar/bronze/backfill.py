@@ -1,112 +1,21 @@
-"""Loading a range of monthly files into bronze, past whatever is wrong with some of them."""
+"""Loading monthly files into bronze: a range of months, or files one by one as they come."""
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hailstar.bronze.file_batch import LOAD_LOG, FileBatch
 from hailstar.bronze.store import Bronze, Run
 from hailstar.concurrency import run_together
 from hailstar.months import Month
+from hailstar.operators.combine import union_all
 from hailstar.services import Service
-from hailstar.sources import files
-from hailstar.sources.files import ParquetFooter
-from hailstar.sources.literals import literal_rows
-from hailstar.sources.monthly_files import MonthlyFile, manifest, read_files
+from hailstar.sources.monthly_files import MonthlyFile, manifest
 
-logger = logging.getLogger(__name__)
-
-LOAD_LOG = "load"
-_STATUS_SCHEMA = (
-    "service_type STRING, source_year INT, source_month INT, file_name STRING,"
-    " status STRING, rows_loaded BIGINT, error_text STRING"
-)
-_SPARK_ERRORS = (Py4JJavaError, PySparkException)
-
-Footers = Mapping[MonthlyFile, ParquetFooter]
-
-
-class Outcome(NamedTuple):
-    status: str
-    rows_loaded: int = 0
-    error_text: str | None = None
-
-
-def _inspect_files(
-    spark: SparkSession, expected: Sequence[MonthlyFile]
-) -> tuple[Footers, dict[MonthlyFile, Outcome]]:
-    """Read only the files' footers; return those of files with rows, and why the rest are out."""
-
-    def inspect(file: MonthlyFile) -> ParquetFooter | Outcome:
-        try:
-            footer = files.read_parquet_footer(spark, file.path)
-        except FileNotFoundError as error:
-            return Outcome("missing", error_text=str(error))
-        except files.UnreadableFileError as error:
-            return Outcome("unreadable", error_text=str(error))
-        return footer if footer.rows else Outcome("empty")
-
-    found = dict(zip(expected, run_together(spark, inspect, expected)))
-    footers = {file: each for file, each in found.items() if isinstance(each, ParquetFooter)}
-    return footers, {file: each for file, each in found.items() if file not in footers}
-
-
-def _read(bronze: Bronze, service: Service, footers: Footers) -> DataFrame:
-    """The rows of a service's inspected files, in the schema of its bronze table."""
-    by_layout = defaultdict(list)
-    for file, footer in footers.items():
-        by_layout[footer.layout].append(file.path)
-    return read_files(bronze.spark, service, by_layout.values(), bronze.trip_schema(service))
-
-
-def read_source(
-    bronze: Bronze, service: Service, first: Month, last: Month, source: str
-) -> DataFrame:
-    """The rows of those of a service's files for the given months that can be opened."""
-    footers, _ = _inspect_files(bronze.spark, manifest([service], first, last, source))
-    return _read(bronze, service, footers) if footers else bronze.read(service).limit(0)
-
-
-def _find_damaged(bronze: Bronze, service: Service, footers: Footers) -> dict[MonthlyFile, Outcome]:
-    """Read each file in full and on its own, to find damage that a sound footer hides."""
-
-    def try_reading(file: MonthlyFile) -> Outcome | None:
-        try:
-            rows = _read(bronze, service, {file: footers[file]})
-            rows.write.format("noop").mode("overwrite").save()
-        except Py4JJavaError as error:
-            return Outcome("unreadable", error_text=error.java_exception.toString())
-        except PySparkException as error:
-            return Outcome("unreadable", error_text=str(error))
-        return None
-
-    tried = zip(footers, run_together(bronze.spark, try_reading, footers))
-    return {file: outcome for file, outcome in tried if outcome is not None}
-
-
-def _load_service(
-    bronze: Bronze, service: Service, footers: Footers, run: Run, append: bool
-) -> dict[MonthlyFile, Outcome]:
-    """Write all months in one job. If it fails it leaves no rows, and runs without the culprits."""
-    if not footers:
-        return {}
-    table = bronze.table(service)
-    write = table.append if append else table.replace_partitions
-    try:
-        write(run.stamp(_read(bronze, service, footers)))
-    except _SPARK_ERRORS:
-        damaged = _find_damaged(bronze, service, footers)
-        if not damaged:
-            raise
-        sound = {file: footer for file, footer in footers.items() if file not in damaged}
-        return damaged | _load_service(bronze, service, sound, run, append)
-    return {file: Outcome("loaded", footer.rows) for file, footer in footers.items()}
+_FILE_NAME = "try_url_decode(replace(substring_index(source_path, '/', -1), '+', '%2B'))"
 
 
 def backfill(
@@ -128,17 +37,35 @@ def backfill(
     run = run or Run()
     bronze = Bronze(spark, target)
     expected = manifest(services, first, last, source)
-    footers, outcomes = _inspect_files(spark, expected)
 
-    def load(service: Service) -> dict[MonthlyFile, Outcome]:
-        own = {file: footer for file, footer in footers.items() if file.service == service}
-        return _load_service(bronze, service, own, run, append)
+    def load(service: Service) -> DataFrame:
+        table = bronze.table(service)
+        batch = FileBatch(bronze, service, [file for file in expected if file.service == service])
+        batch.load(table.append if append else table.replace_partitions, run)
+        return batch.statuses()
 
-    for loaded in run_together(spark, load, services):
-        outcomes |= loaded
-    for file in expected:
-        logger.info("%s: %s", file.name, outcomes[file])
-    rows = [(file.service.name, *file.month, file.name, *outcomes[file]) for file in expected]
-    statuses = literal_rows(spark, rows, _STATUS_SCHEMA)
+    statuses = union_all(run_together(spark, load, services))
     bronze.record(LOAD_LOG, run, statuses)
     return statuses
+
+
+def add_files(bronze: Bronze, service: Service, arrived: Sequence[MonthlyFile]) -> None:
+    """Append the files that bronze doesn't hold yet, and log what became of each.
+
+    Lineage tells what it holds, and only the files' own months are consulted. The rows of a file
+    that is there in part, as after a stop, are withdrawn first. Repeating a call doubles nothing.
+    """
+    run, table, batch = Run(), bronze.table(service), FileBatch(bronze, service, arrived)
+    if table.exists():
+        table.recover()
+        name = F.expr(_FILE_NAME)
+        months = table.read({file.month for file in batch.footers})
+        held = dict(months.groupBy(name).count().collect())
+        for file, footer in list(batch.footers.items()):
+            if held.get(file.name) == footer.rows:
+                batch.skip_as_loaded(file)
+        partial = {file.name: file.month for file in batch.footers if file.name in held}
+        others = ~name.isin(list(partial)).eqNullSafe(True)
+        table.revise(set(partial.values()), lambda stored: stored.where(others))
+    batch.load(table.append, run)
+    bronze.record(LOAD_LOG, run, batch.statuses())

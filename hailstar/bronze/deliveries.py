@@ -6,7 +6,7 @@ equal in month and ``issued_at`` form one issue, a whole file that supersedes ea
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hailstar.bronze.store import Run, with_lineage
 from hailstar.months import SOURCE_MONTH, Month
+from hailstar.sources import files
 from hailstar.sources.literals import literal_rows
 from hailstar.sources.table import Table
 
@@ -56,6 +57,26 @@ def select_issues(issues: DataFrame, times: Mapping[Month, datetime]) -> DataFra
     return issues.join(chosen, list(_ISSUE), "left_semi").to(issues.schema)
 
 
+def apply_new_issues(
+    issues: DataFrame, note: str, apply: Callable[[DataFrame, list[Month]], None]
+) -> None:
+    """Call ``apply`` with the rows and months of the issues that are newer than any applied so far.
+
+    The file ``note`` remembers what was applied, once ``apply`` has succeeded.
+    """
+    spark = issues.sparkSession
+    applied = files.read_note(spark, note) or {}
+    due = {
+        month: time
+        for month, time in newest_issue_times(issues).items()
+        if str(month) not in applied or time > datetime.fromisoformat(applied[str(month)])
+    }
+    if due:
+        apply(select_issues(issues, due), sorted(due))
+        applied |= {str(month): time.isoformat() for month, time in due.items()}
+        files.replace_note(spark, note, applied)
+
+
 def reload_issues(issues: DataFrame, table: Table, run: Run | None = None) -> list[Month]:
     """Make each reissued month hold just its newest issue, and return the months written.
 

@@ -1,4 +1,7 @@
-"""Named jobs of the bronze layer. Their tables are stored under ``target``."""
+"""Named jobs of the bronze layer. Their tables are stored under ``target``.
+
+The jobs that update bronze fill it only the first time, and later go on from what is stored.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstar.bronze import audit, deliveries, repair
-from hailstar.bronze.store import Bronze
+from hailstar.bronze.store import Bronze, Run
 from hailstar.months import SOURCE_MONTH
 from hailstar.services import GREEN, YELLOW
 from hailstar.sources.inputs import InputFolder, by_source_month, with_origin
@@ -19,12 +22,15 @@ def _delivery(rows: DataFrame) -> DataFrame:
 
 
 def _load_yellow(inputs: InputFolder, target: str | None) -> Table:
-    """Load the yellow files as first published, which have no time of issue."""
+    """Start a new table with the yellow files as first published, which have no time of issue."""
     table = Bronze(inputs.spark, target_or_scratch(inputs.spark, target)).table(YELLOW)
-    originals = _delivery(inputs.raw(YELLOW))
     no_issue = F.lit(None).cast("timestamp_ntz")
-    deliveries.load_delivery(originals.withColumn("issued_at", no_issue), table)
-    return table
+
+    def originals() -> DataFrame:
+        rows = _delivery(inputs.raw(YELLOW)).withColumn("issued_at", no_issue)
+        return Run().stamp(table.spread(rows))
+
+    return table.seed(originals)
 
 
 def bronze_append_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -52,8 +58,8 @@ def backfill_resume(spark: SparkSession, folder: str, target: str | None = None)
     inputs = InputFolder(spark, folder)
     bronze = Bronze(spark, target_or_scratch(spark, target))
     table = bronze.table(GREEN)
-    table.overwrite(table.spread(inputs.table("green_bronze")))
-    return repair.resume_backfill(_delivery(inputs.raw(GREEN)), bronze, GREEN)
+    table.seed(lambda: table.spread(inputs.table("green_bronze")))
+    return repair.resume_backfill(_delivery(inputs.raw(GREEN)), bronze, GREEN).drop("error_text")
 
 
 def bronze_drop_repeated_loads(
@@ -73,5 +79,4 @@ def bronze_load_audit(spark: SparkSession, folder: str, target: str | None = Non
 
 def coverage_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Which months of the study period each service has a file for, and which are missing."""
-    feeds = InputFolder(spark, folder).feeds()
-    return audit.coverage({service: by_source_month(raw) for service, raw in feeds.items()})
+    return audit.coverage(InputFolder(spark, folder).bronze_feeds())

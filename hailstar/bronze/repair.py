@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.bronze.deliveries import load_delivery
+from hailstar.bronze.file_batch import FileBatch
 from hailstar.bronze.store import Bronze, Run
 from hailstar.functions.clock import SECONDS_PER_HOUR
-from hailstar.months import SOURCE_MONTH
+from hailstar.months import SOURCE_MONTH, Month
 from hailstar.operators.combine import as_lookup
 from hailstar.operators.fingerprints import fingerprints
 from hailstar.operators.spells import find_spells
 from hailstar.services import Service
 from hailstar.sources import scratch
+from hailstar.sources.literals import literal_rows
+from hailstar.sources.monthly_files import files_on_offer
 from hailstar.sources.table import among
 
 RESUME_LOG = "resume"
@@ -42,12 +47,17 @@ def plan_resume(source: DataFrame, stored: DataFrame, service: Service) -> DataF
 
 
 def resume_backfill(
-    source: DataFrame, bronze: Bronze, service: Service, run: Run | None = None
+    source: DataFrame,
+    bronze: Bronze,
+    service: Service,
+    run: Run | None = None,
+    unreadable: Mapping[Month, str] | None = None,
 ) -> DataFrame:
     """Load only the months of a delivery that bronze lacks or holds wrongly.
 
     Returns and logs each month's action with its rows before and after. What to do is worked out
-    from the data alone, so the job can be stopped and started at any point.
+    from the data alone, so the job can be stopped and started at any point. Months that the
+    delivery lacks because they are ``unreadable`` are reported so, with their ``error_text``.
     """
     run = run or Run()
     table = bronze.table(service)
@@ -60,15 +70,42 @@ def resume_backfill(
     if due:
         load_delivery(source.where(among(SOURCE_MONTH, due)), table, run)
     written = stored().where(among(SOURCE_MONTH, due)).groupBy(*SOURCE_MONTH).count()
+    errors = literal_rows(
+        bronze.spark,
+        [(*month, error) for month, error in (unreadable or {}).items()],
+        "source_year INT, source_month INT, error_text STRING",
+    )
     report = scratch.materialize(
         plan.join(written, list(SOURCE_MONTH), "left")
-        .withColumn("rows_after", F.coalesce("count", "rows_before"))
-        .drop("count")
+        .join(errors, list(SOURCE_MONTH), "full")
+        .selectExpr(
+            *SOURCE_MONTH,
+            "IF(error_text IS NULL, action, 'unreadable') AS action",
+            "coalesce(rows_before, 0) AS rows_before",
+            "coalesce(count, rows_before, 0) AS rows_after",
+            "error_text",
+        )
     )
     bronze.record(RESUME_LOG, run, report.withColumn("service_type", F.lit(service.name)))
     return report
 
 
+def resume_files(
+    bronze: Bronze, service: Service, first: Month, last: Month, source: str
+) -> DataFrame:
+    """``resume_backfill`` from a folder of files. A month with a damaged file keeps what it has."""
+    offered = files_on_offer(bronze.spark, service, source)
+    batch = FileBatch(bronze, service, [file for file in offered if first <= file.month <= last])
+
+    def resume() -> DataFrame:
+        faults = batch.set_aside.items()
+        unreadable = {file.month: fault.error_text for file, fault in faults if fault.error_text}
+        rows = batch.read([file for file in batch.footers if file.month not in unreadable])
+        return resume_backfill(rows, bronze, service, unreadable=unreadable)
+
+    return batch.attempt(resume)
+
+
 def drop_repeated_loads(stored: DataFrame, gap_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Keep one load of each month: the one with the most rows, the latest on a tie.
 

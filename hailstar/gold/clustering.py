@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstar.functions import clock, numbers
 from hailstar.gold.fact import FACT_COLUMNS
 from hailstar.gold.star import from_listed_zones
 from hailstar.operators.layout import even_ranges
+from hailstar.sources import scratch
 from hailstar.sources.literals import literal_rows
 from hailstar.sources.table import ROWS_PER_FILE, Partition, Table
 
@@ -35,6 +36,10 @@ def picked_up(first: date, last: date, zone: int | None = None) -> Column:
     return days if zone is None else days & (F.col("pu_zone_sk") == zone)
 
 
+def _trips_and_revenue() -> list[Column]:
+    return [F.count("*").alias("total_trips"), F.sum("total_amount").alias("total_revenue")]
+
+
 class ClusteredFact:
     """A fact table with one folder per pickup month, sorted within by pickup day and zone.
 
@@ -57,34 +62,79 @@ class ClusteredFact:
     def append(self, fact: DataFrame) -> None:
         self.table.append(self.arrange(fact))
 
-    def fragmentation(self) -> DataFrame:
-        """Per folder: its ``trips``, ``files`` and ``overlap``, how many files span a typical day.
+    def _file_ranges(self, within: Collection[Partition] | None) -> DataFrame:
+        """Each file's folder, its ``trips``, and its ``low`` and ``high`` key; null zones last."""
+        folder = self.table.partition_by
+        key = F.expr("struct(pickup_date_sk AS day, pu_zone_sk IS NULL, pu_zone_sk)")
+        return (
+            self.table.read(within)
+            .select(*folder, *CLUSTER_KEYS, "_metadata.file_name")
+            .groupBy(*folder, "file_name", *CLUSTER_KEYS)
+            .count()
+            .groupBy(*folder, "file_name")
+            .agg(F.sum("count").alias("trips"), F.min(key).alias("low"), F.max(key).alias("high"))
+        )
+
+    def fragmentation(self, within: Collection[Partition] | None = None) -> DataFrame:
+        """Per folder: its ``trips``, its ``files``, and how far appends have worn the clustering.
 
-        Clustered files overlap at most once. Every append adds files that span the same days.
+        ``overlapping`` counts the files whose range of keys cuts into another's, and ``overlap`` is
+        how many files span a typical day. Files that merely meet at one key don't overlap.
         """
-        folder, day = self.table.partition_by, "pickup_date_sk"
+        in_order = Window.partitionBy(*self.table.partition_by).orderBy("low", "high")
+        reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        overlaps = (F.col("low") < reached) | (F.lead("low").over(in_order) < F.col("high"))
+        overlap = numbers.ratio("sum(high.day - low.day)", "max(high.day) - min(low.day)")
         return (
-            self.table.read()
-            .select(*folder, day, "_metadata.file_name")
-            .groupBy(*folder, "file_name")
-            .agg(F.count("*").alias("trips"), F.min(day).alias("low"), F.max(day).alias("high"))
-            .groupBy(*folder)
+            self._file_ranges(within)
+            .withColumn("overlaps", overlaps)
+            .groupBy(*self.table.partition_by)
             .agg(
                 F.sum("trips").alias("trips"),
                 F.count("*").alias("files"),
-                numbers.ratio("sum(high - low)", "max(high) - min(low)").alias("overlap"),
+                F.count_if("overlaps").alias("overlapping"),
+                overlap.alias("overlap"),
             )
         )
 
-    def recluster(self, max_overlap: float = 2.0, spare_files: int = 16) -> set[Partition]:
-        """Rewrite the folders that appends have left overlapping or in many small files."""
+    def recluster(
+        self,
+        max_overlap: float = 2.0,
+        spare_files: int = 16,
+        within: Collection[Partition] | None = None,
+    ) -> set[Partition]:
+        """Rewrite the folders that appends have left much overlapping or in many small files."""
         self.table.recover()
         too_many_files = f"files > {spare_files} + 4 * trips / {ROWS_PER_FILE}"
-        worn = self.fragmentation().where(f"overlap > {max_overlap} OR {too_many_files}")
+        worn = self.fragmentation(within).where(f"overlap > {max_overlap} OR {too_many_files}")
         folders = self.table.partitions_of(worn)
         self.table.revise(folders, self.arrange)
         return folders
 
+    def remove_overlaps(self) -> DataFrame:
+        """Rewrite exactly the folders in which any files overlap, and report on every month.
+
+        A row has the month's files and overlapping files before and after, and its trips and
+        revenue. Running again, after a stop or not, neither loses nor doubles a trip.
+        """
+
+        def by_month(folders: DataFrame, moment: str) -> DataFrame:
+            sums = (F.sum(name).alias(f"{name}_{moment}") for name in ("files", "overlapping"))
+            return folders.groupBy(*PICKUP_MONTH).agg(*sums)
+
+        self.table.recover()
+        before = scratch.materialize(self.fragmentation())
+        self.table.revise(self.table.partitions_of(before.where("overlapping > 0")), self.arrange)
+        totals = self.table.read().groupBy(*PICKUP_MONTH).agg(*_trips_and_revenue())
+        return (
+            by_month(before, "before")
+            .withColumn("rewritten", F.col("overlapping_before") > 0)
+            .join(by_month(self.fragmentation(), "after"), list(PICKUP_MONTH))
+            .join(totals, list(PICKUP_MONTH))
+            .select(F.format_string("%04d-%02d", *PICKUP_MONTH).alias("year_month_key"), "*")
+            .drop(*PICKUP_MONTH)
+        )
+
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*FACT_COLUMNS)
 
@@ -106,11 +156,7 @@ def busiest_zone(fact: DataFrame) -> int | None:
 
 def zone_days(fact: DataFrame) -> DataFrame:
     """Trips and revenue per pickup day and listed zone."""
-    return (
-        from_listed_zones(fact)
-        .groupBy(*CLUSTER_KEYS)
-        .agg(F.count("*").alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
-    )
+    return from_listed_zones(fact).groupBy(*CLUSTER_KEYS).agg(*_trips_and_revenue())
 
 
 def _scan_cost(selection: DataFrame) -> tuple[int, int, int, int]:

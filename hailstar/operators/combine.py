@@ -1,8 +1,8 @@
-"""Stacking and joining DataFrames."""
+"""Stacking, adding up and joining DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def summing(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that adds up every other column per key, keeping its type."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = (
+            F.expr(f"CAST(sum({name}) AS {kind}) AS {name}")
+            for name, kind in rows.dtypes
+            if name not in keys
+        )
+        return rows.groupBy(*keys).agg(*sums)
+
+    return merge
+
+
 def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute the small side of a join once, and broadcast it if it proves to fit.
 

@@ -10,15 +10,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
-class UnreadableFileError(OSError):
-    """A file exists but is not valid Parquet."""
-
-
 @dataclass(frozen=True)
 class ParquetFooter:
     rows: int
@@ -70,6 +64,12 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def replace_note(spark: SparkSession, path: str, content: Any) -> None:
+    """``write_note``, such that a crash leaves the earlier document in place."""
+    write_note(spark, f"{path}.new", content)
+    publish_file(spark, f"{path}.new", path)
+
+
 def read_note(spark: SparkSession, path: str) -> Any | None:
     """Read a JSON document; one that is absent, or was cut short by a crash, gives ``None``."""
     system, location = _locate(spark, path)
@@ -112,14 +112,9 @@ def read_parquet_footer(spark: SparkSession, path: str) -> ParquetFooter:
     if not system.exists(location):
         raise FileNotFoundError(f"No such file: {path}")
     input_file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    try:
-        reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(
-            input_file.fromPath(location, _configuration(spark))
-        )
-    except Py4JJavaError as error:
-        raise UnreadableFileError(error.java_exception.toString()) from error
-    except PySparkException as error:
-        raise UnreadableFileError(str(error)) from error
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(
+        input_file.fromPath(location, _configuration(spark))
+    )
     try:
         layout = reader.getFileMetaData().getSchema().toString()
         return ParquetFooter(reader.getRecordCount(), layout)

@@ -70,6 +70,10 @@ class InputFolder:
     def feeds(self) -> dict[Service, DataFrame]:
         return {service: self.raw(service) for service in self.services}
 
+    def bronze_feeds(self) -> dict[Service, DataFrame]:
+        """The feeds with their files' months named as in a bronze table."""
+        return {service: by_source_month(raw) for service, raw in self.feeds().items()}
+
     def reissues(self, service: Service) -> DataFrame:
         schema = trips_schema(service).add("issued_at", TimestampNTZType())
         return self.table(f"{service.name}_reissues", schema)

@@ -34,13 +34,23 @@ def name_prefix(service: Service) -> str:
 
 @dataclass(frozen=True)
 class MonthlyFile:
+    """A month may come in several files, whose names go on after the month with a ``suffix``."""
+
     service: Service
     month: Month
     folder: str
+    suffix: str = ""
+
+    @classmethod
+    def named(cls, name: str, service: Service, folder: str) -> MonthlyFile | None:
+        """The file that ``name`` stands for, if it is one of the service's."""
+        month = r"\d{4}-(?:0[1-9]|1[0-2])"
+        match = re.fullmatch(rf"{re.escape(name_prefix(service))}({month})(.*)\.parquet", name)
+        return match and cls(service, Month.parse(match[1]), folder, match[2])
 
     @property
     def name(self) -> str:
-        return f"{name_prefix(self.service)}{self.month}.parquet"
+        return f"{name_prefix(self.service)}{self.month}{self.suffix}.parquet"
 
     @property
     def path(self) -> str:
@@ -58,14 +68,16 @@ def manifest(
     return expected
 
 
+def files_on_offer(spark: SparkSession, service: Service, folder: str) -> list[MonthlyFile]:
+    named = (MonthlyFile.named(name, service, folder) for name in files.list_names(spark, folder))
+    return [file for file in named if file]
+
+
 def months_on_offer(
     spark: SparkSession, services: Iterable[Service], folder: str
 ) -> tuple[Month, Month]:
     """The first and the last month for which ``folder`` has a file of any of the services."""
-    prefixes = "|".join(re.escape(name_prefix(service)) for service in services)
-    pattern = re.compile(rf"(?:{prefixes})(\d{{4}}-(?:0[1-9]|1[0-2]))\.parquet")
-    matches = map(pattern.fullmatch, files.list_names(spark, folder))
-    months = [Month.parse(match[1]) for match in matches if match]
+    months = [file.month for each in services for file in files_on_offer(spark, each, folder)]
     if not months:
         raise EmptyManifestError(f"No monthly trip files in {folder}")
     return min(months), max(months)

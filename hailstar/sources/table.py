@@ -41,7 +41,7 @@ class Table:
 
     The schema is noted beside the data. Reads therefore open no file to infer it, an empty table
     keeps its columns, and a column that later writes add reads as null in older files. With
-    ``sort_by``, every file is written in that order.
+    ``sort_by``, every file is written in that order, nulls last.
     """
 
     spark: SparkSession
@@ -75,6 +75,15 @@ class Table:
     def exists(self) -> bool:
         return self.schema() is not None
 
+    def seed(self, first_rows: Callable[[], DataFrame]) -> Table:
+        """Write ``first_rows`` unless the table exists. A seed that was stopped is done again."""
+        note = f"{self.path}.seed.json"
+        if not self.exists() or files.read_note(self.spark, note) == {"finished": False}:
+            files.write_note(self.spark, note, {"finished": False})
+            self.overwrite(first_rows())
+            files.write_note(self.spark, note, {"finished": True})
+        return self
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or only those of the given partitions."""
         schema = self.schema()
@@ -94,7 +103,7 @@ class Table:
         return even_ranges(rows, self.partition_by)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Like ``spread`` in one pass, for aggregates: only oversized partitions are split."""
+        """Like ``spread`` in one pass: adaptive execution splits only oversized partitions."""
         return rows.hint("rebalance", *self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> Table:
@@ -169,7 +178,8 @@ class Table:
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            order = map(F.asc_nulls_last, self.sort_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
         writer = rows.write.format("parquet").mode(mode).option("path", self.path)
         return writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*self.partition_by)
 

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstar.bronze.store import Bronze, Run, with_lineage
+from hailstar.bronze.backfill import add_files
+from hailstar.bronze.store import Bronze
 from hailstar.functions import clock
-from hailstar.gold.clustering import ClusteredFact
+from hailstar.gold.clustering import PICKUP_MONTH, ClusteredFact, with_pickup_month
 from hailstar.gold.fact import build_fact
 from hailstar.operators.combine import as_lookup
 from hailstar.services import Service
 from hailstar.silver.trips import Feeds, unify_trips
-from hailstar.sources import scratch
+from hailstar.sources import files, scratch
 from hailstar.sources.inputs import MAX_BATCH_BYTES
-from hailstar.sources.monthly_files import name_prefix, with_file_month
-from hailstar.sources.table import Table
+from hailstar.sources.monthly_files import MonthlyFile, name_prefix
+from hailstar.sources.table import Partition, Table
 from hailstar.streaming.job import StreamTarget, reused
 
-_YEAR_AND_MONTH = "[0-9][0-9][0-9][0-9]-[01][0-9]"
+_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def ingest_files(
@@ -27,34 +28,27 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append each of a service's files that appears in ``landing`` to bronze, exactly once.
 
-    A name may go on after the month, so a month can come in several files. The table lists its
-    committed files in a log that only this stream maintains; don't backfill into the same folder.
+    The stream carries only the files' names. Their rows are loaded as a backfill loads them, so a
+    drifted file is converted, and a damaged one is logged and left for a later resume.
     """
-    spark = target.spark
-    arriving = (
-        spark.readStream.schema(service.schema)
-        .option("pathGlobFilter", f"{name_prefix(service)}{_YEAR_AND_MONTH}*.parquet")
+    bronze = Bronze(target.spark, target.folder)
+    names = (
+        target.spark.readStream.schema(_LISTING_SCHEMA)
+        .option("pathGlobFilter", f"{name_prefix(service)}*.parquet")
         .option("maxBytesPerTrigger", max_batch_bytes)
-        .parquet(landing)
+        .load(landing, "binaryFile")
+        .select(F.substring_index("path", "/", -1))
     )
-    batch_time = clock.utc_wall_clock("current_timestamp()")
-    rows = with_lineage(with_file_month(arriving, service), F.lit(Run().run_id), batch_time)
-    table = Bronze(spark, target.folder).table(service)
-    table.declare(rows.schema)
-    writer = target.writer(rows, f"bronze_{service.name}")
-    return writer.format("parquet").partitionBy(*table.partition_by).start(table.path)
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        named = (MonthlyFile.named(name, service, landing) for (name,) in sorted(batch.collect()))
+        add_files(bronze, service, [file for file in named if file])
 
-def streamed_fact(target: StreamTarget) -> ClusteredFact:
-    return ClusteredFact(target.spark, target.path("streamed_fact"))
+    return target.start(names, f"bronze_{service.name}", apply_batch)
 
 
-def _withdraw_batch(fact: ClusteredFact, batch_id: int) -> None:
-    """Take out whatever an earlier attempt at a batch wrote."""
-    table, in_batch = fact.table, F.col("batch_id") == batch_id
-    table.recover()
-    written = table.partitions_of(table.read().where(in_batch))
-    table.revise(written, lambda stored: fact.arrange(stored.where(~in_batch)))
+def streamed_fact(target: StreamTarget) -> ClusteredFact:
+    return ClusteredFact(target.spark, target.path("streamed_fact"))
 
 
 def append_to_fact(
@@ -62,55 +56,68 @@ def append_to_fact(
 ) -> StreamingQuery:
     """Clean and key arriving trips, add them to the fact, and every so many batches recluster it.
 
-    Rows are marked with their batch. Only the first batch after a start can be a replay, and it
-    withdraws its earlier rows before it adds any.
+    A batch notes its months before it writes, and marks its rows. A replay withdraws its earlier
+    rows from just those months, and reclustering looks only at the months noted since the last.
     """
-    fact = streamed_fact(target)
-    may_be_replay = fact.table.exists()
+    spark, fact = target.spark, streamed_fact(target)
+
+    def note(batch_id: int) -> str:
+        return files.join(fact.table.path, "_batches", f"{batch_id}.json")
+
+    def months_of(*batch_ids: int) -> set[Partition]:
+        noted = (files.read_note(spark, note(each)) or () for each in batch_ids)
+        return {tuple(month) for months in noted for month in months}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal may_be_replay
-        if may_be_replay:
-            _withdraw_batch(fact, batch_id)
-            may_be_replay = False
+        if (begun := months_of(batch_id)) and fact.table.exists():
+            fact.table.recover()
+            of_other_batches = F.col("batch_id") != batch_id
+            fact.table.revise(begun, lambda stored: fact.arrange(stored.where(of_other_batches)))
+        months = fact.table.partitions_of(with_pickup_month(batch))
+        files.write_note(spark, note(batch_id), sorted(months))
         fact.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % recluster_every == 0:
-            fact.recluster()
+            fact.recluster(within=months_of(*range(batch_id + 1 - recluster_every, batch_id + 1)))
 
     return target.start(build_fact(unify_trips(feeds), zones), "streamed_fact", apply_batch)
 
 
 def _distinct_table(service: Service, target: StreamTarget) -> Table:
-    return target.table(f"distinct_{service.name}", "pickup_year", "pickup_month")
+    path = target.path(f"distinct_{service.name}")
+    return Table(target.spark, path, PICKUP_MONTH, sort_by=("pickup_date_sk",))
+
+
+def _on_days_of(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored records of the days that ``rows`` have; other days' pages are not decoded."""
+    days = rows.select(*PICKUP_MONTH, "pickup_date_sk").distinct().collect()
+    months = table.read({day[:2] for day in days})
+    return months.where(F.col("pickup_date_sk").isin([day.pickup_date_sk for day in days]))
 
 
 def drop_resent(raw: DataFrame, service: Service, target: StreamTarget) -> StreamingQuery:
     """Store each record when it is first seen, however much later its copies arrive.
 
-    Copies share a pickup time, so a batch reads only the stored months it has pickups in, and
-    shuffles only the stored minutes. What a stopped batch had already written is dropped again
-    when it is replayed.
+    Records are stored by pickup day, each with a hash. A batch reads just the hashes of the days
+    it has pickups on, and whole records only for days on which a hash matches. What a stopped batch
+    had already written is dropped again when it is replayed.
     """
     table = _distinct_table(service, target)
     record = F.struct(*service.schema.names)
-    minute = clock.ticks(service.pickup_column, 60)
-    months = {
-        f"pickup_{part}": F.expr(f"coalesce({part}({service.pickup_column}), 0)")
-        for part in ("year", "month")
+    index = {
+        "pickup_date_sk": F.coalesce(clock.date_key(service.pickup_column), F.lit(0)),
+        "record_hash": F.xxhash64(record),
     }
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch.distinct().withColumns(months)
+        records = with_pickup_month(batch.distinct().withColumns(index))
         if not table.exists():
             table.append(table.gather(records))
             return
         with reused(records), scratch.workspace(target.spark):
-            minutes = as_lookup(records.select(minute.alias("minute")).distinct())
-            seen = (
-                table.read(table.partitions_of(records))
-                .join(minutes, minute.eqNullSafe(F.col("minute")), "left_semi")
-                .select(record.alias("seen"))
-            )
+            stored_index = _on_days_of(table, records).select(*PICKUP_MONTH, *index)
+            hits = as_lookup(stored_index.join(records, list(index), "left_semi"))
+            candidates = _on_days_of(table, hits).join(hits, list(index), "left_semi")
+            seen = candidates.select(record.alias("seen"))
             table.append(table.gather(records.join(seen, record == F.col("seen"), "left_anti")))
 
     return target.start(raw.select(service.schema.names), f"distinct_{service.name}", apply_batch)

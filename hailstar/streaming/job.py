@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hailstar.operators.combine import summing
 from hailstar.sources import files
 from hailstar.sources.table import Partition, Table
 
@@ -57,20 +58,6 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def summing(keys: Sequence[str]) -> Merge:
-    """A merge that adds up every other column per key, keeping its type."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = (
-            F.expr(f"CAST(sum({name}) AS {kind}) AS {name}")
-            for name, kind in rows.dtypes
-            if name not in keys
-        )
-        return rows.groupBy(*keys).agg(*sums)
-
-    return merge
-
-
 def merge_into(
     table: Table,
     batch_id: int,

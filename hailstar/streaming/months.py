@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailstar.functions import clock, numbers
+from hailstar.months import Month
+from hailstar.operators.combine import summing
 from hailstar.services import Service
 from hailstar.silver import validity
 from hailstar.silver.trips import clean_trips, standardize
 from hailstar.sources import files
 from hailstar.sources.inputs import FILE_MONTH
 from hailstar.sources.table import Table
-from hailstar.streaming.job import StreamTarget, merge_into, summing
+from hailstar.streaming.job import StreamTarget, merge_into
 
 
 def _judged(raw: DataFrame, service: Service, *keep: str) -> DataFrame:
@@ -26,13 +28,18 @@ def _judged(raw: DataFrame, service: Service, *keep: str) -> DataFrame:
     return standardize(rows, [service], keep=["valid_pickup", *FILE_MONTH, *keep])
 
 
+class ClosedMonthError(ValueError):
+    """A file arrived out of order, with trips that belong in figures already published."""
+
+
 class MonthBooks:
     """A service's books: a pickup month closes once its months of grace have been filed.
 
     Files must arrive in the order of their months; their months alone, never trip times, decide
     what closes. ``ledger`` has each batch's figures, ``published`` each closed month's figures,
     written once, and ``late_trips`` the trips that came after their month's grace. Every batch
-    writes folders of its own in each, which a replay replaces.
+    writes folders of its own in each, which a replay replaces. A batch that would change a closed
+    month is refused before it writes anything, so published figures are never partial.
     """
 
     def __init__(self, service: Service, target: StreamTarget, grace_months: int = 1) -> None:
@@ -63,13 +70,23 @@ class MonthBooks:
             .drop("month")
         )
 
+    def _refuse_closed_months(self, booked: DataFrame, batch_id: int) -> None:
+        earlier = self.ledger.read().where(f"batch_id < {batch_id}")
+        closes_after = clock.time_month_number("pickup_datetime_utc") + self.grace_months
+        too_late = booked.where(closes_after < earlier.select(F.max("newest_file")).scalar())
+        if (file_month := too_late.select(*FILE_MONTH).head()) is not None:
+            raise ClosedMonthError(f"The file of {Month(*file_month)} has trips of a closed month")
+
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         def write(table: Table, rows: DataFrame) -> None:
             table.replace_partitions(table.gather(rows.withColumn("batch_id", F.lit(batch_id))))
 
         filed = clock.month_number(*FILE_MONTH)
         late = filed - clock.time_month_number("pickup_datetime_utc") > self.grace_months
-        write(self.late_trips, clean_trips(batch, self.service, keep=FILE_MONTH).where(late))
+        trips = clean_trips(batch, self.service, keep=FILE_MONTH)
+        if batch_id > 0:
+            self._refuse_closed_months(trips.where(~late), batch_id)
+        write(self.late_trips, trips.where(late))
         write(
             self.ledger,
             _judged(batch, self.service)

@@ -71,8 +71,8 @@ def assert_same_table(
 def assert_files_sorted(fact_folder: Path) -> None:
     for path in fact_folder.rglob("*.parquet"):
         keys = records(pq.read_table(path, columns=["pickup_date_sk", "pu_zone_sk"]))
-        nulls_first = [(day, zone is not None, zone) for day, zone in keys]
-        assert nulls_first == sorted(nulls_first), path
+        nulls_last = [(day, zone is None, zone) for day, zone in keys]
+        assert nulls_last == sorted(nulls_last), path
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -31,6 +31,10 @@ ZONES = [
     (6, "South", None),
 ]
 ZONE_SCHEMA = pa.schema({"locationid": pa.int64(), "borough": pa.string(), "zone": pa.string()})
+RULE_SCHEMA = (
+    "rule_id BIGINT, table_name STRING, column_name STRING, check_name STRING,"
+    " argument STRING, severity STRING"
+)
 ISSUED_AT = pa.field("issued_at", pa.timestamp("us"))
 
 
@@ -141,6 +145,13 @@ def fact_and_zones(
     return build_fact(cleaned(spark, yellow, green), staged), zone_dimension(staged)
 
 
+def damage_first_column(path: Path) -> None:
+    """Made-up damage that the footer and all other columns survive."""
+    size = pq.read_metadata(path).row_group(0).column(0).total_compressed_size
+    path.write_bytes(b"PAR1" + bytes(size) + path.read_bytes()[4 + size :])
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files under ``folder``. Spark names every file it writes differently."""
     return {path.relative_to(folder) for path in folder.rglob("*.parquet")}

@@ -7,19 +7,30 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from hailstar.bronze.audit import coverage
-from hailstar.bronze.backfill import LOAD_LOG, backfill, read_source
+from hailstar.bronze.backfill import add_files, backfill
 from hailstar.bronze.deliveries import append_issues, reload_issues
-from hailstar.bronze.repair import RESUME_LOG, drop_repeated_loads, resume_backfill
+from hailstar.bronze.file_batch import LOAD_LOG
+from hailstar.bronze.repair import RESUME_LOG, drop_repeated_loads, resume_files
 from hailstar.bronze.store import LINEAGE_COLUMNS, Bronze
 from hailstar.months import Month
 from hailstar.services import FIRST_MONTH, GREEN, LAST_MONTH, SERVICES, YELLOW
 from hailstar.sources.inputs import InputFolder, by_source_month, with_origin
 from hailstar.sources.literals import literal_rows
-from hailstar.sources.monthly_files import EmptyManifestError, manifest
+from hailstar.sources.monthly_files import EmptyManifestError, files_on_offer, manifest
+from hailstar.sources.table import Table
 from tests.compare import assert_same_table, records
-from tests.rows import at, data_files, trip, write_inputs, write_monthly_file, write_table
+from tests.rows import (
+    at,
+    damage_first_column,
+    data_files,
+    trip,
+    write_inputs,
+    write_monthly_file,
+    write_table,
+)
 
 JANUARY, JUNE = Month(2024, 1), Month(2024, 6)
 
@@ -192,8 +203,8 @@ def test_resuming_loads_only_what_differs_and_then_nothing(tmp_path, source, bro
     write_monthly_file(source, YELLOW, "2024-05", [trip()])
 
     def resume() -> list[tuple]:
-        rows = read_source(bronze, YELLOW, JANUARY, JUNE, str(source))
-        return [row[2:] for row in sorted(records(resume_backfill(rows, bronze, YELLOW)))]
+        report = resume_files(bronze, YELLOW, JANUARY, JUNE, str(source))
+        return [row[2:5] for row in sorted(records(report))]
 
     assert resume() == [
         ("kept", 3, 3),
@@ -207,6 +218,62 @@ def test_resuming_loads_only_what_differs_and_then_nothing(tmp_path, source, bro
     assert bronze.log(RESUME_LOG).read().count() == 10
 
 
+def test_resuming_reports_damaged_files_and_loads_the_rest(source, bronze, load):
+    paths = [write_monthly_file(source, YELLOW, f"2024-0{n}", [trip()]) for n in range(1, 5)]
+    load(JANUARY, JANUARY)
+    # Made-up damage: two files are cut short, one of them already loaded.
+    for path in paths[:2]:
+        path.write_bytes(path.read_bytes()[:1000])
+    damage_first_column(paths[2])
+
+    report = sorted(records(resume_files(bronze, YELLOW, JANUARY, JUNE, str(source))))
+
+    assert [(*row[1:5], bool(row[5])) for row in report] == [
+        (1, "unreadable", 1, 1, True),
+        (2, "unreadable", 0, 0, True),
+        (3, "unreadable", 0, 0, True),
+        (4, "loaded", 0, 1, False),
+    ]
+    assert fares(bronze) == [(1, 10), (4, 10)]
+
+
+def test_a_failed_read_fails_the_load_instead_of_dropping_a_month(source, load, monkeypatch):
+    path = write_monthly_file(source, YELLOW, "2024-06", [trip()])
+    write = Table.replace_partitions
+
+    def write_while_out_of_reach(table: Table, rows) -> None:
+        moved = path.rename(path.with_suffix(".away"))
+        try:
+            write(table, rows)
+        finally:
+            moved.rename(path)
+
+    monkeypatch.setattr(Table, "replace_partitions", write_while_out_of_reach)
+    with pytest.raises(Py4JJavaError, match="FileNotFoundException"):
+        load()
+
+
+def test_a_file_that_cannot_be_opened_is_not_called_damaged(source, load):
+    (source / "yellow_tripdata_2024-06.parquet").mkdir(parents=True)
+    with pytest.raises(Py4JJavaError, match="directory"):
+        load()
+
+
+def test_a_file_added_in_part_is_added_again_once(spark, tmp_path, source, bronze, monkeypatch):
+    monkeypatch.setattr("hailstar.sources.table.ROWS_PER_FILE", 1)
+    write_monthly_file(source, YELLOW, "2024-06 a+b", [trip(fare_amount=1)])
+    add_files(bronze, YELLOW, files_on_offer(spark, YELLOW, str(source)))
+    table = tmp_path / "lake/bronze_yellow"
+    first = data_files(table)
+    write_monthly_file(source, YELLOW, "2024-06", [trip(fare_amount=2), trip(fare_amount=3)])
+    add_files(bronze, YELLOW, files_on_offer(spark, YELLOW, str(source)))
+    (table / min(data_files(table) - first)).unlink()
+
+    add_files(bronze, YELLOW, files_on_offer(spark, YELLOW, str(source)))
+
+    assert fares(bronze) == [(6, 1), (6, 2), (6, 3)]
+
+
 def test_the_fullest_load_is_kept_and_the_latest_on_a_tie(spark):
     times = {1: ["00:00", "01:00", "02:00:00.000001"], 2: ["00:00", "00:00", "05:00", "05:30"]}
     rows = [(2024, month, at(f"2025-01-01 {time}")) for month in times for time in times[month]]

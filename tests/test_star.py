@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from hailstar.dataset import Dataset
-from hailstar.gold.clustering import ClusteredFact, busiest_zone, picked_up
+from hailstar.gold.clustering import ClusteredFact, busiest_zone, picked_up, with_pickup_month
 from hailstar.gold.dimensions import TRIP_DIMENSIONS, date_dimension, key_usage, vendor_dimension
 from hailstar.gold.queries import clustering_benefit_report
 from hailstar.gold.star import Star
+from hailstar.operators.layout import tasks_for
 from hailstar.quality.keys import check_relationships
 from tests.compare import assert_files_sorted, assert_same_table, records
 from tests.rows import NOON, UNLISTED, at, data_files, fact_and_zones, trip
@@ -105,6 +106,27 @@ def test_reclustering_rewrites_only_the_months_that_appends_wore_out(spark, tmp_
     assert stored.recluster() == set()
 
 
+def test_files_overlap_only_if_each_starts_before_the_other_ends(spark, tmp_path):
+    stored = ClusteredFact(spark, str(tmp_path))
+    files = {"03": [(1, 2), (2, 2), (2, 99)], "04": [(1, 99), (4, 4), (99, 99)]}
+    for month, ranges in files.items():
+        for zones in ranges:
+            trips = [trip(f"2024-{month}-01", pulocationid=zone) for zone in zones]
+            stored.table.append(with_pickup_month(fact_and_zones(spark, trips)[0]).coalesce(1))
+    march = data_files(tmp_path / "pickup_year=2024/pickup_month=3")
+
+    assert sorted(records(stored.remove_overlaps().drop("files_after"))) == [
+        ("2024-03", 3, 0, False, 0, 6, 99),
+        ("2024-04", 3, 2, True, 0, 6, 99),
+    ]
+    assert data_files(tmp_path / "pickup_year=2024/pickup_month=3") == march
+    assert stored.remove_overlaps().where("rewritten").isEmpty()
+
+
+def test_the_number_of_tasks_follows_the_input_beyond_the_shuffle_setting(spark):
+    assert tasks_for(spark.range(2**40)) == 2**18
+
+
 def test_a_revised_month_is_still_sorted(spark, configure, tmp_path):
     configure("spark.sql.files.minPartitionNum", 1)
     fact, _ = fact_and_zones(spark, [trip(NOON + timedelta(hours=hour)) for hour in range(500)])

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import math
 import random
+from itertools import batched
+from operator import itemgetter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hailstar.bronze.file_batch import LOAD_LOG
 from hailstar.bronze.store import LINEAGE_COLUMNS, Bronze
 from hailstar.catalog import named_queries
 from hailstar.services import GREEN, YELLOW
@@ -18,7 +23,16 @@ from hailstar.streaming.job import StreamTarget
 from hailstar.streaming.months import MonthBooks
 from tests.compare import assert_same_table, records, run_sql
 from tests.odd_tables import ODD_ZONES, odd_reissues, odd_trips
-from tests.rows import at, data_files, staged_zones, trip, write_inputs, write_monthly_file
+from tests.rows import (
+    at,
+    damage_first_column,
+    data_files,
+    staged_zones,
+    trip,
+    write_inputs,
+    write_monthly_file,
+    write_table,
+)
 from tests.stops import stop_at
 
 JOBS = named_queries("streaming")
@@ -56,6 +70,10 @@ def test_order_batches_restarts_and_replays_do_not_change_the_result(tmp_path, d
         if name == "stream_month_replace":
             # Only the reissues stream into this job; the original files are there from the start.
             part["yellow"] = [] if third else tables["yellow"]
+        if name == "stream_month_close":
+            # This job takes its files in month order, though a month may span deliveries.
+            in_order = sorted(tables["yellow"], key=itemgetter("file_year", "file_month"))
+            part["yellow"] = list(batched(in_order, len(in_order) // 3 + 1))[third]
         result = deliver(JOBS[name], zones=ODD_ZONES, **part)
         forget_last_commit(tmp_path / "lake")
 
@@ -148,6 +166,56 @@ def test_a_month_is_published_once_when_it_closes(spark, tmp_path, deliver):
     ]
 
 
+def test_a_file_that_would_change_a_closed_month_is_refused(tmp_path, deliver):
+    deliver(queries.stream_month_close, yellow=[trip("2024-01-20"), trip("2024-03-01")])
+    written = data_files(tmp_path / "lake")
+    with pytest.raises(StreamingQueryException, match="2024-02 has trips of a closed month"):
+        deliver(queries.stream_month_close, yellow=[trip("2024-01-21", file_month=2)])
+    assert data_files(tmp_path / "lake") == written
+
+
+def test_replays_and_reclustering_open_only_the_months_of_their_batches(spark, tmp_path):
+    target, fact = StreamTarget(spark, str(tmp_path / "lake")), tmp_path / "lake/streamed_fact"
+
+    def restart(delivery: int, trips: list[dict]) -> None:
+        streams = InputStreams(spark, write_inputs(tmp_path / "input", trips, delivery=delivery))
+        append_to_fact(streams.feeds(), staged_zones(spark), target, 1).awaitTermination()
+
+    restart(0, [trip("2023-01-01")])
+    # Made-up damage proves that the earlier month isn't opened again.
+    for path in data_files(fact):
+        (fact / path).write_bytes(b"damaged")
+    restart(1, [trip()])
+    forget_last_commit(tmp_path / "lake")
+    restart(2, [trip()])
+    assert streamed_fact(target).table.read([(2024, 3)]).count() == 2
+
+
+def test_stored_records_are_read_whole_only_where_a_hash_matches(tmp_path, deliver):
+    stored = tmp_path / "lake/distinct_yellow"
+    odd = trip(extra=math.nan, mta_tax=None, tolls_amount=0.0)
+    deliver(queries.stream_distinct_trips, yellow=[trip("2023-01-01"), odd, trip(None)])
+    for path in data_files(stored / "pickup_year=2023"):
+        damage_first_column(stored / "pickup_year=2023" / path)
+    copies = [odd | {"tolls_amount": -0.0, "file_month": 9}, trip(None)]
+    new = [trip("2023-01-01", tip_amount=3), odd | {"extra": None, "mta_tax": math.nan}]
+    assert deliver(queries.stream_distinct_trips, yellow=copies + new).count() == 5
+
+
+def test_a_watch_gets_past_drifted_and_damaged_files(spark, tmp_path):
+    landing, bronze = tmp_path / "landing", Bronze(spark, str(tmp_path / "lake"))
+    write_table(pa.table({"Passenger_Count": [3]}), landing / "yellow_tripdata_2024-01.parquet")
+    damage_first_column(write_monthly_file(landing, YELLOW, "2024-02", [trip()]))
+    for month in ("2024-03", "2024-04"):
+        write_monthly_file(landing, YELLOW, month, [trip()])
+        ingest_files(YELLOW, str(landing), StreamTarget(spark, bronze.folder)).awaitTermination()
+
+    stored = bronze.read(YELLOW).select("source_month", "passenger_count")
+    assert sorted(records(stored)) == [(1, 3.0), (3, 1.0), (4, 1.0)]
+    log = bronze.log(LOAD_LOG).read().orderBy("source_month")
+    assert [row.status for row in log.collect()] == ["loaded", "unreadable", "loaded", "loaded"]
+
+
 def test_each_landed_file_reaches_bronze_once(spark, tmp_path):
     landing, lake = tmp_path / "landing", tmp_path / "lake"
 
