@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.functions import clock, numbers
@@ -57,9 +57,9 @@ def total_mismatches(feeds: Feeds) -> DataFrame:
     )
 
 
-def _count_by_sign(payments: DataFrame) -> DataFrame:
+def _count_by_sign(payments: DataFrame, *more: Column) -> DataFrame:
     return payments.groupBy(*_RIDE, F.abs("total").alias("amount")).agg(
-        F.expr("count_if(total > 0) AS charges"), F.expr("count_if(total < 0) AS reversals")
+        F.expr("count_if(total > 0) AS charges"), F.expr("count_if(total < 0) AS reversals"), *more
     )
 
 
@@ -81,24 +81,37 @@ def match_reversals(feeds: Feeds) -> DataFrame:
 def net_revenue(feeds: Feeds) -> DataFrame:
     """Per pickup month and service: the revenue of valid trips, and how much of it is real.
 
-    A ride's further charges of the same amount are re-sent records. Its first one is refunded if
-    any raw row of the ride has that amount negated. What is neither is net revenue.
+    A ride earns one charge at most. A raw row with an amount negated refunds one charge of that
+    amount, and cancels the amount unless a later file charges it again. Of the amounts in the
+    ride's latest file, the greatest that isn't cancelled is net revenue. All other charges are
+    re-sent records: exact copies, and versions that a correction has replaced.
     """
 
     def payments(rows: DataFrame, service: Service) -> DataFrame:
-        total = numbers.to_decimal("total_amount", 2)
+        total = numbers.to_decimal("total_amount", 2).alias("total")
         relevant = rows.where(validity.is_valid(service.limits) | (F.col("total_amount") < 0))
-        return relevant.select(*_RIDE, total.alias("total"))
+        return relevant.select(*_RIDE, total, clock.month_number(*FILE_MONTH).alias("filed"))
 
+    amounts = _count_by_sign(
+        each_service(feeds, payments),
+        F.expr("max(IF(total > 0, filed, NULL)) AS last_charged"),
+        F.expr("max(IF(total < 0, filed, NULL)) AS last_refunded"),
+    )
+    stands = "reversals = 0 OR (charges > 1 AND last_charged > last_refunded)"
     parts = {
-        "gross_revenue": "charges * amount",
-        "resent_revenue": "(charges - 1) * amount",
-        "refunded_revenue": "IF(reversals > 0, amount, 0)",
-        "net_revenue": "IF(reversals > 0, 0, amount)",
+        "gross_revenue": "gross",
+        "resent_revenue": "gross - refunded - net",
+        "refunded_revenue": "refunded",
+        "net_revenue": "net",
     }
     return (
-        _count_by_sign(each_service(feeds, payments))
-        .where("charges > 0")
+        amounts.where("charges > 0")
+        .groupBy(*_RIDE)
+        .agg(
+            F.expr("sum(CAST(charges * amount AS DECIMAL(24, 2))) AS gross"),
+            F.expr("sum(IF(reversals > 0, amount, 0)) AS refunded"),
+            F.expr(f"max(struct(last_charged, IF({stands}, amount, 0) AS net)).net AS net"),
+        )
         .groupBy(clock.time_month_number("pickup_datetime").alias("month"), "service_type")
         .agg(*(numbers.money_total(part).alias(name) for name, part in parts.items()))
         .select(clock.month_label("month").alias("year_month_key"), "service_type", *parts)

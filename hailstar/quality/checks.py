@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailstar.functions import clock
 from hailstar.functions.quoting import quoted
-from hailstar.operators.combine import union_all
+from hailstar.operators.combine import as_lookup, union_all
 from hailstar.sources.literals import literal_rows
 
 INVALID = "invalid"
@@ -122,14 +123,18 @@ _ROW_CHECKS = {
 }
 
 
-def _offends(check: Check, schema: T.StructType) -> str:
-    """SQL that is true for the rows a check flags."""
+def _offends(check: Check, rows: DataFrame) -> str:
+    """SQL that is true for the rows a check flags. A custom condition is analysed on its own."""
     if check.condition is not None:
-        _find(schema, check.column)
+        _find(rows.schema, check.column)
+        try:
+            rows.where(check.condition).selectExpr(f"count_if({check.condition})")
+        except AnalysisException as error:
+            raise _Unusable(INVALID) from error
         return check.condition
     if check.name not in _ROW_CHECKS:
         raise _Unusable(INVALID)
-    return _ROW_CHECKS[check.name](check, schema)
+    return _ROW_CHECKS[check.name](check, rows.schema)
 
 
 def _describe(check: Check) -> tuple[str, str, str]:
@@ -158,7 +163,8 @@ def run_checks(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """One row per numbered check, with its ``failures`` and ``status``.
 
     The status is 'pass', or else the check's severity. A check that can't be run has no failure
-    count: it is 'missing_column', or 'invalid' if it is unknown or doesn't suit the column's type.
+    count: it is 'missing_column', or 'invalid' if it is unknown, malformed or unsuited to the
+    column's type.
     """
     conditions, counts, unusable = {}, [], {}
     for check_id, check in checks.items():
@@ -167,7 +173,7 @@ def run_checks(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
                 column = _find(rows.schema, check.column).name
                 counts.append(_count_repeated(rows, check_id, column))
             else:
-                conditions[check_id] = _offends(check, rows.schema)
+                conditions[check_id] = _offends(check, rows)
         except _Unusable as status:
             unusable[check_id] = str(status)
     if conditions:
@@ -184,27 +190,46 @@ def run_checks(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     return declared.join(counted, "check_id", "left").withColumn("status", status).drop("unusable")
 
 
-def failing_rows(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
-    """Each row once for every check that flags it, preceded by that check's description.
+def flagged_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """Each row once for every numbered check that flags it, preceded by that ``check_id``.
 
-    Checks that can't be run give no rows; for ``unique``, see ``repeated_values``.
+    ``unique`` flags all rows that hold a repeated value. Checks that can't be run give no rows.
     """
-    usable, conditions = [], []
-    for check in checks:
+    columns = [quoted(name) for name in rows.columns]
+    conditions, repeats = {}, []
+    for check_id, check in checks.items():
         try:
-            conditions.append(_offends(check, rows.schema))
+            if check.name == "unique":
+                column = _find(rows.schema, check.column).name
+                values = as_lookup(repeated_values(rows, column).select("value"))
+                holders = rows.join(values, rows[quoted(column)] == values["value"], "left_semi")
+                repeats.append(holders.selectExpr(f"{check_id}L AS check_id", *columns))
+            else:
+                conditions[check_id] = _offends(check, rows)
         except _Unusable:
             continue
-        usable.append((len(usable), *_describe(check)))
-    declared = literal_rows(rows.sparkSession, usable, f"check_id INT, {_DESCRIPTION}")
+    if not conditions:
+        return union_all([rows.selectExpr("0L AS check_id", *columns).limit(0), *repeats])
     # One filter on all the conditions would do too, but Spark takes minutes to plan it: it restates
     # such a filter for every combination of the renamed columns in it.
-    verdicts = ", ".join(conditions or [_NO_ROW])
     of_failing_rows = "IF(array_contains(verdicts, true), verdicts, NULL)"
-    return (
-        rows.selectExpr("*", f"array({verdicts}) AS verdicts")
-        .selectExpr("*", f"posexplode({of_failing_rows}) AS (check_id, flagged)")
+    ids = ", ".join(f"{check_id}L" for check_id in conditions)
+    flagged = (
+        rows.selectExpr("*", f"array({', '.join(conditions.values())}) AS verdicts")
+        .selectExpr("*", f"posexplode({of_failing_rows}) AS (check_number, flagged)")
         .where("flagged")
-        .join(declared, "check_id")
-        .selectExpr("check_name", "column_name", "severity", *map(quoted, rows.columns))
+        .selectExpr(f"array({ids})[check_number] AS check_id", *columns)
+    )
+    return union_all([flagged, *repeats])
+
+
+def failing_rows(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """``flagged_rows``, with each check's description in place of a number."""
+    numbered = dict(enumerate(checks))
+    declared = literal_rows(
+        rows.sparkSession,
+        [(check_id, *_describe(check)) for check_id, check in numbered.items()],
+        f"check_id BIGINT, {_DESCRIPTION}",
     )
+    described = flagged_rows(rows, numbered).join(declared, "check_id")
+    return described.selectExpr("check_name", "column_name", "severity", *map(quoted, rows.columns))

@@ -20,12 +20,12 @@ def _cleaned(data: Dataset) -> dict[Service, DataFrame]:
 
 def silver_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The failures and status of the 70 checks declared on the yellow and green silver tables."""
-    return suite.check_silver(_cleaned(Dataset(spark, folder, whole_rows=True)))
+    return suite.check_silver(_cleaned(Dataset(spark, folder)))
 
 
 def silver_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The silver trips that fail a declared check, once for each check they fail."""
-    data = Dataset(spark, folder, whole_rows=True)
+    data = Dataset(spark, folder)
     return with_zone_names(suite.silver_failures(_cleaned(data)), data.staged_zones)
 
 
@@ -39,7 +39,7 @@ def declared_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rides that cleaned trips report more than once, and whether the reports differ."""
-    return keys.repeated_trips(Dataset(spark, folder, whole_rows=True).trips)
+    return keys.repeated_trips(Dataset(spark, folder).trips)
 
 
 def star_key_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def reissue_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def charge_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Whether billed totals equal the sum of their charges, per monthly file and vendor."""
-    return charges.total_mismatches(Dataset(spark, folder, whole_rows=True).feeds)
+    return charges.total_mismatches(Dataset(spark, folder).feeds)
 
 
 def reversed_charges(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -65,26 +65,29 @@ def silver_failures(silver: Mapping[Service, DataFrame]) -> DataFrame:
     return union_all(failing_rows(rows, silver_checks(service)) for service, rows in silver.items())
 
 
-def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a table of rules against the named tables; one ``(rule_id, failures, status)`` each.
-
-    A rule has ``table_name``, ``column_name``, ``check_name``, ``argument`` and ``severity``,
-    which mean what they do in a ``Check``. Rules become expressions, a few hundred to a scan.
-    """
-    known = F.col("table_name").isin(list(tables))
-    results = [
-        rules.where(~known).selectExpr(
-            "rule_id", "CAST(NULL AS BIGINT) AS failures", f"'{INVALID}' AS status"
-        )
-    ]
-    for some_rules in batched(rules.where(known).toLocalIterator(), _RULES_PER_SCAN):
+def rule_scans(rules: DataFrame, tables: Collection[str]) -> Iterator[tuple[str, dict[int, Check]]]:
+    """The rules on the named tables as checks by rule id, a few hundred to a scan of a table."""
+    known = rules.where(F.col("table_name").isin(list(tables)))
+    for some_rules in batched(known.toLocalIterator(), _RULES_PER_SCAN):
         by_table: dict[str, dict[int, Check]] = defaultdict(dict)
         for rule in some_rules:
             severity = "warn" if rule.severity == "warn" else "error"
             check = Check(rule.check_name, rule.column_name, rule.argument, severity)
             by_table[rule.table_name][rule.rule_id] = check
-        results += (
-            run_checks(tables[name], checks).selectExpr("check_id AS rule_id", "failures", "status")
-            for name, checks in by_table.items()
-        )
-    return union_all(results)
+        yield from by_table.items()
+
+
+def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a table of rules against the named tables; one ``(rule_id, failures, status)`` each.
+
+    A rule has ``table_name``, ``column_name``, ``check_name``, ``argument`` and ``severity``,
+    which mean what they do in a ``Check``.
+    """
+    unknown = rules.where(~F.col("table_name").isin(list(tables))).selectExpr(
+        "rule_id", "CAST(NULL AS BIGINT) AS failures", f"'{INVALID}' AS status"
+    )
+    results = (
+        run_checks(tables[name], checks).selectExpr("check_id AS rule_id", "failures", "status")
+        for name, checks in rule_scans(rules, tables)
+    )
+    return union_all([unknown, *results])

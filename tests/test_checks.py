@@ -11,12 +11,8 @@ from hailstar.quality.rejections import quarantine
 from hailstar.services import GREEN, YELLOW
 from hailstar.sources.literals import literal_rows
 from tests.compare import connect, records
-from tests.rows import at, feeds, trip, write_inputs
+from tests.rows import RULE_SCHEMA, at, feeds, trip, write_inputs
 
-RULE_SCHEMA = (
-    "rule_id BIGINT, table_name STRING, column_name STRING, check_name STRING,"
-    " argument STRING, severity STRING"
-)
 VERDICTS = {
     Check("not_null", "AMOUNT"): (1, "error"),
     Check("not_null", "odd `name`", severity="warn"): (1, "warn"),
@@ -39,6 +35,10 @@ VERDICTS = {
     Check("unique", "seen"): (0, "pass"),
     Check("unique", "odd `name`"): (1, "error"),
     Check("is_odd", "id", condition="id % 2 = 0"): (2, "error"),
+    Check("unparsable", "id", condition="id >"): (None, "invalid"),
+    Check("misspelt", "id", condition="idd > 0"): (None, "invalid"),
+    Check("no_condition", "id", condition="id + 1"): (None, "invalid"),
+    Check("not_per_row", "id", condition="sum(id) > 0"): (None, "invalid"),
     Check("one_of", "absent"): (None, "invalid"),
     Check("unique", "absent"): (None, "missing_column"),
     Check("column_a_lte_column_b", "odd `name`"): (None, "missing_column"),
