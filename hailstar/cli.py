@@ -3,42 +3,46 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailstar.bronze.audit import coverage, month_spans
-from hailstar.bronze.backfill import backfill, read_source
-from hailstar.bronze.repair import resume_backfill
-from hailstar.bronze.store import Bronze
+from hailstar.bronze.backfill import backfill
+from hailstar.bronze.file_batch import LOAD_LOG
+from hailstar.bronze.repair import resume_files
+from hailstar.bronze.store import Bronze, Run
 from hailstar.catalog import named_queries
 from hailstar.months import SOURCE_MONTH, Month
+from hailstar.operators.combine import union_all
+from hailstar.plans.audit import audit_models
 from hailstar.plans.end_to_end import CHECK_RESULTS, run_all
 from hailstar.plans.warehouse import Warehouse
 from hailstar.quality.keys import check_relationships
-from hailstar.quality.suite import check_silver
-from hailstar.reports.standard import export_reports
+from hailstar.quality.suite import check_silver, silver_failures
+from hailstar.reports.standard import FACT_REPORTS, answer, export_reports
 from hailstar.services import FIRST_MONTH, LAST_MONTH, SERVICES, Service
 from hailstar.session import build_session
 from hailstar.silver.zones import RepeatedZoneError
 from hailstar.sources import scratch
 from hailstar.sources.inputs import read_zone_lookup
-from hailstar.sources.monthly_files import EmptyManifestError
+from hailstar.sources.monthly_files import EmptyManifestError, months_on_offer
 from hailstar.streaming.ingest import ingest_files
 from hailstar.streaming.job import StreamTarget
 
-_SHOWN_ROWS = 300
-
 _OPTIONS = {
     "--source": {"required": True, "help": "folder of <service>_tripdata_YYYY-MM.parquet files"},
     "--lake": {"required": True, "help": "folder that holds the stored tables"},
     "--zones": {"required": True, "help": "the zone lookup, as Parquet or CSV"},
     "--service": {"choices": [each.name for each in SERVICES], "help": "default: all"},
-    "--first": {"type": Month.parse, "default": FIRST_MONTH, "help": "default: %(default)s"},
-    "--last": {"type": Month.parse, "default": LAST_MONTH, "help": "default: %(default)s"},
+    "--first": {"type": Month.parse, "metavar": "YYYY-MM"},
+    "--last": {"type": Month.parse, "metavar": "YYYY-MM"},
     "--months": {"type": Month.parse, "nargs": "+", "required": True, "metavar": "YYYY-MM"},
     "--append": {"action": "store_true", "help": "add to a month's rows instead of replacing them"},
     "--afresh": {"action": "store_true", "help": "also redo what a stopped build had finished"},
@@ -46,8 +50,11 @@ _OPTIONS = {
     "--reports": {"required": True, "help": "folder for the CSV files"},
     "--input": {"required": True, "help": "folder of input tables"},
     "--target": {"help": "folder for the tables that the query stores"},
-    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--rules": {"required": True, "help": "Parquet table of declared checks"},
+    "--keep-failures": {"action": "store_true", "help": "also store the offending trips"},
+    "--output": {"help": "write the result to this new Parquet folder instead of printing CSV"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
+    "report": {"choices": list(FACT_REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": "a SELECT over the models"},
 }
 
@@ -60,27 +67,48 @@ def _stored(spark: SparkSession, options: Namespace) -> dict[Service, DataFrame]
     return {service: Bronze(spark, options.lake).read(service) for service in _services(options)}
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+def _months_to_load(spark: SparkSession, options: Namespace) -> tuple[Month, Month]:
+    if options.first and options.last:
+        return options.first, options.last
+    first, last = months_on_offer(spark, _services(options), options.source)
+    return options.first or first, options.last or last
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    """Hand over the whole result: as Parquet, or as CSV fetched one partition at a time."""
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerow(rows.columns)
+        writer.writerows(rows.toLocalIterator())
 
 
-def _run(spark: SparkSession, options: Namespace) -> None:
-    """Load, build, check and export in one go."""
-    run_all(spark, options.source, options.lake)
+def _run(spark: SparkSession, options: Namespace) -> int:
+    """Load, build, check and export in one go; exit with 1 if a damaged file was left out."""
+    run = Run()
+    run_all(spark, options.source, options.lake, run=run)
+    loads = Bronze(spark, options.lake).log(LOAD_LOG).read().where(F.col("run_id") == run.run_id)
+    _deliver(loads.orderBy("file_name"), options)
+    return 0 if loads.where("status = 'unreadable'").isEmpty() else 1
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Load a range of monthly files into bronze."""
-    months, folders = (options.first, options.last), (options.source, options.lake)
-    _show(backfill(spark, _services(options), *months, *folders, append=options.append))
+    """Load a range of monthly files into bronze; by default all that the source has."""
+    months, folders = _months_to_load(spark, options), (options.source, options.lake)
+    _deliver(backfill(spark, _services(options), *months, *folders, append=options.append), options)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:
     """Load only the months that bronze lacks or that differ from their files."""
-    bronze = Bronze(spark, options.lake)
-    for service in _services(options):
-        source = read_source(bronze, service, options.first, options.last, options.source)
-        _show(resume_backfill(source, bronze, service).orderBy(*SOURCE_MONTH))
+    bronze, months = Bronze(spark, options.lake), _months_to_load(spark, options)
+    reports = union_all(
+        resume_files(bronze, service, *months, options.source).select(
+            F.lit(service.name).alias("service_type"), "*"
+        )
+        for service in _services(options)
+    )
+    _deliver(reports.orderBy("service_type", *SOURCE_MONTH), options)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -90,12 +118,13 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     # Waiting on each in turn, briefly, lets a failure of any of them surface at once.
     while not all([stream.awaitTermination(1) for stream in streams]):
         pass
-    _show(month_spans(_stored(spark, options)).orderBy("service_type", *SOURCE_MONTH))
+    _deliver(month_spans(_stored(spark, options)).orderBy("service_type", *SOURCE_MONTH), options)
 
 
 def _coverage(spark: SparkSession, options: Namespace) -> None:
-    """Show which months bronze has, and which are missing."""
-    _show(coverage(_stored(spark, options), options.first, options.last))
+    """Show which months bronze has and which are missing; by default, of the study period."""
+    months = options.first or FIRST_MONTH, options.last or LAST_MONTH
+    _deliver(coverage(_stored(spark, options), *months), options)
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -104,7 +133,8 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     feeds = {service: bronze.read(service) for service in SERVICES}
     zones = read_zone_lookup(spark, options.zones)
     paths = [options.zones, *(bronze.table(service).path for service in SERVICES)]
-    _show(Warehouse(spark, options.lake).build(feeds, zones, [] if options.afresh else paths))
+    counts = Warehouse(spark, options.lake).build(feeds, zones, [] if options.afresh else paths)
+    _deliver(counts, options)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -115,14 +145,36 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: Namespace) -> int:
-    """Run the data checks on the stored models; exit with 1 if any of severity error fails."""
+    """Run the built-in checks on the stored models; exit with 1 if any of severity error fails."""
     warehouse = Warehouse(spark, options.lake)
     results = warehouse.table(CHECK_RESULTS).overwrite(check_silver(warehouse.silver())).read()
     keys = warehouse.table("key_checks").overwrite(check_relationships(warehouse.star())).read()
-    _show(results.where("status <> 'pass'"))
-    _show(keys)
-    faults = (results.where("status = 'error'"), keys.where("orphan_rows + repeated_keys > 0"))
-    return 0 if all(rows.isEmpty() for rows in faults) else 1
+    if options.keep_failures:
+        warehouse.table("check_failures").overwrite(silver_failures(warehouse.silver()))
+    of_keys = keys.selectExpr(
+        "'fact_trips' AS model",
+        "fact_column AS column_name",
+        "'relationship' AS check_name",
+        "'error' AS severity",
+        "orphan_rows + repeated_keys AS failures",
+        "IF(orphan_rows + repeated_keys = 0, 'pass', 'error') AS status",
+    )
+    results = results.unionByName(of_keys)
+    _deliver(results, options)
+    return 0 if results.where("status = 'error'").isEmpty() else 1
+
+
+def _audit(spark: SparkSession, options: Namespace) -> int:
+    """Run your own rules on the stored models and store the offending rows; exit as check does."""
+    results = audit_models(Warehouse(spark, options.lake), spark.read.parquet(options.rules))
+    _deliver(results.orderBy("rule_id"), options)
+    return 0 if results.where("status = 'error'").isEmpty() else 1
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Answer a report from the stored fact and zone dimension alone."""
+    star = map(Warehouse(spark, options.lake).read, ("fact_trips", "dim_zones"))
+    _deliver(answer(*star, [options.report])[options.report], options)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -134,31 +186,29 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the stored models by name."""
     Warehouse(spark, options.lake).register_views()
-    _show(spark.sql(options.statement))
+    _deliver(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = named_queries()[options.name]
     stores = "target" in inspect.signature(query).parameters
-    result = query(spark, options.input, **({"target": options.target} if stores else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(query(spark, options.input, **({"target": options.target} if stores else {})), options)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]] = {
-    "run": (_run, "--source --lake"),
-    "backfill": (_backfill, "--source --lake --service --first --last --append"),
-    "resume": (_resume, "--source --lake --service --first --last"),
-    "watch": (_watch, "--source --lake --service --interval"),
-    "coverage": (_coverage, "--lake --service --first --last"),
-    "build": (_build, "--lake --zones --afresh"),
+    "run": (_run, "--source --lake --output"),
+    "backfill": (_backfill, "--source --lake --service --first --last --append --output"),
+    "resume": (_resume, "--source --lake --service --first --last --output"),
+    "watch": (_watch, "--source --lake --service --interval --output"),
+    "coverage": (_coverage, "--lake --service --first --last --output"),
+    "build": (_build, "--lake --zones --afresh --output"),
     "refresh": (_refresh, "--lake --service --months"),
-    "check": (_check, "--lake"),
+    "check": (_check, "--lake --keep-failures --output"),
+    "audit": (_audit, "--lake --rules --output"),
+    "report": (_report, "report --lake --output"),
     "export": (_export, "--lake --reports"),
-    "sql": (_sql, "--lake statement"),
+    "sql": (_sql, "--lake statement --output"),
     "query": (_query, "name --input --target --output"),
 }
 

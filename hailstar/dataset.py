@@ -9,30 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hailstar.concurrency import run_together
 from hailstar.gold.dimensions import zone_dimension
 from hailstar.gold.fact import build_fact, with_trip_keys
-from hailstar.operators.layout import on_all_cores
-from hailstar.services import Service
 from hailstar.silver.trips import Feeds, unify_trips
 from hailstar.silver.zones import stage_zones, with_zone_names
 from hailstar.sources.inputs import InputFolder
 
 
 class Dataset:
-    """Each model is planned on first use, and a query computes only the columns it needs.
+    """Each model is planned on first use, and a query computes only the columns it needs."""
 
-    Jobs that need nearly all columns set ``whole_rows``, which spreads small inputs over all cores.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, whole_rows: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.inputs = InputFolder(spark, folder)
-        self.whole_rows = whole_rows
-
-    def raw(self, service: Service) -> DataFrame:
-        scan = self.inputs.raw(service)
-        return on_all_cores(scan) if self.whole_rows else scan
 
     @cached_property
     def feeds(self) -> Feeds:
-        return {service: self.raw(service) for service in self.inputs.services}
+        return self.inputs.feeds()
 
     @cached_property
     def staged_zones(self) -> DataFrame:

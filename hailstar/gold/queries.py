@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hailstar.dataset import Dataset
 from hailstar.gold.clustering import ClusteredFact, busiest_zone, compare_layouts, zone_days
 from hailstar.gold.dimensions import TRIP_DIMENSIONS, zone_dimension
+from hailstar.gold.history import FactHistory
 from hailstar.gold.star import Star
+from hailstar.services import YELLOW
 from hailstar.sources import files
+from hailstar.sources.inputs import by_source_month
 from hailstar.sources.scratch import store, target_or_scratch
 
 # The last winter of the study period, the default range of the date-and-zone question.
@@ -71,12 +74,21 @@ def dim_service_type(spark: SparkSession, folder: str, target: str | None = None
 
 def fact_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the keys and measures of every valid trip, clustered by pickup day and zone."""
-    return _cluster(Dataset(spark, folder, whole_rows=True).fact, target).read()
+    return _cluster(Dataset(spark, folder).fact, target).read()
+
+
+def fact_as_of_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keep every published state of the fact, and show how each reissue restated the months."""
+    data = Dataset(spark, folder)
+    history = FactHistory(spark, files.join(target_or_scratch(spark, target), "fact_history"))
+    history.start(data.inputs.bronze_feeds(), data.staged_zones)
+    history.add_issues(YELLOW, by_source_month(data.inputs.reissues(YELLOW)), data.staged_zones)
+    return history.restatements()
 
 
 def star_wide_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips between listed zones as one flat table, labelled from the dimensions."""
-    data = Dataset(spark, folder, whole_rows=True)
+    data = Dataset(spark, folder)
     return Star.around(data.fact, data.zones).flatten()
 
 
@@ -84,7 +96,7 @@ def fact_clustered_read(
     spark: SparkSession, folder: str, target: str | None = None, days: tuple[date, date] = WINTER
 ) -> DataFrame:
     """Store the clustered fact, then read the busiest zone's daily totals for a range of days."""
-    stored = _cluster(Dataset(spark, folder, whole_rows=True).fact, target)
+    stored = _cluster(Dataset(spark, folder).fact, target)
     return zone_days(stored.read_range(*days, zone=busiest_zone(stored.read())))
 
 

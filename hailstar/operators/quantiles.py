@@ -41,12 +41,14 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     result_type: str = "DOUBLE",
     sums: Sequence[str] = (),
+    weight: str = "1",
 ) -> DataFrame:
     """Per group: ``keys``, the ``row_count`` and one column for each ``{name: probability}``.
 
     The quantile for p lies at position p * (n - 1) among the sorted values, interpolated
     linearly; integers and decimals are divided only at the end. Values must be finite; nulls are
     skipped, and null keys form groups of their own. The columns in ``sums`` are totalled too.
+    Each row stands for ``weight`` equal values.
 
     Equal values are counted before any shuffle, then counted again in narrow bands. The few bands
     of a group tell which of them hold the wanted positions, and only those bands get sorted.
@@ -56,7 +58,7 @@ def exact_quantiles(
     tallies = (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*keys, F.col(value).alias("value"))
-        .agg(F.count("*").alias("count"), *subtotals)
+        .agg(F.expr(f"sum({weight}) AS count"), *subtotals)
         .withColumns({"group_key": F.struct(*keys), "band": F.expr(band)})
     )
     if sums:

@@ -8,7 +8,7 @@ from operator import call
 from pyspark.sql import SparkSession
 
 from hailstar.bronze.backfill import backfill
-from hailstar.bronze.store import Bronze
+from hailstar.bronze.store import Bronze, Run
 from hailstar.concurrency import run_together
 from hailstar.months import Month
 from hailstar.plans.warehouse import Warehouse
@@ -29,6 +29,7 @@ def run_all(
     target: str,
     months: tuple[Month, Month] | None = None,
     services: Sequence[Service] = SERVICES,
+    run: Run | None = None,
 ) -> Warehouse:
     """Load bronze, build the models, record their checks and export the standard reports.
 
@@ -39,7 +40,7 @@ def run_all(
     """
     zone_lookup = InputFolder(spark, source).table("taxi_zones")
     first, last = months or months_on_offer(spark, services, source)
-    backfill(spark, services, first, last, source, target)
+    backfill(spark, services, first, last, source, target, run=run)
 
     bronze = Bronze(spark, target)
     warehouse = Warehouse(spark, target, services)

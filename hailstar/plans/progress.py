@@ -23,6 +23,11 @@ def _input_version(spark: SparkSession, paths: Sequence[str]) -> int | None:
     return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").head()[0]
 
 
+def has_finished_build(spark: SparkSession, folder: str) -> bool:
+    note = files.read_note(spark, files.join(folder, _BUILD_NOTE))
+    return note is not None and "unfinished" not in note
+
+
 @dataclass(frozen=True)
 class BuildProgress:
     """A build's id is noted in its folder, and again in each table once that table is whole."""

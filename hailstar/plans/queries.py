@@ -1,40 +1,55 @@
-"""Named warehouse jobs. They treat the input tables as bronze and build under ``target``."""
+"""Named warehouse jobs. They treat the input tables as bronze and build under ``target``.
+
+All but ``warehouse_build`` use the finished build that ``target`` holds, if there is one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstar.bronze.deliveries import newest_issue_times, select_issues
-from hailstar.months import SOURCE_MONTH
-from hailstar.operators.layout import even_ranges
+from hailstar.plans.audit import aim_at_models, audit_models
 from hailstar.plans.warehouse import Warehouse
+from hailstar.reports.standard import STANDARD_REPORTS, answer, side_by_side
 from hailstar.services import YELLOW
 from hailstar.sources.inputs import InputFolder, by_source_month
 from hailstar.sources.scratch import target_or_scratch
 
 
-def _grouped_by_month(rows: DataFrame) -> DataFrame:
-    """Input tables come in any row order, unlike bronze tables."""
-    return even_ranges(rows, SOURCE_MONTH)
+def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
+    return Warehouse(spark, target_or_scratch(spark, target), regroup=True)
+
 
+def _build(warehouse: Warehouse, folder: str) -> DataFrame:
+    inputs = InputFolder(warehouse.spark, folder)
+    return warehouse.build(inputs.bronze_feeds(), inputs.zone_lookup(), read_from=[folder])
 
-def _build(inputs: InputFolder, warehouse: Warehouse) -> DataFrame:
-    feeds = inputs.feeds().items()
-    bronze = {service: _grouped_by_month(by_source_month(raw)) for service, raw in feeds}
-    return warehouse.build(bronze, inputs.zone_lookup(), read_from=[inputs.folder])
+
+def _built(spark: SparkSession, folder: str, target: str | None) -> Warehouse:
+    warehouse = _warehouse(spark, target)
+    if not warehouse.is_built():
+        _build(warehouse, folder)
+    return warehouse
 
 
 def warehouse_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the 13 silver and gold models, name them for SQL, and count each one's rows."""
-    return _build(InputFolder(spark, folder), Warehouse(spark, target_or_scratch(spark, target)))
+    return _build(_warehouse(spark, target), folder)
 
 
 def gold_refresh_months(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Build the models, refresh just the months that yellow reissued, and return the fact."""
-    inputs = InputFolder(spark, folder)
-    warehouse = Warehouse(spark, target_or_scratch(spark, target))
-    _build(inputs, warehouse)
-    issues = by_source_month(inputs.reissues(YELLOW))
-    newest = newest_issue_times(issues)
-    warehouse.refresh(YELLOW, _grouped_by_month(select_issues(issues, newest)), list(newest))
+    """Refresh just the months of the stored models that yellow reissued, and return the fact."""
+    warehouse = _built(spark, folder, target)
+    warehouse.apply_issues(YELLOW, by_source_month(InputFolder(spark, folder).reissues(YELLOW)))
     return warehouse.read("fact_trips")
+
+
+def stored_star_answers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The seven standard reports in one table, from the stored fact and zone dimension alone."""
+    star = map(_built(spark, folder, target).read, ("fact_trips", "dim_zones"))
+    return side_by_side(answer(*star, STANDARD_REPORTS))
+
+
+def stored_model_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run ``quality_rules`` on the stored models, and store every offending row with its rule."""
+    rules = InputFolder(spark, folder).table("quality_rules")
+    return audit_models(_built(spark, folder, target), aim_at_models(rules))

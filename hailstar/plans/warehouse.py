@@ -10,6 +10,7 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstar.bronze.deliveries import apply_new_issues
 from hailstar.concurrency import run_together
 from hailstar.functions import clock
 from hailstar.gold.clustering import ClusteredFact, with_pickup_month
@@ -18,7 +19,7 @@ from hailstar.gold.fact import build_fact, with_trip_keys
 from hailstar.gold.star import Star
 from hailstar.months import SOURCE_MONTH, Month
 from hailstar.operators.combine import union_all
-from hailstar.plans.progress import BuildProgress
+from hailstar.plans.progress import BuildProgress, has_finished_build
 from hailstar.services import SERVICES, Service
 from hailstar.silver.trips import Feeds, clean_trips
 from hailstar.silver.zones import stage_zones, with_zone_names
@@ -44,14 +45,22 @@ class Warehouse:
     pickup month, trips that came in another month's file lie apart under ``misfiled=1``. A
     reissued file can hold a stray trip for any month, and so rewrites only those small folders
     and its own month.
+
+    Rows from a bronze table arrive grouped by their file, so silver is written without a shuffle.
+    For rows in any other order set ``regroup``, which shuffles them once they are cleaned.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, services: Sequence[Service] = SERVICES
+        self,
+        spark: SparkSession,
+        folder: str,
+        services: Sequence[Service] = SERVICES,
+        regroup: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.services = tuple(services)
+        self.regroup = regroup
         self.fact = ClusteredFact(spark, files.join(folder, "fact_trips"), split_by=["misfiled"])
         by_service = [f"silver_{service.name}" for service in services]
         self.layers = {
@@ -69,6 +78,9 @@ class Warehouse:
             return self.fact.table
         return Table(self.spark, files.join(self.folder, name), self._partitioning.get(name, ()))
 
+    def is_built(self) -> bool:
+        return has_finished_build(self.spark, self.folder)
+
     def read(self, model: str) -> DataFrame:
         return self.table(model).read().drop(*_LAYOUT_COLUMNS)
 
@@ -91,10 +103,9 @@ class Warehouse:
     ) -> DataFrame:
         """Write every model after those it depends on, and return each one's layer and row count.
 
-        ``bronze`` rows carry their source month. Silver is written without a shuffle, so they
-        should arrive grouped by it, as they do from a bronze table. ``read_from`` names the paths
-        behind the inputs. If it is given, and the last build was stopped with the same files there,
-        only the unfinished models are written.
+        ``bronze`` rows carry their source month. ``read_from`` names the paths behind the inputs.
+        If it is given, and the last build was stopped with the same files there, only the
+        unfinished models are written.
         """
         zones = stage_zones(zone_lookup)
         settings = repr([(service.name, service.limits, service.vendors) for service in bronze])
@@ -126,7 +137,7 @@ class Warehouse:
         zones = self.read("silver_zones")
         own, unified = self.table(f"silver_{service.name}"), self.table("silver_trips")
         own.replace_partitions(
-            _silver(bronze.where(among(SOURCE_MONTH, months)), service, zones), months
+            self._silver(bronze.where(among(SOURCE_MONTH, months)), service, zones), months
         )
         trips = own.read(months)
         sources = [(service.name, *month) for month in months]
@@ -138,6 +149,16 @@ class Warehouse:
         run_together(self.spark, call, steps)
         self.register_views()
 
+    def apply_issues(self, service: Service, issues: DataFrame) -> None:
+        """Refresh the months for which ``issues`` has a newer issue than the models have seen."""
+        note = files.join(self.table(f"silver_{service.name}").path, "_issues.json")
+        apply_new_issues(issues, note, partial(self.refresh, service))
+
+    def _silver(self, bronze: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
+        trips = clean_trips(bronze, service, keep=SOURCE_MONTH)
+        table = self.table(f"silver_{service.name}")
+        return with_zone_names(table.gather(trips) if self.regroup else trips, zones)
+
     def _stages(self, bronze: Feeds, zones: DataFrame) -> list[Stage]:
         """The tables to write, in stages whose members depend only on earlier stages."""
 
@@ -145,7 +166,7 @@ class Warehouse:
             return self.table(name).read()
 
         def service_model(service: Service) -> DataFrame:
-            return _silver(bronze[service], service, stored("silver_zones"))
+            return self._silver(bronze[service], service, stored("silver_zones"))
 
         by_service = {f"silver_{each.name}": partial(service_model, each) for each in bronze}
         return [
@@ -197,10 +218,6 @@ class Warehouse:
         )
 
 
-def _silver(bronze: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
-    return with_zone_names(clean_trips(bronze, service, keep=SOURCE_MONTH), zones)
-
-
 def _fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     misfiled = clock.key_month_number("pickup_date_sk") != clock.month_number(*SOURCE_MONTH)
     return build_fact(trips, zones, keep=SOURCE_MONTH).withColumn("misfiled", misfiled.cast("int"))

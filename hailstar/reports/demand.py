@@ -11,9 +11,27 @@ from hailstar.operators.ranking import top_ranks
 from hailstar.sources import scratch
 
 
-def _monthly_route_counts(fact: DataFrame) -> DataFrame:
+def route_counts(fact: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of trips per pickup month, route and any further columns."""
     month = clock.key_month_number("pickup_date_sk").alias("month")
-    return between_listed_zones(fact).groupBy(month, "pu_zone_sk", "do_zone_sk").count()
+    return between_listed_zones(fact).groupBy(*by, month, "pu_zone_sk", "do_zone_sk").count()
+
+
+def zone_counts(fact: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of pickups, and of dropoffs, per pickup month, zone and any further columns."""
+    ends = between_listed_zones(fact).select(
+        *by,
+        clock.key_month_number("pickup_date_sk").alias("month"),
+        F.col("pu_zone_sk").alias("PICKUP"),
+        F.col("do_zone_sk").alias("DROPOFF"),
+    )
+    by_end = ends.unpivot([*by, "month"], ["PICKUP", "DROPOFF"], "type", "zone_sk")
+    return by_end.groupBy(by_end.columns).count()
+
+
+def hour_counts(fact: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of trips per pickup day, hour and any further columns."""
+    return fact.groupBy(*by, "pickup_date_sk", "pickup_time_sk").count()
 
 
 def _in_ranking_order(ranked: DataFrame, *place: str) -> DataFrame:
@@ -27,7 +45,10 @@ def top_routes(fact: DataFrame, zones: DataFrame, ranks: int = 10) -> DataFrame:
 
     Locations that share a borough and a name count as one place.
     """
-    counts = _monthly_route_counts(fact)
+    return rank_routes(route_counts(fact), zones, ranks)
+
+
+def rank_routes(counts: DataFrame, zones: DataFrame, ranks: int = 10) -> DataFrame:
     counts = look_up(counts, "pu_zone_sk", zones, pickup_borough="borough", pickup="zone_id")
     counts = look_up(counts, "do_zone_sk", zones, dropoff_borough="borough", dropoff="zone_id")
     routes = counts.groupBy("month", "pickup_borough", "pickup", "dropoff_borough", "dropoff").agg(
@@ -41,16 +62,12 @@ def top_routes(fact: DataFrame, zones: DataFrame, ranks: int = 10) -> DataFrame:
 
 def top_zones(fact: DataFrame, zones: DataFrame, ranks: int = 10) -> DataFrame:
     """Each pickup month's busiest places, ranked separately for pickups and for dropoffs."""
-    ends = between_listed_zones(fact).select(
-        clock.key_month_number("pickup_date_sk").alias("month"),
-        F.col("pu_zone_sk").alias("PICKUP"),
-        F.col("do_zone_sk").alias("DROPOFF"),
-    )
+    return rank_zones(zone_counts(fact), zones, ranks)
+
+
+def rank_zones(counts: DataFrame, zones: DataFrame, ranks: int = 10) -> DataFrame:
     places = (
-        ends.unpivot("month", ["PICKUP", "DROPOFF"], "type", "zone_sk")
-        .groupBy("month", "type", "zone_sk")
-        .count()
-        .join(zones, "zone_sk")
+        counts.join(zones, "zone_sk")
         .groupBy("month", "type", "borough", F.col("zone_id").alias("zone"))
         .agg(F.sum("count").alias("total_trips"))
     )
@@ -60,7 +77,10 @@ def top_zones(fact: DataFrame, zones: DataFrame, ranks: int = 10) -> DataFrame:
 
 def weekday_hour_grid(fact: DataFrame) -> DataFrame:
     """Trips per pickup weekday and hour, Monday first; cells without trips are absent."""
-    hours = fact.groupBy("pickup_date_sk", "pickup_time_sk").count()
+    return fold_into_week(hour_counts(fact))
+
+
+def fold_into_week(hours: DataFrame) -> DataFrame:
     return (
         hours.withColumn("day", clock.key_date("pickup_date_sk"))
         .groupBy(
@@ -75,8 +95,12 @@ def weekday_hour_grid(fact: DataFrame) -> DataFrame:
 
 def peak_cells(fact: DataFrame, cells: int = 5) -> DataFrame:
     """The busiest weekday-and-hour cells; ties go to the one earlier in the week."""
+    return busiest_cells(hour_counts(fact), cells)
+
+
+def busiest_cells(hours: DataFrame, cells: int = 5) -> DataFrame:
     return (
-        weekday_hour_grid(fact)
+        fold_into_week(hours)
         .orderBy(F.desc("total_trips"), "day_of_week_iso", "hour_of_day")
         .select("day_of_week_name", "hour_of_day", "total_trips")
         .limit(cells)

@@ -21,34 +21,46 @@ _OVERCOUNT_PER_COUNTER = 3.5
 _ROUTE_SHARDS = 64
 
 
-def duration_estimates(fact: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median, 90th and 99th percentile of duration per pickup zone, within a rank error.
+def duration_estimates(fact: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of duration per pickup zone, to the nearest rank.
 
-    Each task sketches its own trips, so only the small sketches are shuffled.
+    Durations are whole seconds, so their counts make a small histogram that every task builds in
+    a hash table. No trip is sorted or shuffled.
     """
-    estimates = F.percentile_approx(
-        F.col("trip_duration_seconds").cast("double"),
-        list(_PERCENTILES.values()),
-        math.ceil(1 / rank_error),
+    histogram = (
+        timed_trips(from_listed_zones(fact))
+        .groupBy("pu_zone_sk", F.col("trip_duration_seconds").alias("seconds"))
+        .count()
+    )
+    percentiles = (
+        F.expr(f"double(min(IF(so_far >= {share} * total_trips, seconds, NULL))) AS {name}")
+        for name, share in _PERCENTILES.items()
     )
-    columns = (f"estimates[{place}] AS {name}" for place, name in enumerate(_PERCENTILES))
     return (
-        timed_trips(from_listed_zones(fact))
-        .groupBy("pu_zone_sk")
-        .agg(F.count("*").alias("total_trips"), estimates.alias("estimates"))
-        .selectExpr("pu_zone_sk", "total_trips", *columns)
+        histogram.selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY pu_zone_sk ORDER BY seconds) AS so_far",
+            "sum(count) OVER (PARTITION BY pu_zone_sk) AS total_trips",
+        )
+        .groupBy("pu_zone_sk", "total_trips")
+        .agg(*percentiles)
     )
 
 
 def distinct_route_estimates(trips: DataFrame) -> DataFrame:
     """The number of different routes per service and ``period``: a month, a year or 'all'.
 
-    Trips are sketched once, by month. Years and the total are unions of those sketches.
+    Trips are counted by route, since Spark would sort them to feed this many sketches directly.
+    The routes are sketched once, by month. Years and the total are unions of those sketches.
     """
-    route = F.xxhash64("pu_location_id", "do_location_id")
+    route = F.xxhash64("pu_location_id", "do_location_id").alias("route")
     month = clock.time_month_number("pickup_datetime_utc").alias("month")
-    months = trips.groupBy("service_type", month).agg(
-        F.count("*").alias("trips"), F.hll_sketch_agg(route, _REGISTER_BITS).alias("routes")
+    sketch = F.hll_sketch_agg("route", _REGISTER_BITS).alias("routes")
+    months = (
+        trips.groupBy("service_type", month, route)
+        .count()
+        .groupBy("service_type", "month")
+        .agg(F.sum("count").alias("trips"), sketch)
     )
     return (
         months.withColumn("label", clock.month_label("month"))

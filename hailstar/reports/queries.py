@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailstar.dataset import Dataset
 from hailstar.reports import demand, estimates, flows, occupancy, revenue, travel
-from hailstar.reports.standard import export_reports
+from hailstar.reports.standard import export_reports, side_by_side
+from hailstar.reports.upkeep import StoredReports
+from hailstar.services import YELLOW
+from hailstar.sources.inputs import InputFolder, by_source_month
 from hailstar.sources.scratch import target_or_scratch
 
 
@@ -127,7 +130,7 @@ def hourly_occupied_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketched median, 90th and 99th percentile of duration per pickup zone."""
+    """Nearest-rank median, 90th and 99th percentile of duration per pickup zone."""
     return estimates.duration_estimates(Dataset(spark, folder).fact)
 
 
@@ -152,3 +155,14 @@ def export_reports_csv(spark: SparkSession, folder: str, target: str | None = No
     names = ("speed_by_borough_hour", "duration_percentiles", "trips_by_weekday_hour")
     exported = export_reports(data.fact, data.zones, target_or_scratch(spark, target), names)
     return exported["duration_percentiles"]
+
+
+def reports_refresh_months(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Bring the seven stored standard reports up to date with the reissued yellow files."""
+    inputs = InputFolder(spark, folder)
+    stored = StoredReports(spark, target_or_scratch(spark, target))
+    stored.start(inputs.bronze_feeds(), inputs.zone_lookup())
+    stored.apply_issues(YELLOW, by_source_month(inputs.reissues(YELLOW)))
+    return side_by_side(stored.read())

@@ -22,11 +22,11 @@ _PAYMENT_COLUMNS = {
 _ROLLUP_LEVELS = {0: "zone", 1: "borough", 2: "month", 3: "year", 4: "all"}
 
 
-def borough_month_sums(fact: DataFrame, zones: DataFrame) -> DataFrame:
+def borough_month_sums(fact: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
     """Revenue, tips and fares per pickup ``month`` number and borough; parts of it add up."""
     return (
         look_up(from_listed_zones(fact), "pu_zone_sk", zones, borough="borough")
-        .groupBy(clock.key_month_number("pickup_date_sk").alias("month"), "borough")
+        .groupBy(*by, clock.key_month_number("pickup_date_sk").alias("month"), "borough")
         .agg(
             F.sum("total_amount").alias("total_revenue"),
             F.sum("tip_amount").alias("total_tips"),

@@ -1,35 +1,84 @@
-"""The six reports that are published after every build."""
+"""Reports by name, each a function of the fact and the zone dimension, stored or not."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hailstar.concurrency import run_together
-from hailstar.reports import demand, revenue, travel
+from hailstar.reports import demand, estimates, flows, revenue, travel
 from hailstar.sources import csv_export
 
-# Each report as a function of the fact and the zone dimension.
-STANDARD_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+Report = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _of_fact(report: Callable[[DataFrame], DataFrame]) -> Report:
+    return lambda fact, zones: report(fact)
+
+
+def _of_daily_pickups(report: Callable[[DataFrame], DataFrame]) -> Report:
+    return lambda fact, zones: report(demand.daily_pickups(fact, zones))
+
+
+# The reports that are published after every build.
+STANDARD_REPORTS: dict[str, Report] = {
+    "top_zones_monthly": demand.top_zones,
     "top_routes_monthly": demand.top_routes,
     "revenue_tips_by_borough": revenue.revenue_and_tips,
     "speed_by_borough_hour": travel.mean_speeds,
     "duration_percentiles": travel.zone_durations,
-    "trips_by_weekday_hour": lambda fact, zones: demand.weekday_hour_grid(fact),
-    "peak_hours": lambda fact, zones: demand.peak_cells(fact),
+    "trips_by_weekday_hour": _of_fact(demand.weekday_hour_grid),
+    "peak_hours": _of_fact(demand.peak_cells),
 }
 
+FACT_REPORTS: dict[str, Report] = STANDARD_REPORTS | {
+    "service_share_by_zone": demand.service_share,
+    "daily_demand_trend": _of_daily_pickups(demand.with_moving_means),
+    "unusual_demand_days": _of_daily_pickups(demand.unusual_days),
+    "monthly_growth": revenue.revenue_growth,
+    "revenue_rollup": revenue.revenue_subtotals,
+    "route_revenue_concentration": _of_fact(revenue.route_concentration),
+    "payment_mix_monthly": _of_fact(revenue.payment_mix),
+    "tips_by_slot_and_payment": _of_fact(revenue.tipping),
+    "route_travel_times": _of_fact(travel.route_durations),
+    "route_day_night_slowdown": _of_fact(travel.day_night_slowdown),
+    "borough_flow_matrix": flows.borough_flows,
+    "zone_net_flow": _of_fact(flows.net_flows),
+    "approx_duration_percentiles": _of_fact(estimates.duration_estimates),
+}
+
+_STANDARD_COLUMNS = """type year_month_key borough zone pu_zone_sk zone_id day_night_band
+    day_of_week_iso day_of_week_name hour_of_day total_trips rank total_revenue total_tips
+    tip_percentage avg_mph p50_duration_seconds p90_duration_seconds""".split()
+
+
+def answer(fact: DataFrame, zones: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+    """Each named report, whole and in its own order. An unknown name is refused."""
+    if unknown := [name for name in names if name not in FACT_REPORTS]:
+        raise ValueError(f"No report is called {unknown[0]}; choose from {', '.join(FACT_REPORTS)}")
+    return {name: FACT_REPORTS[name](fact, zones) for name in names}
+
+
+def side_by_side(standard_reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all standard reports, each named by ``report`` and null in others' columns."""
+    combined, *others = (
+        rows.withColumn("report", F.lit(name)) for name, rows in standard_reports.items()
+    )
+    for rows in others:
+        combined = combined.unionByName(rows, allowMissingColumns=True)
+    return combined.select("report", *_STANDARD_COLUMNS)
+
 
 def export_reports(
-    fact: DataFrame, zones: DataFrame, folder: str, names: Iterable[str] = STANDARD_REPORTS
+    fact: DataFrame, zones: DataFrame, folder: str, names: Collection[str] = STANDARD_REPORTS
 ) -> dict[str, DataFrame]:
     """Write each named report to ``<folder>/<name>.csv``; return the files as read back."""
-    spark = fact.sparkSession
+    spark, reports = fact.sparkSession, answer(fact, zones, names)
 
     def export(name: str) -> tuple[str, DataFrame]:
-        report = STANDARD_REPORTS[name](fact, zones)
-        path = csv_export.write_report(report, folder, name)
-        return name, csv_export.read_report(spark, path, report.schema)
+        path = csv_export.write_report(reports[name], folder, name)
+        return name, csv_export.read_report(spark, path, reports[name].schema)
 
-    return dict(run_together(spark, export, names))
+    return dict(run_together(spark, export, reports))

@@ -23,22 +23,43 @@ def moving_trips(fact: DataFrame) -> DataFrame:
     return timed_trips(fact).where("trip_distance > 0").withColumn("mph", speed)
 
 
+def speed_sums(fact: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of moving trips and their summed ``mph`` per pickup zone and hour."""
+    trips = moving_trips(from_listed_zones(fact)).groupBy(*by, "pu_zone_sk", "pickup_time_sk")
+    return trips.agg(F.count("*").alias("count"), F.sum("mph").alias("mph"))
+
+
+def duration_counts(fact: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of timed trips per pickup zone and duration."""
+    trips = timed_trips(from_listed_zones(fact))
+    return trips.groupBy(*by, "pu_zone_sk", "trip_duration_seconds").count()
+
+
 def mean_speeds(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """The unweighted mean of trip speeds per pickup borough and hour, marked as day or night."""
+    return speeds_by_borough(speed_sums(fact), zones)
+
+
+def speeds_by_borough(sums: DataFrame, zones: DataFrame) -> DataFrame:
     return (
-        look_up(moving_trips(from_listed_zones(fact)), "pu_zone_sk", zones, borough="borough")
+        look_up(sums, "pu_zone_sk", zones, borough="borough")
         .groupBy("borough", F.col("pickup_time_sk").alias("hour_of_day"))
-        .agg(F.avg("mph").alias("avg_mph"))
+        .agg(F.expr("sum(mph) / sum(count) AS avg_mph"))
         .withColumn("day_night_band", labels.day_night_band("hour_of_day"))
         .select("borough", "day_night_band", "hour_of_day", "avg_mph")
         .orderBy(F.asc_nulls_last("borough"), "hour_of_day")
     )
 
 
-def zone_durations(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """The exact median and 90th percentile of duration per pickup zone, slowest zones first."""
+def zone_durations(fact: DataFrame, zones: DataFrame, weight: str = "1") -> DataFrame:
+    """The exact median and 90th percentile of duration per pickup zone, slowest zones first.
+
+    Given ``duration_counts`` in place of the fact, name their count as the ``weight``.
+    """
     trips = timed_trips(from_listed_zones(fact))
-    durations = exact_quantiles(trips, ["pu_zone_sk"], "trip_duration_seconds", _DURATION_QUANTILES)
+    durations = exact_quantiles(
+        trips, ["pu_zone_sk"], "trip_duration_seconds", _DURATION_QUANTILES, weight=weight
+    )
     return (
         look_up(durations, "pu_zone_sk", zones, zone_id="zone_id", borough="borough")
         .select("pu_zone_sk", "zone_id", "borough", *_DURATION_QUANTILES)

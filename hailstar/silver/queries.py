@@ -5,32 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hailstar.dataset import Dataset
+from hailstar.months import SOURCE_MONTH
 from hailstar.services import GREEN, YELLOW, Service
 from hailstar.silver.codes import count_codes
-from hailstar.silver.trips import clean_trips
+from hailstar.silver.rides import RideTable
+from hailstar.silver.trips import clean_trips, unify_trips
 from hailstar.silver.zones import with_zone_names
+from hailstar.sources import files
 from hailstar.sources.inputs import InputFolder
-from hailstar.sources.scratch import store
+from hailstar.sources.scratch import store, target_or_scratch
 
 
 def _service_table(data: Dataset, service: Service, target: str | None) -> DataFrame:
-    trips = clean_trips(data.raw(service), service)
+    trips = clean_trips(data.inputs.raw(service), service)
     return store(with_zone_names(trips, data.staged_zones), target, f"silver_{service.name}")
 
 
 def silver_yellow(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the valid yellow trips, typed, decoded and named by zone."""
-    return _service_table(Dataset(spark, folder, whole_rows=True), YELLOW, target)
+    return _service_table(Dataset(spark, folder), YELLOW, target)
 
 
 def silver_green(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the valid green trips, typed, decoded and named by zone."""
-    return _service_table(Dataset(spark, folder, whole_rows=True), GREEN, target)
+    return _service_table(Dataset(spark, folder), GREEN, target)
 
 
 def silver_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the cleaned trips of both services as one table."""
-    return store(Dataset(spark, folder, whole_rows=True).silver, target, "silver_trips")
+    return store(Dataset(spark, folder).silver, target, "silver_trips")
+
+
+def rides_merge(
+    spark: SparkSession, folder: str, target: str | None = None, first_year: int = 2025
+) -> DataFrame:
+    """Keep one row per ride, merging the files from ``first_year`` on into the earlier rides."""
+    data = Dataset(spark, folder)
+    trips = unify_trips(data.inputs.bronze_feeds(), keep=SOURCE_MONTH)
+    records = with_zone_names(trips, data.staged_zones)
+    rides = RideTable(spark, files.join(target_or_scratch(spark, target), "rides"))
+    rides.start(records.where(f"source_year < {first_year}"))
+    rides.merge_by_month(records.where(f"source_year >= {first_year}"))
+    return rides.charges()
 
 
 def trip_code_labels(spark: SparkSession, folder: str) -> DataFrame:

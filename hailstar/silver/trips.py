@@ -42,7 +42,7 @@ TRIP_COLUMNS = (
 )
 
 # Despite their names, the two times stay the wall-clock values that the meter recorded.
-_SILVER_NAMES = {
+SILVER_NAMES = {
     "vendorid": "vendor_id",
     "ratecodeid": "rate_code_id",
     "payment_type": "payment_type_id",
@@ -95,7 +95,7 @@ def standardize(
         ),
     }
     return (
-        aligned.withColumnsRenamed(_SILVER_NAMES)
+        aligned.withColumnsRenamed(SILVER_NAMES)
         .withColumns(typed)
         .withColumns(decoded)
         .selectExpr(*TRIP_COLUMNS, *keep)
@@ -107,8 +107,8 @@ def unify_trips(feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
 
     It needs no shuffle, and works on streams too.
     """
-    needed = {*_SILVER_NAMES, *TRIP_COLUMNS, "store_and_fwd_flag", *keep}
-    needed -= set(_SILVER_NAMES.values())
+    needed = {*SILVER_NAMES, *TRIP_COLUMNS, "store_and_fwd_flag", *keep}
+    needed -= set(SILVER_NAMES.values())
 
     def valid(rows: DataFrame, service: Service) -> DataFrame:
         return rows.where(validity.is_valid(service.limits)).drop(*set(rows.columns) - needed)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
 from hailstar.catalog import named_queries
 from hailstar.dataset import Dataset
+from hailstar.sources.table import Table
 from tests.compare import assert_same_table, final_plan
+from tests.rows import trip, write_inputs
 
 QUERIES = named_queries()
 ONE_PASS = """top_routes_monthly top_zones_monthly revenue_tips_by_borough speed_by_borough_hour
@@ -52,6 +55,25 @@ def test_limits_reach_the_scan_and_unused_columns_are_not_read(spark, small_tabl
     assert not re.search("store_and_fwd_flag|payment_type|airport_fee|file_year", scan)
 
 
+def test_duration_estimates_are_aggregated_in_hash_tables(spark, small_tables):
+    plan = final_plan(QUERIES["approx_duration_percentiles"](spark, small_tables))
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan)
+
+
+def test_a_build_pushes_its_limits_down_and_sorts_only_the_fact(spark, tmp_path, monkeypatch):
+    plans, overwrite = {}, Table.overwrite
+
+    def note_plan(table: Table, rows):
+        plans[Path(table.path).name] = rows._jdf.queryExecution().executedPlan().toString()
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", note_plan)
+    QUERIES["warehouse_build"](spark, write_inputs(tmp_path, [trip()]))
+    assert "LessThanOrEqual(fare_amount,150.0)" in yellow_scans(plans["silver_yellow"])[0]
+    of_trips = ("silver_yellow", "silver_green", "silver_trips", "fact_trips")
+    assert [plans[name].count("rangepartitioning") for name in of_trips] == [0, 0, 0, 1]
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_report(spark, configure, odd_tables):
     broadcast = QUERIES["revenue_tips_by_borough"](spark, odd_tables).toArrow()
     configure("spark.sql.autoBroadcastJoinThreshold", 1)

@@ -136,8 +136,10 @@ def test_one_call_goes_from_files_to_reports_and_can_be_repeated(spark, tmp_path
     write_monthly_file(source, YELLOW, "2024-03", [trip(), trip(seconds=-5), trip(extra=-1)])
     write_monthly_file(source, GREEN, "2024-05", [trip(pulocationid=5, tip_amount=5)])
 
-    for _ in range(2):
-        warehouse = run_all(spark, str(source), str(lake))
+    warehouse = run_all(spark, str(source), str(lake))
+    # A made-up damaged file stops nothing, but shows in the exit status.
+    (source / "green_tripdata_2024-04.parquet").write_bytes(b"damaged")
+    assert main(["run", "--source", str(source), "--lake", str(lake)]) == 1
 
     assert {path.stem for path in (lake / "reports").glob("*.csv")} == set(STANDARD_REPORTS)
     with (lake / "reports/revenue_tips_by_borough.csv").open(encoding="utf-8") as report:
@@ -169,10 +171,14 @@ def test_the_command_line_runs_the_steps_one_by_one(spark, tmp_path, capsys):
     write_monthly_file(source, YELLOW, "2024-03", [trip(), trip(seconds=-5)])
     assert "reloaded" in run(f"resume {loading}")[1]
     run(f"refresh {lake} --service yellow --months 2024-03")
-    assert run(f"check {lake}")[0] == 1
+    assert run(f"check {lake} --keep-failures")[0] == 1
+    failures = spark.read.parquet(str(tmp_path / "lake/check_failures"))
+    assert records(failures.select("check_name", "pickup_zone")) == [
+        ("column_a_lte_column_b", "Quay, Upper")
+    ]
 
     main(["sql", *lake.split(), "SELECT pickup_zone, count(*) FROM silver_trips GROUP BY ALL"])
-    assert "|Quay, Upper|       2|" in capsys.readouterr().out
+    assert '"Quay, Upper",2' in capsys.readouterr().out
 
 
 def test_a_watched_lake_can_be_built_and_exported(spark, tmp_path, capsys):
@@ -190,6 +196,14 @@ def test_a_watched_lake_can_be_built_and_exported(spark, tmp_path, capsys):
     assert (tmp_path / "peak_hours.csv").read_text().endswith("\nTue,12,1\n")
 
 
+def test_a_backfill_takes_every_month_on_offer_and_prints_its_whole_result(spark, tmp_path, capsys):
+    for month in ("1998-01", "2025-09"):
+        write_monthly_file(tmp_path, YELLOW, month, [trip()])
+    main(f"backfill --source {tmp_path} --lake {tmp_path / 'lake'} --service yellow".split())
+    statuses = [row["status"] for row in csv.DictReader(capsys.readouterr().out.splitlines())]
+    assert statuses == ["loaded", *["missing"] * 331, "loaded"]
+
+
 def test_the_command_line_explains_a_missing_table(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["check", "--lake", str(tmp_path)])
