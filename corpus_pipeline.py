@@ -8,6 +8,8 @@ other; and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hailstar.llm import decontamination, exact_dedup, queries, simhash, toxicity
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result to the shared folder."""
     docs = InputFolder(spark, sf_dir).table("documents")
     for _, stage in STAGES:
-        docs = scratch.materialize(stage(spark, docs, sf_dir))
+        docs = scratch.keep_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
