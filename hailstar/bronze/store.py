@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -24,6 +25,9 @@ _LINEAGE_SCHEMA = (
     " source_bytes BIGINT, source_path STRING"
 )
 
+# The services' streams share the logs, and a table takes one writer at a time.
+_LOG_LOCK = threading.Lock()
+
 
 def with_lineage(rows: DataFrame, run_id: Column, ingest_ts: Column) -> DataFrame:
     """Complete the lineage of rows that know their file, and put it after their own columns."""
@@ -77,4 +81,5 @@ class Bronze:
         return Table(self.spark, files.join(self.folder, f"{name}_log"))
 
     def record(self, name: str, run: Run, outcomes: DataFrame) -> None:
-        self.log(name).append(outcomes.withColumns(run.columns()).coalesce(1))
+        with _LOG_LOCK:
+            self.log(name).append(outcomes.withColumns(run.columns()).coalesce(1))

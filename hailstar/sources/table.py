@@ -35,6 +35,13 @@ def among(columns: Sequence[str], values: Collection[Partition]) -> Column:
     return F.expr(f"({', '.join(columns)}) IN ({tuples})")
 
 
+def _one_file_per_task(spark: SparkSession) -> SparkSession:
+    """A session that copies sorted files singly; merged, their ranges would overlap others."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1 << 40)
+    return session
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder, optionally partitioned by a few never-null, low-cardinality columns.
@@ -168,7 +175,8 @@ class Table:
         note = files.read_note(self.spark, self._change_note(change, _STAGED))
         if note is None:
             return False
-        staged = replace(self, path=note["rows"])
+        spark = _one_file_per_task(self.spark) if self.sort_by else self.spark
+        staged = replace(self, spark=spark, path=note["rows"])
         self.replace_partitions(staged.read(), [tuple(values) for values in note["partitions"]])
         files.write_note(self.spark, self._change_note(change, _DONE), {})
         return True
