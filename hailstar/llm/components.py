@@ -7,7 +7,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstar.llm.skew import join_salted
+from hailstar.llm.skew import with_group_values
 from hailstar.sources import scratch
 
 
@@ -24,22 +24,22 @@ def _small_star(arcs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for both ends of the undirected ``links`` ``(a, b)``, loops aside.
+    """``(node, root)`` for each node that the undirected ``links`` ``(a, b)`` join to a lesser one.
 
     ``root`` is the least node of the component. No step adds links, every step is stored, and a
     node with very many neighbours is spread over tasks. It runs until only stars are left.
     """
-    steps = cycle((_large_star, _small_star))
+    links, steps = scratch.materialize(links.where("a != b")), cycle((_large_star, _small_star))
     while True:
-        arcs = scratch.materialize(
-            links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct()
-        )
-        nodes, measured = scratch.materialize_measured(
-            arcs.groupBy("node").agg(
-                F.least(F.min("neighbour"), "node").alias("root"), F.count("*").alias("degree")
+        arcs, measured = scratch.materialize_measured(
+            with_group_values(
+                links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"),
+                ["node"],
+                spread_by=["neighbour"],
+                root=F.min(F.least("node", "neighbour")),
             ),
-            unsettled=F.expr("count_if(root < node AND degree > 1)"),
+            unsettled=F.expr("count_if(root NOT IN (node, neighbour))"),
         )
         if not measured["unsettled"]:
-            return nodes.drop("degree")
-        links = next(steps)(join_salted(arcs, nodes, ["node"], "degree", ["neighbour"]))
+            return arcs.where("root < node").drop("neighbour")
+        links = next(steps)(arcs)

@@ -19,13 +19,14 @@ from xxhash import xxh64_intdigest
 from hailstar.llm import bk_tree, documents, tasks
 from hailstar.llm.components import connected_components
 from hailstar.llm.documents import KEY
-from hailstar.llm.skew import join_salted
-from hailstar.operators.combine import as_lookup
+from hailstar.llm.skew import join_salted, with_group_values
+from hailstar.operators.layout import tasks_for
 from hailstar.sources import scratch
 
 BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_BYTES_PER_TREE_ROW = 64
 
 
 def _signed(value: int) -> int:
@@ -73,10 +74,10 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
         for number, mask in enumerate(shard_masks(radius))
     )
     entries = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    sizes = scratch.materialize(entries.groupBy("shard").count().where("count > 1"))
     part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
     parts = (
-        join_salted(entries, sizes, ["shard"], "count", ["fingerprint"])
+        with_group_values(entries, ["shard"], ["fingerprint"], count=F.count("*"))
+        .where("count > 1")
         .groupBy("shard", part.alias("part"))
         .agg(F.collect_list("fingerprint").alias("fingerprints"))
     )
@@ -108,20 +109,24 @@ def link_fingerprints(
     ``fingerprints`` is a stored table of distinct values. A tree holds about ``tree_size`` of them
     at most, and is searched for those of its own and every later part of its shard.
     """
-    trees = as_lookup(_shard_trees(fingerprints, radius, tree_size), broadcast_bytes)
-    queries = (
-        trees.selectExpr("shard", "tree AS queries", "explode(sequence(0L, part)) AS part")
-        .repartition("shard", "part", "queries")
-        .transform(scratch.materialize)
+    trees, measured = scratch.materialize_measured(
+        _shard_trees(fingerprints, radius, tree_size),
+        size=F.sum(F.length("tree") + _BYTES_PER_TREE_ROW),
+    )
+    queries = trees.selectExpr("shard", "tree AS queries", "explode(sequence(0L, part)) AS part")
+    fits = (measured["size"] or 0) <= broadcast_bytes
+    searches = (
+        queries.join(F.broadcast(trees) if fits else trees, ["shard", "part"])
+        .select("queries", "tree")
+        .repartition(tasks_for(trees), "queries", "tree")
     )
-    searches = queries.join(trees, ["shard", "part"]).select("queries", "tree")
     return tasks.expand_rows(searches, partial(_search, radius=radius), "a BIGINT, b BIGINT", 8192)
 
 
 def _classify(
     docs: DataFrame, shingle_words: int, max_distance: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store the rows' fingerprints, each fingerprint's ``root``, and each root's ``first`` row."""
+) -> tuple[DataFrame, DataFrame]:
+    """Store each row's fingerprint, and each one's ``root``, ``rows`` and ``first`` row."""
     if shingle_words < 1 or not 0 <= max_distance <= BITS - 2:
         raise ValueError(f"shingle_words must be positive, and max_distance 0 to {BITS - 2}")
     value = tasks.per_text(partial(fingerprint, shingle_words=shingle_words), "bigint")
@@ -138,10 +143,7 @@ def _classify(
         distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    groups = scratch.materialize(
-        rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("members"))
-    )
-    return rows, rooted.drop("first"), groups
+    return rows, rooted
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -152,13 +154,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     like any other, as do repeated rows. A component has a null id only if all its rows do. An
     empty table gives no rows.
     """
-    rows, rooted, groups = _classify(docs, shingle_words, max_distance)
+    rows, rooted = _classify(docs, shingle_words, max_distance)
     component_id = F.nullif(F.col("first.doc_key"), F.lit(documents.NO_ID)).alias("component_id")
-    labels = scratch.materialize(
-        join_salted(rooted, groups, ["root"], "members", ["fingerprint"]).select(
-            "fingerprint", "rows", component_id
-        )
-    )
+    named = with_group_values(rooted, ["root"], ["fingerprint"], first=F.min("first"))
+    labels = scratch.materialize(named.select("fingerprint", "rows", component_id))
     labelled = join_salted(rows, labels, ["fingerprint"], "rows", KEY)
     return labelled.select("doc_id", "fingerprint", "component_id")
 
@@ -168,5 +167,6 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     A hash of the text decides between rows that share this id, and repeated rows collapse.
     """
-    _, _, groups = _classify(docs, shingle_words, max_distance)
-    return documents.one_of_each(docs, groups.select("first.*"))
+    _, rooted = _classify(docs, shingle_words, max_distance)
+    components = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return documents.one_of_each(docs, components.select("first.*"))

@@ -1,15 +1,56 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins and windows that stay balanced when one key holds a large share of the rows.
+
+A key is hot if it has more than one task's fair share of them. There are fewer such keys than
+shuffle partitions, which bounds what is fetched or broadcast.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LEAST_ROWS_PER_SALT = 100
 
 
+def _fair_share(table: DataFrame, total: Column) -> float:
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max((table.select(total).head()[0] or 0) / tasks, _LEAST_ROWS_PER_SALT)
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """The distinct rows of a stored table, each with ``aggregates`` over all rows of its key.
+
+    Ordinary keys get them from a window. Those of hot keys are pre-aggregated and broadcast, while
+    the rows scatter by a hash of ``spread_by``.
+    """
+    values = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+    hot = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("size"), values.alias("hot"))
+        .where(F.col("size") > _fair_share(rows, F.count("*")))
+        .drop("size")
+    )
+    is_hot, group = F.col("hot").isNotNull(), Window.partitionBy(*keys, "salt")
+    results = {
+        name: F.when(is_hot, F.col("hot")[name]).otherwise(value.over(group))
+        for name, value in aggregates.items()
+    }
+    return (
+        rows.join(F.broadcast(hot), list(keys), "left")
+        .withColumn("salt", F.when(is_hot, F.hash(*spread_by)))
+        .withColumns(results)
+        .drop("hot")
+        .distinct()
+        .drop("salt")
+    )
+
+
 def join_salted(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str]
 ) -> DataFrame:
