@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 from hailstar.llm import tasks, tokens
 from hailstar.operators.combine import as_lookup
 
+MARKERS = ("<turn>", "<text>", "</turn>")
+
 _BYTES_PER_TURN = 32
 
 
@@ -29,7 +31,7 @@ class ChatTemplate:
     backslash after its first character. Nothing a speaker says can thus pass for a marker.
     """
 
-    def __init__(self, tokenizer_path: str, markers: Sequence[str] = ("<turn>", "<text>", "</turn>")):
+    def __init__(self, tokenizer_path: str, markers: Sequence[str] = MARKERS):
         self.markers = tuple(markers)
         self.tokenizer: Tokenizer = tokens.load_tokenizer(tokenizer_path)
         self.tokenizer.add_special_tokens(list(markers))

@@ -55,9 +55,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 
     Lines end at line feeds and match by 128 bits of their SHA-256. Earlier means in a document
     with a smaller id, or further up in the same one; null ids come last, and a hash of the text
-    orders rows that share an id. Blank lines don't count or break a run, and go only from within
-    one. A null text stays null and has no lines; an empty one has one. A repeated row is not a
-    copy of itself: each repeat gets the same answer. An empty table gives no rows.
+    orders rows that share an id. Blank lines don't count or break a run, and go only if the lines
+    on both sides do. A null text stays null and has no lines; an empty one has one. A repeated row
+    is not a copy of itself: each repeat gets the same answer. An empty table gives no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

@@ -113,6 +113,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in repeated 35-word windows, and a digest of the rest."""
+    """Per document, the words inside repeated 35-word windows, and a digest of the others."""
     cleaned = substring_dedup.remove_repeated_passages(_documents(spark, folder), WINDOW_WORDS)
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")

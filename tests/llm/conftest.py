@@ -8,8 +8,9 @@ from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 
 @pytest.fixture(autouse=True)
-def few_partitions(configure) -> None:
-    configure("spark.sql.shuffle.partitions", 4)
+def few_partitions(request) -> None:
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("configure")("spark.sql.shuffle.partitions", 4)
 
 
 @pytest.fixture

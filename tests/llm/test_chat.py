@@ -53,7 +53,8 @@ def test_odd_turns_have_a_defined_order(spark, template):
         (1, -1, None, "first"),
         (None, 0, "assistant", long),
     ]
-    found = {r.conv_id: r for r in format_conversations(conversations(spark, rows), template).collect()}
+    formatted = format_conversations(conversations(spark, rows), template)
+    found = {row.conv_id: row for row in formatted.collect()}
     assert template.parse(found[1].text) == [
         ("", "first"),
         *[("user", text) for text in "aab"],

@@ -35,7 +35,8 @@ MODEL = toxicity.ToxicityModel()
     ],
 )
 def test_a_clause_weighs_what_its_pattern_does(sentence, weight):
-    assert sum(each for _, each in MODEL.matched_clauses(sentence.encode())) == pytest.approx(weight)
+    clauses = MODEL.matched_clauses(sentence.encode())
+    assert sum(each for _, each in clauses) == pytest.approx(weight)
     assert (MODEL.score(sentence.encode()) >= 0.7) == (weight > 1)
 
 
