@@ -68,7 +68,7 @@ def _routes(texts: DataFrame, window: int, phrase: int, bucket_size: int) -> Dat
     return (
         join_salted(runs, sizes, ["minimiser"], "count", [*KEY, "start"])
         .groupBy(KEY)
-        .agg(F.collect_list(route).alias("routes"))
+        .agg(F.collect_set(route).alias("routes"))
     )
 
 

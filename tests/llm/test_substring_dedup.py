@@ -65,5 +65,11 @@ def test_odd_rows(odd_docs):
     assert_same_records(records(cleaned), brute_force(ODD_ROWS, 35))
 
 
+def test_a_row_repeated_thousands_of_times_is_not_paired_with_itself(spark):
+    docs = documents(spark, [(1, prose(1, 100))] * 3000 + [(2, "")] * 3000)
+    counts = remove_repeated_passages(docs).groupBy("doc_id", "n_removed").count()
+    assert sorted(records(counts)) == [(1, 100, 3000), (2, 0, 3000)]
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert remove_repeated_passages(no_docs).isEmpty()
