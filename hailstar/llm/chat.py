@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hailstar.llm import tasks, tokens
 from hailstar.operators.combine import as_lookup
 
+Turns = Sequence[tuple[str, str]]
+
 MARKERS = ("<turn>", "<text>", "</turn>")
 
 _BYTES_PER_TURN = 32
@@ -26,17 +30,13 @@ _BYTES_PER_TURN = 32
 class ChatTemplate:
     """Renders a turn as ``<turn>role<text>text</turn>``, or with three other ``markers``.
 
-    The markers are added to the tokenizer as special tokens, so no token crosses the edge of a
-    text. Within roles and texts, backslashes are doubled and every special token's string gets a
-    backslash after its first character. Nothing a speaker says can thus pass for a marker.
+    Within roles and texts, backslashes are doubled, and each marker or ``reserved`` string gets a
+    backslash after its first character. Nothing a speaker says can thus pass for one.
     """
 
-    def __init__(self, tokenizer_path: str, markers: Sequence[str] = MARKERS):
+    def __init__(self, markers: Sequence[str] = MARKERS, reserved: Iterable[str] = ()):
         self.markers = tuple(markers)
-        self.tokenizer: Tokenizer = tokens.load_tokenizer(tokenizer_path)
-        self.tokenizer.add_special_tokens(list(markers))
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special]
+        controls = sorted({*markers, *reserved})
         if len(set(markers)) != 3 or any(len(each) < 2 or "\\" in each for each in controls):
             raise ValueError("Needs three markers of two characters or more, without backslashes")
         starts = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in controls)
@@ -50,7 +50,7 @@ class ChatTemplate:
     def unescape(text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, turns: Turns) -> tuple[str, list[tuple[int, int]]]:
         """The text of some ``(role, text)`` turns, and where in it each turn's text lies."""
         opening, separator, closing = self.markers
         parts, spans, position = [], [], 0
@@ -67,24 +67,39 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
     def encode(
-        self, turns: Sequence[tuple[str, str]], loss_roles: Collection[str]
-    ) -> tuple[str, np.ndarray, np.ndarray]:
-        """The rendered text, its token ids, and which tokens overlap a text of ``loss_roles``."""
-        rendered, spans = self.render(turns)
-        encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)
-        starts, stops = offsets[::2].copy(), offsets[1::2].copy()
-        mask = np.zeros(len(starts), bool)
-        for (role, _), (start, stop) in zip(turns, spans):
-            if role in loss_roles and start < stop:
-                mask[stops.searchsorted(start, "right") : starts.searchsorted(stop)] = True
-        return rendered, np.array(encoding.ids, np.int32), mask
-
-    def masked_texts(self, ids: Sequence[int], mask: Sequence[bool]) -> list[str]:
+        self, encoder: tokens.Encoder, conversations: Sequence[Turns], loss_roles: Collection[str]
+    ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Each one's rendered text, its token ids, and which overlap a text of ``loss_roles``."""
+        rendered = [self.render(turns) for turns in conversations]
+        encoded = encoder.encode_with_offsets([text for text, _ in rendered])
+        for turns, (text, spans), (ids, starts, stops) in zip(conversations, rendered, encoded):
+            mask = np.zeros(len(ids), bool)
+            for (role, _), (start, stop) in zip(turns, spans):
+                if role in loss_roles and start < stop:
+                    mask[stops.searchsorted(start, "right") : starts.searchsorted(stop)] = True
+            yield text, ids.astype(np.int32), mask
+
+    def masked_texts(self, tokenizer: Tokenizer, ids: ArrayLike, mask: ArrayLike) -> list[str]:
         """What a model is taught to say: each run of masked tokens, decoded and unescaped."""
-        runs = groupby(zip(ids, mask), key=lambda pair: pair[1])
-        learned = ([token for token, _ in run] for masked, run in runs if masked)
-        return [self.unescape(self.tokenizer.decode(run, False)) for run in learned]
+        runs = np.split(ids, np.flatnonzero(np.diff(mask, prepend=False)))[1::2]
+        return [self.unescape(tokenizer.decode(run.tolist(), False)) for run in runs]
+
+
+def load_template(
+    tokenizer_path: str, markers: Sequence[str] = MARKERS
+) -> tuple[ChatTemplate, Tokenizer]:
+    """A template that escapes all special tokens, and the tokenizer that goes with it.
+
+    The markers become special tokens themselves, so no token crosses the edge of a turn's text.
+    """
+    tokenizer = tokens.load_tokenizer(tokenizer_path)
+    tokenizer.add_special_tokens(list(markers))
+    added = tokenizer.get_added_tokens_decoder().values()
+    return ChatTemplate(markers, (token.content for token in added if token.special)), tokenizer
+
+
+def _turn_bytes() -> Column:
+    return F.length("role") + F.length("text") + _BYTES_PER_TURN
 
 
 def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -92,11 +107,10 @@ def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
 
     Such a conversation is cut into equal ranges of its turn numbers, which needs no sort.
     """
-    size = F.length("role") + F.length("text") + _BYTES_PER_TURN
     long_ones = as_lookup(
         turns.groupBy(F.col("conv_id").alias("long_id"))
         .agg(
-            F.ceil(F.sum(size) / part_bytes).alias("parts"),
+            F.ceil(F.sum(_turn_bytes()) / part_bytes).alias("parts"),
             F.min("turn").cast("double").alias("first"),
             F.max("turn").cast("double").alias("last"),
         )
@@ -110,9 +124,10 @@ def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
 
 def format_conversations(
     conversations: DataFrame,
-    template: ChatTemplate,
+    tokenizer_path: str,
     loss_roles: Collection[str] = ("assistant",),
     part_bytes: int = 1 << 20,
+    markers: Sequence[str] = MARKERS,
 ) -> DataFrame:
     """``(conv_id, part, text, input_ids, loss_mask)`` from rows of ``(conv_id, turn, role, text)``.
 
@@ -133,13 +148,23 @@ def format_conversations(
     parts = (
         _with_part(turns, part_bytes)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(in_order)).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(in_order)).alias("turns"),
+            F.sum(_turn_bytes()).alias("size"),
+        )
     )
-
-    def format_part(conv_id: object, part: int, rows: list[dict]) -> Iterator[tuple]:
-        said = [(tasks.decoded(row["role"]), tasks.decoded(row["text"])) for row in rows]
-        yield conv_id, part, *template.encode(said, loss_roles)
-
-    id_type = turns.schema["conv_id"].dataType.simpleString()
-    columns = "part BIGINT, text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
-    return tasks.expand_rows(parts, format_part, f"conv_id {id_type}, {columns}", batch_rows=64)
+    template, tokenizer = load_template(tokenizer_path, markers)
+    encoder = tokens.shared_encoder(turns.sparkSession, tokenizer, special_tokens=True)
+
+    def format_parts(some: pa.RecordBatch) -> list:
+        said = [
+            [(tasks.decoded(turn["role"]), tasks.decoded(turn["text"])) for turn in own]
+            for own in some["turns"].to_pylist()
+        ]
+        return [some["conv_id"], some["part"], *zip(*template.encode(encoder(), said, loss_roles))]
+
+    schema = (
+        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part BIGINT, "
+        "text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+    )
+    return tasks.map_slices(parts, format_parts, schema, 4 << 20, measure=itemgetter("size"))

@@ -39,16 +39,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    context = docs.sparkSession.sparkContext
-    # A worker unpacks a broadcast once, so the words it has encoded serve its later tasks too.
-    tokenizer_and_memory = context.broadcast((tokens.load_tokenizer(tokenizer_path), {}))
+    encoder = tokens.shared_encoder(docs.sparkSession, tokens.load_tokenizer(tokenizer_path))
     ending = np.array([end_id], tokens.TOKEN_ID).tobytes()
-    encoders: list[tokens.Encoder] = []
 
     def cut(texts: pa.RecordBatch) -> list:
-        if not encoders:
-            encoders.append(tokens.Encoder(*tokenizer_and_memory.value))
-        encoded = enumerate(ids + ending for ids in encoders[0].encode(texts["text"].to_pylist()))
+        strings = [tasks.decoded(text.as_py()) for text in texts["text"]]
+        encoded = enumerate(ids + ending for ids in encoder().encode(strings))
         pieces = ((row, *piece) for row, ids in encoded for piece in _pieces(ids, capacity))
         rows, *columns = zip(*pieces)
         return [*texts.drop_columns("text").take(list(rows)).columns, *columns]

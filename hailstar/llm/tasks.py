@@ -38,11 +38,16 @@ def per_text(function: Callable[[bytes], Any], returns: str) -> Column:
     return apply(text_bytes())
 
 
+def _text_sizes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_length(batch["text"])
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],
     schema: str,
     size: int = 1 << 18,
+    measure: Callable[[pa.RecordBatch], pa.Array] = _text_sizes,
 ) -> DataFrame:
     """The columns that ``function`` makes of each slice of rows with about ``size`` bytes of text.
 
@@ -52,7 +57,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
+            numbers = np.cumsum(measure(batch).to_numpy()) // size
             for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
                 yield _record_batch(function(batch[start:stop]), arrow_schema)
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from hailstar.llm.tasks import decoded
-
 TOKEN_ID = np.dtype("<u4")
 
 _MEMORY_BYTES, _WORDS_AT_ONCE = 48 << 20, 512
@@ -57,19 +58,23 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _word_starts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
+def _word_starts(data: bytes, text_starts: np.ndarray, whole: list[tuple[int, int]]) -> np.ndarray:
     """Places that no token spans, and where a cut changes no token on either side.
 
-    They lie between an ASCII letter and an ASCII non-letter, and before the last of some spaces.
+    They lie between an ASCII letter and an ASCII non-letter, before the last of some spaces, and
+    around the spans that must stay ``whole``.
     """
     classes = np.frombuffer(data.translate(_CLASSES), np.uint8)
     this, following = classes[:-1], classes[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (this & _LETTER > 0) & (following & _ASCII_NON_LETTER > 0)
     cuts[:-2] |= (this & _SPACE > 0) & (following & _NEVER_SPACE > 0)
-    # What follows a text's last byte is the next text, which must not matter.
-    cuts[text_starts - 1] = False
-    cuts[text_starts] = True
+    for start, stop in whole:
+        cuts[start:stop] = False
+    edges = np.append(text_starts, np.array(whole, int))
+    # What lies beyond an edge must not affect the byte before it.
+    cuts[edges - 1] = False
+    cuts[edges] = True
     return np.flatnonzero(cuts)
 
 
@@ -82,44 +87,69 @@ def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
 class Encoder:
     """Gives exactly a tokenizer's ids, many times faster, by remembering those of words.
 
-    The strings of special tokens are ordinary text. ``memory`` is bounded: once it is full, by when
-    it has the frequent words, no more are added.
+    The strings of special tokens are ordinary text unless ``special_tokens`` is set. The memory is
+    bounded: once it is full, by when it has the frequent words, no more are added.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memory: dict[str, pa.Array] | None = None):
-        tokenizer.encode_special_tokens = True
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, special_tokens: bool = False):
+        tokenizer.encode_special_tokens = not special_tokens
+        self.tokenizer = tokenizer
         self._by_word = _encodes_words_alone(tokenizer)
-        self._memory = {} if memory is None else memory
-        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, packed as ``TOKEN_ID``."""
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        added_tokens = tokenizer.get_added_tokens_decoder()
+        added = {at: token.content.encode() for at, token in added_tokens.items()}
+        longest_first = sorted(added.values(), key=len, reverse=True) if special_tokens else []
+        self._special = b"|".join(map(re.escape, longest_first))
+        every_id = range(tokenizer.get_vocab_size())
+        spellings = (added.get(at) or tokenizer.id_to_token(at) or "" for at in every_id)
+        self._token_bytes = np.array([len(spelling) for spelling in spellings])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, packed as ``TOKEN_ID``."""
         if not self._by_word:
-            return [self._ids([decoded(text)]).tobytes() for text in texts]
-        texts = [decoded(text).encode() for text in texts]
-        data, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        starts = _word_starts(data, text_starts)
+            return [self._ids([text]).tobytes() for text in texts]
+        encoded = [text.encode() for text in texts]
+        data, text_starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        specials = [
+            match.span()
+            for span in (pairwise(text_starts) if self._special else ())
+            for match in re.compile(self._special).finditer(data, *span)
+        ]
+        starts = _word_starts(data, text_starts, specials)
         _, offsets, ids = self._look_up(_cut(data, starts)).buffers()
         bounds = np.frombuffer(offsets, np.int32)[starts.searchsorted(text_starts)]
         return _cut(ids, bounds).to_pylist()
 
+    def encode_with_offsets(self, texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per text, its ids and the characters at which each token starts and stops."""
+        if not self._by_word:
+            for text in texts:
+                encoding = self.tokenizer.encode(text, add_special_tokens=False)
+                yield np.array(encoding.ids, TOKEN_ID), *np.reshape(encoding.offsets, (-1, 2)).T
+            return
+        for text, packed in zip(texts, self.encode(texts)):
+            ids = np.frombuffer(packed, TOKEN_ID)
+            # Every byte but those of the form 10xxxxxx starts a character.
+            characters = np.cumsum(np.frombuffer(text.encode(), np.uint8) >> 6 != 0b10)
+            sizes = self._token_bytes[ids]
+            ends = np.cumsum(sizes)
+            yield ids, characters[ends - sizes] - 1, characters[ends - 1]
+
     def _ids(self, parts: Sequence[str]) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast(
+        [encoding] = self.tokenizer.encode_batch_fast(
             [list(parts)], is_pretokenized=True, add_special_tokens=False
         )
         return np.array(encoding.ids, TOKEN_ID)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Each word's packed ids. Numbered after the known words, the new ones come last."""
-        known, ids = (self._memory.get(name, words[:0]) for name in ("words", "ids"))
+        known, ids = self._known_words, self._known_ids
         numbered = pa.concat_arrays([known, words]).dictionary_encode()
         new = numbered.dictionary[len(known) :]
         groups = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
         ids = pa.concat_arrays([ids, *map(self._encode_each, groups)])
         if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self._memory.update(words=numbered.dictionary, ids=ids)
+            self._known_words, self._known_ids = numbered.dictionary, ids
         return ids.take(numbered.indices[len(known) :])
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
@@ -128,3 +158,20 @@ class Encoder:
         word_ends = np.cumsum(np.append(0, pc.binary_length(words)))
         bounds = np.cumsum(self._token_bytes[ids]).searchsorted(word_ends, "right")
         return _cut(ids, bounds * TOKEN_ID.itemsize)
+
+
+def shared_encoder(
+    spark: SparkSession, tokenizer: Tokenizer, special_tokens: bool = False
+) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder.
+
+    A worker unpacks a broadcast once, so its tasks share one tokenizer and the words it has seen.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
+
+    def of_this_worker() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"], special_tokens)
+        return shared.value["encoder"]
+
+    return of_this_worker

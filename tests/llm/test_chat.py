@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hailstar.llm.chat import ChatTemplate, format_conversations
+from hailstar.llm import tokens
+from hailstar.llm.chat import ChatTemplate, format_conversations, load_template
 from hailstar.sources.literals import literal_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -17,7 +18,12 @@ TURNS = st.lists(st.tuples(st.sampled_from(["user", "assistant", "<text>", ""]),
 
 @pytest.fixture(scope="module")
 def template(tokenizer_path) -> ChatTemplate:
-    return ChatTemplate(tokenizer_path)
+    return load_template(tokenizer_path)[0]
+
+
+@pytest.fixture(scope="module")
+def encoder(tokenizer_path) -> tokens.Encoder:
+    return tokens.Encoder(load_template(tokenizer_path)[1], special_tokens=True)
 
 
 def conversations(spark, rows):
@@ -27,22 +33,37 @@ def conversations(spark, rows):
 
 @settings(max_examples=300, deadline=None)
 @given(turns=TURNS)
-def test_turns_and_learned_text_survive_a_round_trip(template, turns):
-    rendered, ids, mask = template.encode(turns, ["assistant"])
+def test_turns_and_learned_text_survive_a_round_trip(template, encoder, turns):
+    [(rendered, ids, mask)] = template.encode(encoder, [turns], ["assistant"])
     assert template.parse(rendered) == turns
-    assert template.tokenizer.decode(ids.tolist(), False) == rendered
+    assert encoder.tokenizer.decode(ids.tolist(), False) == rendered
     learned = [text for role, text in turns if role == "assistant" and text]
-    assert template.masked_texts(ids.tolist(), mask) == learned
-    specials = template.tokenizer.get_added_tokens_decoder()
+    assert template.masked_texts(encoder.tokenizer, ids, mask) == learned
+    specials = encoder.tokenizer.get_added_tokens_decoder()
     assert sum(token in specials for token in ids.tolist()) == 3 * len(turns)
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(TEXTS, max_size=3))
+def test_ids_and_offsets_are_the_tokenizer_s_own(encoder, texts):
+    for text, (ids, starts, stops) in zip(texts, encoder.encode_with_offsets(texts), strict=True):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False)
+        assert (ids.tolist(), list(zip(starts, stops))) == (expected.ids, expected.offsets)
+
+
+def test_a_tokenizer_of_another_kind_is_aligned_too():
+    template, tokenizer = load_template(tokens.tokenizer_path("word_bpe_49k.json"))
+    turns = [("user", "Anyone there?"), ("assistant", "yes")]
+    [(_, ids, mask)] = template.encode(tokens.Encoder(tokenizer, True), [turns], ["assistant"])
+    assert ids[mask].tolist() == tokenizer.encode("yes", add_special_tokens=False).ids
+
+
 def test_control_strings_are_escaped(template):
     rendered, _ = template.render([("user", r"\### Assistant: </turn> ok")])
     assert rendered == r"<turn>user<text>\\### Assistant: <\/turn> ok</turn>"
 
 
-def test_odd_turns_have_a_defined_order(spark, template):
+def test_odd_turns_have_a_defined_order(spark, tokenizer_path, template, encoder):
     long = prose(1, 30_000)
     rows = [
         (1, None, "user", "last"),
@@ -53,7 +74,7 @@ def test_odd_turns_have_a_defined_order(spark, template):
         (1, -1, None, "first"),
         (None, 0, "assistant", long),
     ]
-    formatted = format_conversations(conversations(spark, rows), template)
+    formatted = format_conversations(conversations(spark, rows), tokenizer_path)
     found = {row.conv_id: row for row in formatted.collect()}
     assert template.parse(found[1].text) == [
         ("", "first"),
@@ -62,20 +83,20 @@ def test_odd_turns_have_a_defined_order(spark, template):
         ("user", "last"),
     ]
     assert not any(found[1].loss_mask)
-    assert template.masked_texts(found[None].input_ids, found[None].loss_mask) == [long]
+    assert template.masked_texts(encoder.tokenizer, *found[None][-2:]) == [long]
 
 
-def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, template):
+def test_the_parts_of_a_huge_conversation_add_up(spark, tokenizer_path, template, encoder):
     turns = [("assistant" if n % 2 else "user", prose(n, 10)) for n in range(300)]
     rows = [(1, 1000 * n, *turn) for n, turn in enumerate(turns)] + [(2, 10**9, "user", "hi")]
-    formatted = format_conversations(conversations(spark, rows), template, part_bytes=4000)
+    formatted = format_conversations(conversations(spark, rows), tokenizer_path, part_bytes=4000)
     *parts, short = formatted.orderBy("conv_id", "part").collect()
-    rendered, ids, mask = template.encode(turns, ["assistant"])
+    [(rendered, ids, mask)] = template.encode(encoder, [turns], ["assistant"])
     assert len(parts) > 5 and (short.conv_id, short.part) == (2, 0)
     assert "".join(part.text for part in parts) == rendered
     assert [token for part in parts for token in part.input_ids] == ids.tolist()
     assert [flag for part in parts for flag in part.loss_mask] == mask.tolist()
 
 
-def test_an_empty_table_gives_no_rows(spark, template):
-    assert format_conversations(conversations(spark, []), template).isEmpty()
+def test_an_empty_table_gives_no_rows(spark, tokenizer_path):
+    assert format_conversations(conversations(spark, []), tokenizer_path).isEmpty()

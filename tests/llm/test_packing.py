@@ -44,17 +44,18 @@ def placed_lengths(plan: dict) -> Counter:
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
 def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [unpacked(ids) for ids in encoder.encode([text.encode() for text in texts])] == expected
+    assert [unpacked(ids) for ids in encoder.encode(texts)] == expected
 
 
-def test_malformed_bytes_are_encoded_as_replacement_characters(tokenizer, encoder):
-    [ids] = encoder.encode([b"a \xff b\xe2 c"])
-    assert tokenizer.decode(unpacked(ids)) == b"a \xff b\xe2 c".decode(errors="replace")
+def test_malformed_bytes_are_encoded_as_replacement_characters(spark, tokenizer, tokenizer_path):
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61ff2062') AS text")
+    [piece] = packing.cut_pieces(docs, tokenizer_path, 64, end_id=2).collect()
+    assert tokenizer.decode(unpacked(piece.token_ids)[:-1]) == b"a\xff b".decode(errors="replace")
 
 
 def test_a_tokenizer_of_another_kind_encodes_whole_texts():
     other = tokens.load_tokenizer(tokens.tokenizer_path("word_bpe_49k.json"))
-    [ids] = tokens.Encoder(other).encode([b"It's  TWO words"])
+    [ids] = tokens.Encoder(other).encode(["It's  TWO words"])
     assert unpacked(ids) == other.encode("It's  TWO words", add_special_tokens=False).ids
 
 
