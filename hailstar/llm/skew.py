@@ -56,31 +56,15 @@ def join_salted(
 ) -> DataFrame:
     """Inner join of ``rows`` with ``groups``, a stored table with one row per value of ``keys``.
 
-    The column ``size`` of ``groups`` counts the rows with that value. A value with more than a
-    task's fair share is split by a hash of ``spread_by``, and its group row goes to every part.
-    Fewer values than there are shuffle partitions can be that large, which bounds the broadcast.
+    The column ``size`` of ``groups`` counts the rows with that value. A hot value is split by a
+    hash of ``spread_by``, and its group row goes to every part.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, largest = groups.select(F.sum(size), F.max(size)).head()
-    share = max((total or 0) / tasks, _LEAST_ROWS_PER_SALT)
-    if (largest or 0) <= share:
-        return rows.join(groups, list(keys))
-
-    hot = (
-        groups.where(F.col(size) > share)
-        .groupBy(F.xxhash64(*keys).alias("hot_key"))
-        .agg(F.ceil(F.max(size) / share).alias("salts"))
-    )
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("hot_key", F.xxhash64(*keys))
-        return marked.join(F.broadcast(hot), "hot_key", "left").fillna({"salts": 1})
-
-    one_salt = F.pmod(F.xxhash64(*spread_by), F.col("salts"))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1))
-    return (
-        with_salts(rows)
-        .select(*rows.columns, one_salt.alias("salt"))
-        .join(with_salts(groups).select(*groups.columns, every_salt.alias("salt")), [*keys, "salt"])
-        .drop("salt")
-    )
+    key_hash, salts = f"xxhash64({', '.join(keys)})", F.lit(1)
+    share = _fair_share(groups, F.sum(size))
+    hot = groups.where(F.col(size) > share).selectExpr(f"ceil(log2({size} / {share}))", key_hash)
+    for power, rows_of_power in groupby(sorted(hot.collect()), itemgetter(0)):
+        hashes = ", ".join(f"{value}L" for _, value in rows_of_power)
+        salts = F.when(F.expr(f"{key_hash} IN ({hashes})"), 2**power).otherwise(salts)
+    with_one_salt = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    with_every_salt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_one_salt.join(with_every_salt, [*keys, "salt"]).drop("salt")
