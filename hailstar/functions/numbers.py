@@ -15,8 +15,14 @@ def to_integer(value: str, type_name: str = "INT") -> Column:
 
 
 def to_decimal(value: str, scale: int) -> Column:
-    """Round a double as written, so 1.005 becomes 1.01; NaN and overflow give null."""
-    return F.expr(f"try_cast({value} AS DECIMAL(18, {scale}))")
+    """Round a double as written, so 1.005 becomes 1.01; NaN and overflow give null.
+
+    Nearly all amounts have few enough places already, and skip the cast that prints them.
+    """
+    kind, units = f"DECIMAL(18, {scale})", f"rint(({value}) * {10**scale})"
+    is_plain = f"{units} / {10**scale} = ({value}) AND abs({units}) < 1e9"
+    from_units = f"CAST(try_cast({units} AS INT) * 1e-{scale}BD AS {kind})"
+    return F.expr(f"IF({is_plain}, {from_units}, try_cast({value} AS {kind}))")
 
 
 def money_total(amount: str) -> Column:

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from hailstar.functions import numbers
 from hailstar.months import Month
 from hailstar.services import GREEN, YELLOW, Limit, period_limits
 from hailstar.silver.trips import clean_trips
@@ -119,3 +120,12 @@ def test_limits_can_be_replaced(spark):
     raw = feeds(spark, [trip(fare_amount=200), trip("2024-04-01")])[YELLOW]
     assert records(clean_trips(raw, service).select("fare_amount")) == [(200,)]
     assert service == YELLOW != GREEN
+
+
+@pytest.mark.parametrize("scale", [2, 3])
+def test_plain_amounts_convert_exactly_as_the_general_cast_converts_them(spark, scale):
+    extremes = "double('NaN'), double('-inf'), -0D, 1e20D, NULL"
+    amounts = f"id / 100D, id / 1000D, id / 7D, id * 0.001D, id * 1000.001D, {extremes}"
+    rows = spark.range(-20_000, 20_000).selectExpr(f"explode(array({amounts})) AS amount")
+    general = rows.amount.try_cast(f"DECIMAL(18, {scale})")
+    assert rows.where(~numbers.to_decimal("amount", scale).eqNullSafe(general)).isEmpty()
