@@ -12,16 +12,22 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailstar.operators.layout import tasks_for
 from hailstar.sources import scratch
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
+def store_compactly(rows: DataFrame) -> DataFrame:
+    """Store shuffled rows in as many files as their input needs, however wide the shuffle was."""
+    return scratch.materialize(rows.coalesce(tasks_for(rows)))
+
+
 def ranked(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Store ``rows`` with a unique ``rank`` that rises with ``order``, though with gaps."""
     in_order = rows.orderBy(*order)
-    return scratch.materialize(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    return store_compactly(in_order.withColumn("rank", F.monotonically_increasing_id()))
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

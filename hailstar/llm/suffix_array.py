@@ -39,7 +39,7 @@ def _stretches(symbols: DataFrame, min_length: int) -> DataFrame:
     """
     repeated = _with_rank(scratch.materialize(symbols), ["symbol"], least_count=2)
     stretch = Window.partitionBy(*KEY, "stretch")
-    return scratch.materialize(
+    return ordering.store_compactly(
         repeated.repartition(*KEY)
         .distinct()
         .withColumn("stretch", F.col("position") - F.row_number().over(_in_text_order()))
@@ -67,7 +67,7 @@ def _by_prefix_doubling(stretches: DataFrame) -> DataFrame:
     while span < longest:
         goes_on = F.col("remaining") > span
         tail = F.when(goes_on, F.lead("rank", span).over(_in_text_order())).otherwise(-1)
-        halves = scratch.materialize(
+        halves = ordering.store_compactly(
             suffixes.withColumn("tail", tail).withColumnRenamed("rank", "head")
         )
         settled.append(halves.where(F.col("length") <= span))
@@ -90,7 +90,7 @@ def _with_lcp_bounds(suffixes: DataFrame) -> DataFrame:
         F.struct(*_SUFFIX, "remaining", "before", "path").alias("other"),
     )
     agreeing = "array_size(filter(zip_with(path, other.path, (a, b) -> a = b), same -> same))"
-    return scratch.materialize(
+    return ordering.store_compactly(
         suffixes.join(previous, "index", "left")
         .withColumn("limit", F.expr(f"shiftleft(1L, coalesce({agreeing}, 0))"))
         .selectExpr(
@@ -138,7 +138,7 @@ def suffix_array(symbols: DataFrame, min_length: int = 1) -> DataFrame:
     # Where a common prefix ends never moves back along a text, and stays put at reducible pairs.
     reach = F.expr("position + if(reducible, low, coalesce(mismatch, high))")
     lcp = F.max(reach).over(_in_text_order()) - F.col("position")
-    return scratch.materialize(
+    return ordering.store_compactly(
         pairs.join(_first_mismatches(pairs, stretches), "index", "left").select(
             *_SUFFIX, "index", "block", lcp.alias("lcp")
         )
@@ -153,7 +153,7 @@ def repeats(suffixes: DataFrame, min_length: int) -> DataFrame:
     """
     opens = F.col("lcp") < min_length
     members = ordering.with_running_max(suffixes, "interval", F.when(opens, F.col("index")))
-    intervals = scratch.materialize(
+    intervals = ordering.store_compactly(
         members.groupBy("interval")
         .agg(
             F.count("*").alias("copies"),

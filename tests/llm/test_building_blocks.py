@@ -34,10 +34,11 @@ def test_a_hot_key_gets_its_aggregate_without_meeting_in_one_task(spark, as_on_a
     assert max(Counter(row[2] for row in found).values()) < 2000
 
 
-def test_row_numbers_and_running_maxima_carry_across_blocks(spark, as_on_a_cluster):
+def test_row_numbers_and_running_maxima_carry_across_blocks(spark, configure, as_on_a_cluster):
+    configure("spark.sql.shuffle.partitions", 20)
     rows = ordering.numbered(spark.range(100).selectExpr("id * 37 % 100 AS value"), ["value"])
     marked = ordering.with_running_max(rows, "mark", F.expr("if(value IN (3, 90), value, NULL)"))
-    assert rows.select("block").distinct().count() == 4
+    assert rows.select("block").distinct().count() == 20 > len(rows.inputFiles())
     assert sorted(records(marked.select("value", "index", "mark"))) == [
         (n, n, 0 if n < 3 else 3 if n < 90 else 90) for n in range(100)
     ]
