@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from hailstar.llm import documents, suffix_array
 from hailstar.llm.documents import KEY
+from hailstar.sources import scratch
 
 _LINE_ID_BYTES = 16
+_BYTES_PER_RUN = 48
 
 
 def _has_content(line: Column) -> Column:
@@ -47,7 +49,9 @@ def _later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, broadcast_bytes: int = 64 << 20
+) -> DataFrame:
     """Delete every run of ``min_lines`` lines or more that also starts earlier in the corpus.
 
     Returns ``(doc_id, text, n_lines, n_removed, removed_runs)`` for every row; ``removed_runs``
@@ -58,10 +62,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     orders rows that share an id. Blank lines don't count or break a run, and go only if the lines
     on both sides do. A null text stays null and has no lines; an empty one has one. A repeated row
     is not a copy of itself: each repeat gets the same answer. An empty table gives no rows.
+
+    The texts are shuffled only if the ranges to delete measure over ``broadcast_bytes``.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     docs = docs.select("doc_id", "text")
+    later, measured = scratch.materialize_measured(
+        _later_copies(docs, min_lines), size=F.sum(F.size("runs") + 1) * _BYTES_PER_RUN
+    )
+    fits = (measured["size"] or 0) <= broadcast_bytes
     numbers = F.transform("lines", lambda line, number: F.when(_has_content(line), number))
     removed = """transform(
         coalesce(runs, array()),
@@ -70,7 +80,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         array_prepend(removed_runs.stop, 0), array_append(removed_runs.start, array_size(lines)),
         (start, stop) -> slice(lines, start + 1, stop - start)))"""
     return (
-        documents.attach(docs, _later_copies(docs, min_lines))
+        documents.attach(docs, F.broadcast(later) if fits else later)
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("numbers", F.when(F.col("runs").isNotNull(), F.array_compact(numbers)))
         .withColumn("removed_runs", F.expr(removed))

@@ -50,14 +50,14 @@ def test_suffix_order_and_common_prefixes_match_brute_force(spark, as_on_a_clust
     ]
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
-def test_removal_matches_brute_force(spark, min_lines):
+@pytest.mark.parametrize(("min_lines", "broadcast_bytes"), [(1, 1 << 20), (3, 0)])
+def test_removal_matches_brute_force(spark, as_on_a_cluster, min_lines, broadcast_bytes):
     draw = random.Random(min_lines)
     rows = [
         (n, "\n".join(draw.choices(["a", "b", "c", "", " ", f"only {n}"], k=draw.randint(1, 8))))
         for n in range(60)
     ]
-    cleaned = remove_repeated_lines(documents(spark, rows), min_lines)
+    cleaned = remove_repeated_lines(documents(spark, rows), min_lines, broadcast_bytes)
     assert_same_records(records(cleaned.drop("removed_runs")), brute_force(rows, min_lines))
 
 
