@@ -105,7 +105,8 @@ def _turn_bytes() -> Column:
 def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
     """Number the ``part`` of each turn: 0, unless its conversation is longer than ``part_bytes``.
 
-    Such a conversation is cut into equal ranges of its turn numbers, which needs no sort.
+    Such a conversation isn't ``whole``: it is cut into equal ranges of its turn numbers, which
+    needs no sort.
     """
     long_ones = as_lookup(
         turns.groupBy(F.col("conv_id").alias("long_id"))
@@ -118,7 +119,7 @@ def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
     )
     part = "coalesce(floor(parts * (turn - first) / (last - first + 1)), parts, 0)"
     return turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
-        *turns.columns, F.expr(part).alias("part")
+        *turns.columns, F.expr(part).alias("part"), F.col("parts").isNull().alias("whole")
     )
 
 
@@ -129,11 +130,11 @@ def format_conversations(
     part_bytes: int = 1 << 20,
     markers: Sequence[str] = MARKERS,
 ) -> DataFrame:
-    """``(conv_id, part, text, input_ids, loss_mask)`` from rows of ``(conv_id, turn, role, text)``.
+    """``(conv_id, part, whole, text, input_ids, loss_mask)`` from ``(conv_id, turn, role, text)``.
 
-    The mask covers the texts of ``loss_roles`` and nothing else. A conversation is one row, with
-    ``part`` 0. One of over ``part_bytes`` is split between turns so that it needn't fit in a task;
-    joined in order, its parts are exactly what that one row would be.
+    The mask covers the texts of ``loss_roles`` and nothing else. A conversation is one ``whole``
+    row, with ``part`` 0. One of over ``part_bytes`` is split between turns so that it needn't fit
+    in a task; joined in order, its parts are exactly what that one row would be.
 
     Turns are ordered by number, nulls last, and ties by role and text. Repeated rows all appear.
     Null roles and texts are empty, and rows with a null id form one conversation. Other columns are
@@ -147,7 +148,7 @@ def format_conversations(
     in_order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     parts = (
         _with_part(turns, part_bytes)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "whole")
         .agg(
             F.sort_array(F.collect_list(in_order)).alias("turns"),
             F.sum(_turn_bytes()).alias("size"),
@@ -161,10 +162,11 @@ def format_conversations(
             [(tasks.decoded(turn["role"]), tasks.decoded(turn["text"])) for turn in own]
             for own in some["turns"].to_pylist()
         ]
-        return [some["conv_id"], some["part"], *zip(*template.encode(encoder(), said, loss_roles))]
+        encoded = template.encode(encoder(), said, loss_roles)
+        return [some["conv_id"], some["part"], some["whole"], *zip(*encoded)]
 
     schema = (
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part BIGINT, "
-        "text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+        "whole BOOLEAN, text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
     )
     return tasks.map_slices(parts, format_parts, schema, 4 << 20, measure=itemgetter("size"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hailstar.llm import tokens
 from hailstar.llm.chat import ChatTemplate, format_conversations, load_template
+from hailstar.llm.chat_audit import conversation_digests
 from hailstar.sources.literals import literal_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -93,10 +96,38 @@ def test_the_parts_of_a_huge_conversation_add_up(spark, tokenizer_path, template
     *parts, short = formatted.orderBy("conv_id", "part").collect()
     [(rendered, ids, mask)] = template.encode(encoder, [turns], ["assistant"])
     assert len(parts) > 5 and (short.conv_id, short.part) == (2, 0)
+    assert short.whole and not any(part.whole for part in parts)
     assert "".join(part.text for part in parts) == rendered
     assert [token for part in parts for token in part.input_ids] == ids.tolist()
     assert [flag for part in parts for flag in part.loss_mask] == mask.tolist()
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 2000, 1])
+def test_digests_do_not_depend_on_the_parts(spark, tokenizer_path, template, part_bytes):
+    said = {
+        1: [("assistant" if n % 2 else "user", prose(n, 10)) for n in range(100)],
+        2: [("user", "")],
+        None: [("assistant", "é😀 </turn> \\")] * 2,
+    }
+    rows = [(conv_id, n, *turn) for conv_id, turns in said.items() for n, turn in enumerate(turns)]
+    table = conversations(spark, rows)
+    formatted = format_conversations(table, tokenizer_path, part_bytes=part_bytes)
+    found = conversation_digests(formatted.selectExpr("*", "0 AS listing"), tokenizer_path)
+    assert found.count() == len(said)
+    for conv_id, *values in found.collect():
+        turns = said[conv_id]
+        listing = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert values == [
+            len(turns),
+            sha256(listing.encode()).hexdigest(),
+            len(learned),
+            sha256(learned.encode()).hexdigest(),
+            len(template.render(turns)[0]),
+        ]
+
+
 def test_an_empty_table_gives_no_rows(spark, tokenizer_path):
-    assert format_conversations(conversations(spark, []), tokenizer_path).isEmpty()
+    formatted = format_conversations(conversations(spark, []), tokenizer_path)
+    assert formatted.isEmpty()
+    assert conversation_digests(formatted, tokenizer_path).isEmpty()
