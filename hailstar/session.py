@@ -17,6 +17,8 @@ DEFAULTS = {
     # it is compiled, and the JVM takes seconds to compile it. Narrow stages are still fused.
     "spark.sql.codegen.maxFields": "12",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A megabyte of Parquet is some 45,000 trips to clean, far more work than opening a file.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task usually holds one or two months, so it can write them without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
