@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
@@ -22,9 +23,9 @@ _CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?")
 _TOKEN = re.compile(r"[^\W_]+|[,\"“”„«»]")
 _STEM_LENGTHS = range(4, 8)
 
-# The model behind a learned weight: one term in _PRIOR_ODDS is an insult, and an insult is
-# _RATE_RATIO times as frequent in toxic text as in other text.
-_PRIOR_ODDS, _RATE_RATIO = 1000, 100
+# The model behind a learned weight: the odds that any term is an insult, the odds for a word with
+# an insulting stem, and how many times as frequent an insult is in toxic text as in other text.
+_PRIOR_ODDS, _ODDS_UNDER_STEM, _RATE_RATIO = 0.001, 100, 100
 _LEAST_OBSERVED_RATIO = 15
 _LEAST_WEIGHT = 0.1
 
@@ -36,13 +37,20 @@ def _normalised(text: bytes) -> str:
     return tasks.decoded(text).lower().replace("n't", " not").replace("n’t", " not")
 
 
-def _terms(word: str) -> list[str]:
-    """A word, and the stems that it continues; those end in an asterisk."""
-    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length < len(word))]
+def _stems(word: str) -> Iterator[tuple[str, str]]:
+    """The stems that a word continues, marked by an asterisk, each with the letter that follows."""
+    return ((f"{word[:length]}*", word[length]) for length in _STEM_LENGTHS if length < len(word))
+
+
+def _stem_weight(word: str, insults: Mapping[str, float]) -> float:
+    return max((insults.get(stem, 0.0) for stem, _ in _stems(word)), default=0.0)
 
 
 class ToxicityModel:
-    """The grammar with its lexicon. ``insults`` adds words and stems, weighted from 0 to 1."""
+    """The grammar with its lexicon.
+
+    ``insults`` adds words and stems, weighted from 0 to 1. A word's own entry overrides its stems'.
+    """
 
     def __init__(self, insults: Mapping[str, float] | None = None):
         self.insults = dict(insults or {})
@@ -60,7 +68,7 @@ class ToxicityModel:
     def _symbol(self, word: str) -> tuple[str, float]:
         if word in self._classes:
             return self._classes[word], 1.0
-        weight = max(self.insults.get(term, 0.0) for term in _terms(word))
+        weight = self.insults[word] if word in self.insults else _stem_weight(word, self.insults)
         return (INSULT, weight) if weight else (WORD, 1.0)
 
     def matched_clauses(self, text: bytes) -> Iterator[tuple[str, float]]:
@@ -82,8 +90,8 @@ class ToxicityModel:
         return odds / (1 + odds)
 
 
-def _sightings(texts: Sequence[bytes]) -> dict[str, int]:
-    """How often each term is seen independently.
+def _sightings(texts: Sequence[bytes]) -> Counter[str]:
+    """How often each word is seen independently.
 
     A word counts once per text, and only between neighbours that it hasn't had before, so neither
     copies of a text nor repetition within one can make it look typical.
@@ -97,29 +105,55 @@ def _sightings(texts: Sequence[bytes]) -> dict[str, int]:
         distinct, first = np.unique(codes, return_index=True)
         in_contexts.append(distinct << 32 | neighbours[first])
     counts = np.bincount(np.unique(np.concatenate(in_contexts)) >> 32, minlength=len(numbers))
-    sightings: dict[str, int] = {}
-    for word, count in zip(numbers, counts.tolist()):
-        for term in _terms(word):
-            sightings[term] = sightings.get(term, 0) + count
-    return sightings
+    return Counter(dict(zip(numbers, counts.tolist())))
+
+
+def _continuations(sightings: Mapping[str, int]) -> defaultdict[str, Counter[str]]:
+    """For each stem, how often each letter is seen after it."""
+    letters: defaultdict[str, Counter[str]] = defaultdict(Counter)
+    for word, count in sightings.items():
+        for stem, letter in _stems(word):
+            letters[stem][letter] += count
+    return letters
 
 
 def learn_insults(examples: Sequence[Example]) -> dict[str, float]:
-    """The terms that mark toxic examples, each with the probability that this is no accident."""
+    """The words and stems that mark toxic examples, with the probability that this is no accident.
+
+    A stem must stand out without its commonest continuation, so "pathetic" alone says nothing about
+    "paths". A word that the examples show to be harmless gets a low weight despite its stem.
+    """
     toxic = _sightings([text for text, label in examples if label])
     clean = _sightings([text for text, label in examples if not label])
     if not toxic or not clean:
         return {}
-    chance = sum(toxic.values()) / sum(clean.values())
+    chance = toxic.total() / clean.total()
     per_clean = math.log((1 + chance) / (1 + _RATE_RATIO * chance))
     per_toxic = math.log(_RATE_RATIO) + per_clean
-    insults = {}
-    for term, hits in toxic.items():
-        misses = clean.get(term, 0)
-        if hits >= _LEAST_OBSERVED_RATIO * chance * misses:
-            log_odds = hits * per_toxic + misses * per_clean - math.log(_PRIOR_ODDS)
-            insults[term] = (1 + math.tanh(log_odds / 2)) / 2
-    return {term: weight for term, weight in insults.items() if weight >= _LEAST_WEIGHT}
+
+    def probability(hits: int, misses: int, prior_odds: float) -> float:
+        log_odds = hits * per_toxic + misses * per_clean + math.log(prior_odds)
+        return (1 + math.tanh(log_odds / 2)) / 2
+
+    def outstanding(evidence: Iterable[tuple[str, int, int]]) -> dict[str, float]:
+        weights = (
+            (term, probability(hits, misses, _PRIOR_ODDS))
+            for term, hits, misses in evidence
+            if hits >= _LEAST_OBSERVED_RATIO * chance * misses
+        )
+        return {term: weight for term, weight in weights if weight >= _LEAST_WEIGHT}
+
+    in_clean = _continuations(clean)
+    stems = outstanding(
+        (stem, letters.total() - max(letters.values()), in_clean[stem].total())
+        for stem, letters in _continuations(toxic).items()
+    )
+    words = outstanding((word, hits, clean[word]) for word, hits in toxic.items())
+    for word in toxic.keys() | clean.keys():
+        if inherited := _stem_weight(word, stems):
+            supported = inherited * probability(toxic[word], clean[word], _ODDS_UNDER_STEM)
+            words[word] = max(words.get(word, 0.0), supported)
+    return stems | words
 
 
 def fit(

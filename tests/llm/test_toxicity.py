@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hailstar.llm import toxicity
+from hailstar.llm.sampling import Example
 from hailstar.llm.transducers import Transducer
 from tests.compare import assert_same_records, records
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose, words
@@ -73,6 +74,23 @@ def test_insults_are_learned_from_labels_but_not_from_copies(spark):
     assert model.score(b"an innocent bystander and an innocent bystander") == 0
 
 
+@pytest.mark.parametrize(
+    ("word", "insulting"),
+    [("plonkus", True), ("plonked", False), ("grobzed", True), ("grobery", False)],
+)
+def test_a_stem_is_learned_from_several_words_and_spares_harmless_ones(word, insulting):
+    draw, vocabulary = random.Random(3), [*words(3, 1000), "grobery"]
+    slurs = ["plonkus", "grobnik", "grobber", "grobling", "grobish"]
+
+    def example(toxic: bool) -> Example:
+        own = draw.choices(vocabulary, k=60) + draw.choices(slurs, k=3 * toxic)
+        return Example(" ".join(draw.sample(own, len(own))).encode(), toxic)
+
+    examples = [example(n % 5 == 0) for n in range(200)]
+    model = toxicity.ToxicityModel(toxicity.learn_insults(examples))
+    assert (model.score(f"you {word}".encode()) >= 0.7) == insulting
+
+
 def test_odd_rows_score_zero_and_stay(spark, odd_docs):
     model = toxicity.fit(odd_docs, labels(spark, [(901, 1), (906, 0), (906, None), (None, 1)]))
     scored = toxicity.score_toxicity(odd_docs, model).select("doc_id", "text", "score")
