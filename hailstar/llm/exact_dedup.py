@@ -99,8 +99,15 @@ def find_copies(
     An empty table gives no rows.
     """
     alone, suspects, verified = _groups(docs, keep, fan_in, digest)
+    # Where the merge has shown that no two texts share a digest, the texts needn't travel again.
+    collisions = verified.groupBy("digest").count().where("count > 1")
+    group = ["digest"] if collisions.isEmpty() else ["digest", "text"]
     members = join_salted(
-        suspects.drop("text_hash"), verified, ["digest", "text"], "group_size", ["doc_id"]
+        suspects.select("doc_id", *group),
+        verified.select(*group, "keep_id", "group_size"),
+        group,
+        "group_size",
+        ["doc_id"],
     )
     columns = ("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
     alone = alone.withColumn("doc_id", F.col("keep_id"))
