@@ -2,6 +2,7 @@
 
 Equal fingerprints are merged first. The distinct ones are sharded by groups of their bits so that
 any two within the radius share a shard, and each shard is built into BK-trees of bounded size.
+A crowded shard is divided into cells, and only the trees of adjacent cells are searched.
 The trees are broadcast to the searches if their measured size allows, and shuffled otherwise.
 """
 
@@ -10,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hailstar.llm import bk_tree, documents, tasks
+from hailstar.llm import bk_tree, documents, ordering, tasks
 from hailstar.llm.components import connected_components
 from hailstar.llm.documents import KEY
 from hailstar.llm.skew import join_salted, with_group_values
@@ -26,7 +28,8 @@ from hailstar.sources import scratch
 BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-_BYTES_PER_TREE_ROW = 64
+_BYTES_PER_TREE_ROW = 96
+_PLACE, _RANK = ["shard", "cell", "part"], "struct(parts, cell, part)"
 
 
 def _signed(value: int) -> int:
@@ -63,25 +66,71 @@ def shard_masks(radius: int) -> list[int]:
     return [_signed(one | other) for one, other in combinations(groups, 2)]
 
 
-def _build(shard: int, part: int, fingerprints: list[int]) -> Iterator[tuple]:
-    yield shard, part, bk_tree.build(sorted({value % (1 << BITS) for value in fingerprints}))
+def _build(*row: Any) -> Iterator[tuple]:
+    *place, fingerprints = row
+    yield *place, bk_tree.build(sorted({value % (1 << BITS) for value in fingerprints}))
 
 
-def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """``(shard, part, tree)`` for shards of several fingerprints; large ones have many parts."""
+def _cells(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """Store each fingerprint with every ``shard`` that it isn't alone in, and its ``cell`` there.
+
+    The bits that the shard leaves free are dealt into ``width`` groups, enough for about a tree per
+    cell, and the cell's number is their parities. A differing bit flips one parity, so the cells of
+    two fingerprints differ in no more bits than they do.
+    """
+    masks = shard_masks(radius)
     shards = (
         F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("bigint")))
-        for number, mask in enumerate(shard_masks(radius))
+        for number, mask in enumerate(masks)
     )
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
-    parts = (
+    entries = fingerprints.select(
+        "fingerprint", F.posexplode(F.array(*shards)).alias("mask", "shard")
+    )
+    free = (", ".join(str(bit) for bit in range(BITS) if not mask >> bit & 1) for mask in masks)
+    parities = f"""aggregate(
+        transform(
+            array({", ".join(f"array({bits})" for bits in free)})[mask],
+            (bit, place) -> shiftleft(bigint(getbit(fingerprint, bit)), place % width)),
+        0L, (cell, flip) -> cell ^ flip)"""
+    return ordering.store_compactly(
         with_group_values(entries, ["shard"], ["fingerprint"], count=F.count("*"))
         .where("count > 1")
-        .groupBy("shard", part.alias("part"))
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+        .withColumn("width", F.expr(f"int(greatest(ceil(log2(count / {tree_size})), 0))"))
+        .selectExpr("fingerprint", "shard", "width", f"if(width = 0, 0L, {parities}) AS cell")
+    )
+
+
+def shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """One ``tree`` per cell, or per ``part`` of it where the parities leave too many in one."""
+    cells = _cells(fingerprints, radius, tree_size)
+    parts = (
+        with_group_values(cells, ["shard", "cell"], ["fingerprint"], count=F.count("*"))
+        .withColumn("parts", F.ceil(F.col("count") / tree_size))
+        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
+        .groupBy(*_PLACE, "width", "parts")
+        .agg(F.collect_list("fingerprint"))
+    )
+    schema = "shard BIGINT, cell BIGINT, part BIGINT, width INT, parts BIGINT, tree BINARY"
+    return tasks.expand_rows(parts, _build, schema)
+
+
+def visits(trees: DataFrame, radius: int) -> DataFrame:
+    """Address each tree's fingerprints, as ``queries``, to the trees of cells within ``radius``.
+
+    A ``visitor`` knows only how many parts its own cell has, which is enough to reach every tree
+    that ranks no higher than it does.
+    """
+    near_cells = f"""aggregate(
+        slice(sequence(0, width), 1, width), array(cell),
+        (found, bit) -> found || transform(
+            filter(found, near -> bit_count(near ^ cell) < {radius}),
+            near -> near ^ shiftleft(1L, bit)))"""
+    return (
+        trees.withColumn("visitor", F.expr(_RANK))
+        .withColumn("cell", F.explode(F.expr(near_cells)))
+        .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .select(*_PLACE, "visitor", F.col("tree").alias("queries"))
     )
-    return tasks.expand_rows(parts, _build, "shard BIGINT, part BIGINT, tree BINARY")
 
 
 def _search(queries: bytes, packed: bytes, radius: int) -> Iterator[tuple[int, int]]:
@@ -107,18 +156,19 @@ def link_fingerprints(
     """Links ``(a, b)`` that connect exactly what the pairs within ``radius`` bits connect.
 
     ``fingerprints`` is a stored table of distinct values. A tree holds about ``tree_size`` of them
-    at most, and is searched for those of its own and every later part of its shard.
+    at most. Of two trees that could hold a link, the lower is searched for the higher's values.
     """
     trees, measured = scratch.materialize_measured(
-        _shard_trees(fingerprints, radius, tree_size),
+        shard_trees(fingerprints, radius, tree_size),
         size=F.sum(F.length("tree") + _BYTES_PER_TREE_ROW),
     )
-    queries = trees.selectExpr("shard", "tree AS queries", "explode(sequence(0L, part)) AS part")
     fits = (measured["size"] or 0) <= broadcast_bytes
     searches = (
-        queries.join(F.broadcast(trees) if fits else trees, ["shard", "part"])
+        visits(trees, radius)
+        .repartition(tasks_for(trees), *_PLACE)
+        .join(F.broadcast(trees) if fits else trees, _PLACE)
+        .where(f"visitor >= {_RANK}")
         .select("queries", "tree")
-        .repartition(tasks_for(trees), "queries", "tree")
     )
     return tasks.expand_rows(searches, partial(_search, radius=radius), "a BIGINT, b BIGINT", 8192)
 

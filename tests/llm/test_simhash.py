@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from hailstar.llm import bk_tree, simhash
+from hailstar.sources import scratch
 from hailstar.sources.literals import literal_rows
 from tests.compare import assert_same_records, records
 from tests.llm.corpus import ODD_ROWS, documents, split_words, with_clashing_columns, words
@@ -62,6 +63,15 @@ def test_crowded_shards_lose_no_link(spark, as_on_a_cluster, broadcast_bytes):
     assert classes(values, links) == expected and 1 < len(set(expected.values())) < 100
 
 
+def test_searches_of_a_crowded_shard_grow_far_slower_than_its_pairs_of_trees(spark):
+    free_bits = ~simhash.shard_masks(2)[0]
+    crowd = spark.range(40_000).selectExpr(f"xxhash64(id) & {free_bits}L AS fingerprint").distinct()
+    trees = scratch.materialize(simhash.shard_trees(scratch.materialize(crowd), 2, 64))
+    crowded = trees.where("width = 10")
+    assert crowded.count() >= 1000
+    assert simhash.visits(crowded, 2).count() < 60 * crowded.count()
+
+
 def test_components_match_brute_force_and_one_row_of_each_stays(spark):
     rows = [*ODD_ROWS]
     for family in range(3):
