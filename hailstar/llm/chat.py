@@ -8,23 +8,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hailstar.llm import tasks, tokens
 from hailstar.operators.combine import as_lookup
+from hailstar.operators.layout import tasks_for
 
 Turns = Sequence[tuple[str, str]]
 
 MARKERS = ("<turn>", "<text>", "</turn>")
 
-_BYTES_PER_TURN = 32
+_BYTES_PER_TURN, _BOUND_BYTES, _SLICE_BYTES = 32, 64, 4 << 20
 
 
 class ChatTemplate:
@@ -98,28 +101,22 @@ def load_template(
     return ChatTemplate(markers, (token.content for token in added if token.special)), tokenizer
 
 
-def _turn_bytes() -> Column:
-    return F.length("role") + F.length("text") + _BYTES_PER_TURN
-
+def _whole_conversations(turns: DataFrame) -> DataFrame:
+    """One row with the sorted ``turns`` of each conversation, which must be known to be short."""
+    in_order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
+    return turns.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(in_order)).alias("turns"), F.sum("size").alias("size")
+    )
 
-def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the ``part`` of each turn: 0, unless its conversation is longer than ``part_bytes``.
 
-    Such a conversation isn't ``whole``: it is cut into equal ranges of its turn numbers, which
-    needs no sort.
-    """
-    long_ones = as_lookup(
-        turns.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(
-            F.ceil(F.sum(_turn_bytes()) / part_bytes).alias("parts"),
-            F.min("turn").cast("double").alias("first"),
-            F.max("turn").cast("double").alias("last"),
-        )
-        .where("parts > 1")
-    )
-    part = "coalesce(floor(parts * (turn - first) / (last - first + 1)), parts, 0)"
-    return turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
-        *turns.columns, F.expr(part).alias("part"), F.col("parts").isNull().alias("whole")
+def _in_ranges(turns: DataFrame) -> DataFrame:
+    """The turns sorted across tasks of even size, each with a ``place`` that rises throughout."""
+    order = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "role")]
+    # Bounds of ranges are sampled, so they hold only as much of a text as it takes to part ties.
+    return (
+        turns.repartitionByRange(tasks_for(turns), *order, F.substring("text", 1, _BOUND_BYTES))
+        .sortWithinPartitions(*order, "text")
+        .withColumn("place", F.monotonically_increasing_id())
     )
 
 
@@ -134,7 +131,8 @@ def format_conversations(
 
     The mask covers the texts of ``loss_roles`` and nothing else. A conversation is one ``whole``
     row, with ``part`` 0. One of over ``part_bytes`` is split between turns so that it needn't fit
-    in a task; joined in order, its parts are exactly what that one row would be.
+    in a task, however its turns are numbered. The numbers of its parts rise with gaps; joined in
+    that order, they are exactly what that one row would be.
 
     Turns are ordered by number, nulls last, and ties by role and text. Repeated rows all appear.
     Null roles and texts are empty, and rows with a null id form one conversation. Other columns are
@@ -144,29 +142,36 @@ def format_conversations(
         "conv_id",
         "turn",
         *(F.coalesce(name, F.lit("")).cast("binary").alias(name) for name in ("role", "text")),
-    )
-    in_order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    parts = (
-        _with_part(turns, part_bytes)
-        .groupBy("conv_id", "part", "whole")
-        .agg(
-            F.sort_array(F.collect_list(in_order)).alias("turns"),
-            F.sum(_turn_bytes()).alias("size"),
-        )
-    )
+    ).withColumn("size", F.length("role") + F.length("text") + _BYTES_PER_TURN)
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("size").alias("total"))
+    long_ones = as_lookup(sizes.where(F.col("total") > part_bytes))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     template, tokenizer = load_template(tokenizer_path, markers)
     encoder = tokens.shared_encoder(turns.sparkSession, tokenizer, special_tokens=True)
 
-    def format_parts(some: pa.RecordBatch) -> list:
+    def encoded(parts: list[list[dict]]) -> Iterator[tuple]:
         said = [
             [(tasks.decoded(turn["role"]), tasks.decoded(turn["text"])) for turn in own]
-            for own in some["turns"].to_pylist()
+            for own in parts
         ]
-        encoded = template.encode(encoder(), said, loss_roles)
-        return [some["conv_id"], some["part"], some["whole"], *zip(*encoded)]
+        return zip(*template.encode(encoder(), said, loss_roles))
+
+    def format_whole(some: pa.RecordBatch) -> list:
+        parts = some["turns"].to_pylist()
+        return [some["conv_id"], [0] * len(parts), [True] * len(parts), *encoded(parts)]
+
+    def format_parts(some: pa.RecordBatch) -> list:
+        parts = [list(own) for _, own in groupby(some.to_pylist(), itemgetter("conv_id"))]
+        names = ([own[0][name] for own in parts] for name in ("conv_id", "place"))
+        return [*names, [False] * len(parts), *encoded(parts)]
 
     schema = (
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part BIGINT, "
         "whole BOOLEAN, text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
     )
-    return tasks.map_slices(parts, format_parts, schema, 4 << 20, measure=itemgetter("size"))
+    by_slices = partial(tasks.map_slices, schema=schema, measure=itemgetter("size"))
+    short = _whole_conversations(turns.join(long_ones, is_long, "left_anti"))
+    long = _in_ranges(turns.join(long_ones, is_long, "left_semi"))
+    return by_slices(short, format_whole, size=_SLICE_BYTES).union(
+        by_slices(long, format_parts, size=part_bytes)
+    )

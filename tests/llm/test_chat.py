@@ -102,6 +102,18 @@ def test_the_parts_of_a_huge_conversation_add_up(spark, tokenizer_path, template
     assert [flag for part in parts for flag in part.loss_mask] == mask.tolist()
 
 
+@pytest.mark.parametrize("numbers", [[*range(299), 10**15], [7] * 300, [None] * 300])
+def test_parts_stay_small_however_turns_are_numbered(spark, tokenizer_path, template, numbers):
+    turns = sorted(("user", prose(n % 100, 10)) for n in range(300))
+    rows = [(conv_id, n, *turn) for conv_id in (1, None) for n, turn in zip(numbers, turns)]
+    formatted = format_conversations(conversations(spark, rows), tokenizer_path, part_bytes=2000)
+    parts = formatted.select("conv_id", "part", "text").collect()
+    assert max(len(part.text) for part in parts) < 2200
+    for conv_id in (1, None):
+        own = sorted(part[1:] for part in parts if part.conv_id == conv_id)
+        assert template.parse("".join(text for _, text in own)) == turns
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 2000, 1])
 def test_digests_do_not_depend_on_the_parts(spark, tokenizer_path, template, part_bytes):
     said = {
