@@ -6,7 +6,8 @@ Each slice of the digest space has its own root, so runs never pile up in one ta
 one, a task holds at most ``fan_in`` entries of a text, however many copies there are.
 
 The tree is climbed twice. Bare digests go first. Rows whose digest proved to be shared climb it
-again with their texts, and at every level only entries equal byte for byte are merged.
+again with their texts, and at every level only entries equal byte for byte are merged. The other
+texts are shuffled only if the shared digests measure too much to be broadcast.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 
 from hailstar.llm import documents
 from hailstar.llm.skew import join_salted
+from hailstar.operators.combine import as_lookup
 from hailstar.sources import scratch
 
+BROADCAST_BYTES = 64 << 20
 _CHOICES = {"smallest": F.min, "largest": F.max}
 
 
@@ -77,7 +80,8 @@ def _groups(
     ).drop("doc_key")
     digests = _merge_runs(*_store_runs(rows.drop("text")), ["digest"], keep, fan_in)
 
-    shared = digests.where("group_size > 1").select("digest", "group_size")
+    repeated = digests.where("group_size > 1").select("digest", "group_size")
+    shared = as_lookup(repeated, BROADCAST_BYTES)
     suspects, runs = _store_runs(
         join_salted(rows, shared, ["digest"], "group_size", ["doc_id"]).drop("group_size")
     )

@@ -29,6 +29,12 @@ def test_groups_match_brute_force(spark, as_on_a_cluster, keep, choose, fan_in):
     assert not re.search("Python|Pandas|Arrow", final_plan(found))
 
 
+def test_too_many_shared_digests_to_broadcast_change_nothing(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BROADCAST_BYTES", 0)
+    found = exact_dedup.find_copies(documents(spark, ROWS, partitions=7))
+    assert_same_records(records(found.drop("digest")), brute_force(ROWS, min))
+
+
 def test_colliding_digests_never_merge_different_texts(spark):
     found = exact_dedup.find_copies(documents(spark, ROWS), digest=lambda text: F.length(text) % 3)
     assert_same_records(records(found.drop("digest")), brute_force(ROWS, min))
