@@ -50,7 +50,7 @@ def _later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, broadcast_bytes: int = 64 << 20
+    docs: DataFrame, min_lines: int = 1, broadcast_bytes: int = 64 << 20
 ) -> DataFrame:
     """Delete every run of ``min_lines`` lines or more that also starts earlier in the corpus.
 

@@ -27,7 +27,7 @@ from hailstar.sources.inputs import InputFolder
 THRESHOLD = 0.7
 KEPT_COPY = "largest"
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
-MIN_RUN_LINES, WINDOW_WORDS = 2, 35
+MIN_RUN_LINES, WINDOW_WORDS = 1, 35
 TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
 
 # The number of folds, and the fold that is never learned from.
@@ -74,7 +74,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without its runs of two or more lines that occur earlier in the corpus."""
+    """Each document without its runs of one or more lines that occur earlier in the corpus."""
     return line_dedup.remove_repeated_lines(_documents(spark, folder), MIN_RUN_LINES)
 
 

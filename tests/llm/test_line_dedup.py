@@ -11,7 +11,7 @@ from hailstar.llm import suffix_array
 from hailstar.llm.line_dedup import remove_repeated_lines
 from hailstar.sources.literals import literal_rows
 from tests.compare import assert_same_records, final_plan, records
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 def brute_force(rows: list[tuple], min_lines: int) -> list[tuple]:
@@ -69,7 +69,7 @@ def test_the_first_copy_stays_and_later_ones_go_as_maximal_runs(spark):
         (None, "login\nhelp"),
         (3, "x\nx\nx\nx"),
     ]
-    cleaned = remove_repeated_lines(documents(spark, rows))
+    cleaned = remove_repeated_lines(documents(spark, rows), min_lines=2)
     assert_same_records(
         records(cleaned),
         [
@@ -84,7 +84,15 @@ def test_the_first_copy_stays_and_later_ones_go_as_maximal_runs(spark):
 
 def test_odd_rows_without_repeated_runs_come_back_unchanged(odd_docs):
     expected = [(*row, 0 if row[1] is None else row[1].count("\n") + 1, 0, []) for row in ODD_ROWS]
-    assert_same_records(records(remove_repeated_lines(odd_docs)), expected)
+    assert_same_records(records(remove_repeated_lines(odd_docs, min_lines=2)), expected)
+
+
+def test_by_default_a_one_line_copy_goes_and_other_odd_rows_stay(odd_docs):
+    others = [row for row in ODD_ROWS if row != (907, prose(908, 40))]
+    expected = [(*row, 0 if row[1] is None else row[1].count("\n") + 1, 0, []) for row in others]
+    cleaned = remove_repeated_lines(odd_docs)
+    assert_same_records(records(cleaned), [*expected, (907, "", 1, 1, [{"start": 0, "stop": 1}])])
+    assert not re.search("Python|Pandas|Arrow", final_plan(cleaned))
 
 
 def test_an_empty_table_gives_no_rows(no_docs):

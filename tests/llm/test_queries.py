@@ -11,7 +11,8 @@ from hailstar.llm import queries
 from hailstar.llm.sampling import in_fold
 from hailstar.sources.inputs import InputFolder
 from hailstar.statements import find_statements
-from tests.compare import assert_same_table, records, run_sql
+from tests.compare import assert_same_records, assert_same_table, records, run_sql
+from tests.llm.corpus import documents
 
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.repeated_passages])
@@ -49,3 +50,25 @@ def test_verbatim_benchmark_items_are_found_and_little_else(spark, medium_tables
     leaks = queries.benchmark_leaks(spark, medium_tables).where("contaminated")
     found = set(records(leaks.select("doc_id")))
     assert expected and expected <= found and len(found) <= 1.2 * len(expected)
+
+
+def test_a_repeated_line_goes_even_if_its_neighbours_are_new(spark, tmp_path):
+    # These documents are made up for the test.
+    rows = [
+        (1, "first\nfooter"),
+        (2, "second\nfooter\nthird"),
+        (3, "alone"),
+        (4, "alone"),
+        (5, "again\nbetween\nagain"),
+    ]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_records(
+        records(queries.repeated_lines(spark, str(tmp_path))),
+        [
+            (1, "first\nfooter", 2, 0, []),
+            (2, "second\nthird", 3, 1, [{"start": 1, "stop": 2}]),
+            (3, "alone", 1, 0, []),
+            (4, "", 1, 1, [{"start": 0, "stop": 1}]),
+            (5, "again\nbetween", 3, 1, [{"start": 2, "stop": 3}]),
+        ],
+    )
