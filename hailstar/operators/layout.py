@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _INPUT_BYTES_PER_TASK = 32 << 20
+_FULL_READ_BYTES = 128 << 20
 
 # What Spark reports for an input that it has no statistics of.
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+def _input_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes of each input behind ``rows``.
+
+    A stream's batch or a checkpoint has only an estimate, in which every join has multiplied the
+    sizes of its sides. It counts for at most one full read task per partition.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for source in map(inputs.apply, range(inputs.size())):
+        size = int(str(source.stats().sizeInBytes()))
+        if source.nodeName() == "LogicalRDD" and size != _UNKNOWN_SIZE:
+            size = min(size, source.rdd().getNumPartitions() * _FULL_READ_BYTES)
+        yield size
+
+
 def tasks_for(rows: DataFrame) -> int:
     """Enough tasks for the cores and for the input behind ``rows``."""
-    spark = rows.sparkSession
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(each).stats().sizeInBytes())) for each in range(inputs.size()))
+    spark, size = rows.sparkSession, sum(_input_sizes(rows))
     if size >= _UNKNOWN_SIZE:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_TASK)

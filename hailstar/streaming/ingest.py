@@ -19,6 +19,7 @@ from hailstar.sources.inputs import MAX_BATCH_BYTES
 from hailstar.sources.monthly_files import MonthlyFile, name_prefix
 from hailstar.sources.table import Partition, Table
 from hailstar.streaming.job import StreamTarget, reused
+from hailstar.tuning import compiled_stages
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -79,7 +80,8 @@ def append_to_fact(
         if (batch_id + 1) % recluster_every == 0:
             fact.recluster(within=months_of(*range(batch_id + 1 - recluster_every, batch_id + 1)))
 
-    return target.start(build_fact(unify_trips(feeds), zones), "streamed_fact", apply_batch)
+    with compiled_stages(spark):
+        return target.start(build_fact(unify_trips(feeds), zones), "streamed_fact", apply_batch)
 
 
 def _distinct_table(service: Service, target: StreamTarget) -> Table:

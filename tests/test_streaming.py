@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from hailstar.bronze.file_batch import LOAD_LOG
 from hailstar.bronze.store import LINEAGE_COLUMNS, Bronze
 from hailstar.catalog import named_queries
+from hailstar.operators import layout
 from hailstar.services import GREEN, YELLOW
 from hailstar.sources.inputs import InputStreams
 from hailstar.sources.table import Table
@@ -237,3 +238,17 @@ def test_each_landed_file_reaches_bronze_once(spark, tmp_path):
     written = data_files(lake)
     restart()
     assert data_files(lake) == written
+
+
+def test_a_small_batch_joined_with_zones_is_written_by_few_tasks(spark, tmp_path, monkeypatch):
+    asked, tasks_for = [], layout.tasks_for
+
+    def note_tasks(*arguments):
+        asked.append(tasks_for(*arguments))
+        return 1
+
+    monkeypatch.setattr(layout, "tasks_for", note_tasks)
+    zones = [(number, "North", f"Zone {number}") for number in range(300)]
+    folder = write_inputs(tmp_path, [trip()] * 2, [trip()], zones=zones)
+    assert queries.stream_fact_trips(spark, folder).count() == 3
+    assert asked and max(asked) <= 2 * spark.sparkContext.defaultParallelism
