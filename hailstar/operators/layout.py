@@ -4,36 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INPUT_BYTES_PER_TASK = 32 << 20
-_FULL_READ_BYTES = 128 << 20
+_TASKS_PER_PARTITION = 4
+
+# Whole trips take 15 to 20 times their stored size while they are sorted.
+SORTED_BYTES_PER_TASK = 8 << 20
+
+_ROWS_PER_TASK = 500_000
+_ROWS_WORTH_A_TASK = 10_000
 
 # What Spark reports for an input that it has no statistics of.
 _UNKNOWN_SIZE = 2**63 - 1
 
 
-def _input_sizes(rows: DataFrame) -> Iterator[int]:
+def _input_sizes(rows: DataFrame, partition_bytes: int) -> Iterator[int]:
     """The bytes of each input behind ``rows``.
 
     A stream's batch or a checkpoint has only an estimate, in which every join has multiplied the
-    sizes of its sides. It counts for at most one full read task per partition.
+    sizes of its sides. It counts for at most ``partition_bytes`` per partition.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     for source in map(inputs.apply, range(inputs.size())):
         size = int(str(source.stats().sizeInBytes()))
         if source.nodeName() == "LogicalRDD" and size != _UNKNOWN_SIZE:
-            size = min(size, source.rdd().getNumPartitions() * _FULL_READ_BYTES)
+            size = min(size, source.rdd().getNumPartitions() * partition_bytes)
         yield size
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, bytes_per_task: int = _INPUT_BYTES_PER_TASK) -> int:
     """Enough tasks for the cores and for the input behind ``rows``."""
-    spark, size = rows.sparkSession, sum(_input_sizes(rows))
+    spark = rows.sparkSession
+    size = sum(_input_sizes(rows, _TASKS_PER_PARTITION * bytes_per_task))
     if size >= _UNKNOWN_SIZE:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+
+
+def tasks_for_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks for each to sort its share of ``row_count`` rows in memory."""
+    cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
+    return max(cores, row_count // _ROWS_PER_TASK + 1)
 
 
 def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def rides_merge(
     trips = unify_trips(data.inputs.bronze_feeds(), keep=SOURCE_MONTH)
     records = with_zone_names(trips, data.staged_zones)
     rides = RideTable(spark, files.join(target_or_scratch(spark, target), "rides"))
-    rides.start(records.where(f"source_year < {first_year}"))
+    rides.start(trips.where(f"source_year < {first_year}"), data.staged_zones)
     rides.merge_by_month(records.where(f"source_year >= {first_year}"))
     return rides.charges()
 

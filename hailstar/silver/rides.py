@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstar.functions import clock
 from hailstar.months import SOURCE_MONTH
+from hailstar.operators.combine import as_lookup, union_all
+from hailstar.operators.layout import SORTED_BYTES_PER_TASK, tasks_for, tasks_for_count
+from hailstar.silver.zones import with_zone_names
 from hailstar.sources import scratch
-from hailstar.sources.table import Table
+from hailstar.sources.table import Partition, Table, among
+from hailstar.tuning import compiled_stages, unsorted_writes
 
 RIDE_KEY = (
     "service_type",
@@ -23,6 +27,9 @@ _PICKUP_MONTH = ("pickup_year", "pickup_month")
 # A ride's current record is the greatest by these columns, nulls lowest.
 _PRECEDENCE = ("last_file", "total_amount", "tip_amount", "fare_amount")
 
+# A month with more stored rides than this for each new record is searched, not shuffled.
+_RIDES_PER_RECORD = 10
+
 
 def _as_rides(records: DataFrame) -> DataFrame:
     """Silver rows with their source month, each as a ride that only its own file has."""
@@ -37,16 +44,28 @@ def _as_rides(records: DataFrame) -> DataFrame:
     ).drop(*SOURCE_MONTH)
 
 
-def _merged(rides: DataFrame) -> DataFrame:
-    """Only minima and maxima are taken, so order, grouping and repeats make no difference."""
+def _merged(rides: DataFrame, tasks: int) -> DataFrame:
+    """Only minima and maxima are taken, so order, grouping and repeats make no difference.
+
+    One shuffle, into ranges of pickup time, brings a ride's records together and leaves each task
+    with few months to write.
+    """
+    key = list(dict.fromkeys(["pickup_datetime_utc", *RIDE_KEY]))
     settled = {*RIDE_KEY, *_PICKUP_MONTH, *_PRECEDENCE, "first_file"}
-    record = F.struct(*_PRECEDENCE, *sorted(set(rides.columns) - settled))
-    return (
-        rides.groupBy(*RIDE_KEY, *_PICKUP_MONTH)
-        .agg(F.min("first_file").alias("first_file"), F.max(record).alias("record"))
-        .select("*", "record.*")
-        .select(rides.columns)
-    )
+    record = (*_PRECEDENCE, *sorted(set(rides.columns) - settled))
+    current_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, record))
+    whole_ride = current_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = {
+        "place": F.row_number().over(current_first),
+        "first_file": F.min("first_file").over(whole_ride),
+    }
+    in_ranges = rides.repartitionByRange(tasks, *key)
+    return in_ranges.withColumns(ranked).where("place = 1").drop("place")
+
+
+def _rows_by_month(rides: DataFrame) -> dict[Partition, int]:
+    counts = rides.groupBy(*_PICKUP_MONTH).count().collect()
+    return {(year, month): rows for year, month, rows in counts}
 
 
 class RideTable:
@@ -55,23 +74,62 @@ class RideTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, _PICKUP_MONTH)
 
-    def start(self, records: DataFrame) -> None:
-        """Create the table from silver rows with their source month, unless it exists."""
-        self.table.seed(lambda: self.table.gather(_merged(_as_rides(records))))
+    def start(self, records: DataFrame, zones: DataFrame | None = None) -> None:
+        """Create the table from silver rows with their source month, unless it exists.
+
+        With ``zones``, the rows come without zone names and get them after the shuffle.
+        """
+
+        def first_rides() -> DataFrame:
+            rides = _merged(_as_rides(records), tasks_for(records, SORTED_BYTES_PER_TASK))
+            named = rides if zones is None else with_zone_names(rides, zones)
+            added = ("first_file", "last_file", *_PICKUP_MONTH)
+            return named.select(*named.drop(*added).columns, *added)
+
+        with compiled_stages(self.table.spark), unsorted_writes(self.table.spark):
+            self.table.seed(first_rides)
 
     def merge(self, records: DataFrame) -> None:
-        """Insert new rides and update known ones, rewriting only the records' pickup months."""
-        table, rides = self.table, _as_rides(records)
-        table.recover()
-        table.revise(
-            table.partitions_of(rides),
-            lambda stored: table.gather(_merged(stored.unionByName(rides))),
-        )
+        """Insert new rides and update known ones, touching only the records' pickup months.
+
+        A month that gets many records is merged whole. In a month that gets a few late ones, only
+        the rides with a matching hash are merged, and the others are copied without a shuffle. If
+        none matches, the new rides are appended; a rerun after a stop then finds them known.
+        """
+        table, rides, spark = self.table, _as_rides(records), self.table.spark
+        with compiled_stages(spark), unsorted_writes(spark), scratch.workspace(spark):
+            table.recover()
+            arriving = _rows_by_month(rides)
+            held = _rows_by_month(table.read(arriving))
+            busy = {month for month in held if held[month] <= _RIDES_PER_RECORD * arriving[month]}
+            quiet = held.keys() - busy
+
+            in_quiet, ride_hash = among(_PICKUP_MONTH, quiet), F.xxhash64(*RIDE_KEY)
+            late = as_lookup(rides.where(in_quiet).select(ride_hash.alias("late_hash")))
+            matches = ride_hash == F.col("late_hash")
+            revised = busy | table.partitions_of(table.read(quiet).join(late, matches, "left_semi"))
+            appended = arriving.keys() - revised
+
+            def revision(stored: DataFrame) -> DataFrame:
+                searched = stored.where(in_quiet)
+                contested = [
+                    stored.where(~in_quiet),
+                    searched.join(late, matches, "left_semi"),
+                    rides.where(among(_PICKUP_MONTH, revised)),
+                ]
+                row_count = sum(map(arriving.get, revised)) + sum(map(held.get, busy))
+                merged = _merged(union_all(contested), tasks_for_count(spark, row_count))
+                return searched.join(late, matches, "left_anti").unionByName(merged)
+
+            table.revise(revised, revision)
+            if appended:
+                tasks = tasks_for_count(spark, sum(map(arriving.get, appended)))
+                table.append(_merged(rides.where(among(_PICKUP_MONTH, appended)), tasks))
 
     def merge_by_month(self, records: DataFrame) -> None:
         """``merge`` one monthly file after another, reading ``records`` only once."""
         spark = self.table.spark
-        with scratch.workspace(spark):
+        with compiled_stages(spark), unsorted_writes(spark), scratch.workspace(spark):
             pending = Table(spark, scratch.new_folder(spark, "records"), SOURCE_MONTH)
             pending.overwrite(pending.gather(records))
             for month in sorted(pending.partitions_of(pending.read())):

@@ -7,6 +7,12 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_READ_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# One or two million trips, which take about ten times their stored size in memory.
+_READ_BYTES = 32 << 20
+_OPEN_FILES_PER_TASK = 16
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -31,3 +37,21 @@ def compiled_stages(spark: SparkSession) -> AbstractContextManager[None]:
     Cleaning all columns of a trip makes such a method.
     """
     return configured(spark, {"spark.sql.codegen.hugeMethodLimit": 8000})
+
+
+def small_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound what one task reads, and write row groups that let later reads be split as finely."""
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    most = min(to_bytes(spark.conf.get(_READ_SETTING)), _READ_BYTES)
+    return configured(spark, {_READ_SETTING: most, "parquet.block.size": _READ_BYTES})
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to its few partitions at once, where Spark would first sort all its rows.
+
+    A task that meets many partitions still sorts the rest. Not for tables that keep an order.
+    """
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK}
+    with small_reads(spark), configured(spark, writers):
+        yield

@@ -23,6 +23,7 @@ from hailstar.sources.literals import literal_rows
 from hailstar.sources.table import Table
 from hailstar.statements import find_statements, standalone_sql
 from tests.compare import assert_same_table, records, run_sql
+from tests.costs import stages_run
 from tests.rows import RULE_SCHEMA, at, data_files, trip, write_inputs
 from tests.stops import Stopped, stop_at
 
@@ -190,6 +191,24 @@ def test_a_late_record_updates_its_ride_and_no_other_month(spark, deliver, lake)
     assert len(RideTable(spark, str(lake / "rides")).read().columns) == 28 + 2
 
 
+def test_a_few_late_records_neither_shuffle_nor_needlessly_rewrite_months(
+    spark, deliver, lake, tmp_path
+):
+    early = [trip(day, seconds) for day in ("2024-01-15", "2024-03-05") for seconds in range(200)]
+    deliver(rides_merge, [], yellow=early)
+    january = {path for path in data_files(lake) if "month=1/" in str(path)}
+    filed = {"file_year": 2025, "file_month": 2}
+    late = [trip("2024-01-16", **filed), trip("2024-03-05", 7, total_amount=3, **filed)] * 2
+    with stages_run(spark) as stages, stop_at(Table, "append", after=True), pytest.raises(Stopped):
+        deliver(rides_merge, [], yellow=late)
+
+    assert january < data_files(lake)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 50
+    afresh = expected("rides_merge", write_inputs(tmp_path / "afresh", early + late))
+    assert_same_table(RideTable(spark, str(lake / "rides")).charges(), afresh)
+    assert_same_table(deliver(rides_merge, [], yellow=late), afresh)
+
+
 def test_stored_reports_follow_reissues_without_the_original_trips(tmp_path, deliver):
     with stop_at(Table, "replace_partitions", after=True), pytest.raises(Stopped):
         deliver(reports_refresh_months, NEWER)
