@@ -16,6 +16,7 @@ from hailstar.operators.layout import even_ranges
 from hailstar.sources import scratch
 from hailstar.sources.literals import literal_rows
 from hailstar.sources.table import ROWS_PER_FILE, Partition, Table
+from hailstar.tuning import compiled_stages, small_reads
 
 PICKUP_MONTH = ("pickup_year", "pickup_month")
 CLUSTER_KEYS = ("pickup_date_sk", "pu_zone_sk")
@@ -56,7 +57,8 @@ class ClusteredFact:
         return even_ranges(with_pickup_month(fact), (*self.table.partition_by, *CLUSTER_KEYS))
 
     def write(self, fact: DataFrame) -> ClusteredFact:
-        self.table.overwrite(self.arrange(fact))
+        with compiled_stages(self.table.spark), small_reads(self.table.spark):
+            self.table.overwrite(self.arrange(fact))
         return self
 
     def append(self, fact: DataFrame) -> None:

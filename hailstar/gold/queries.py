@@ -15,6 +15,7 @@ from hailstar.services import YELLOW
 from hailstar.sources import files
 from hailstar.sources.inputs import by_source_month
 from hailstar.sources.scratch import store, target_or_scratch
+from hailstar.tuning import compiled_stages, small_reads
 
 # The last winter of the study period, the default range of the date-and-zone question.
 WINTER = (date(2024, 12, 15), date(2025, 3, 14))
@@ -105,6 +106,7 @@ def clustering_benefit_report(
 ) -> DataFrame:
     """Files, bytes, rows and seconds a date-and-zone question takes without and with clustering."""
     target = target_or_scratch(spark, target)
-    unclustered = store(Dataset(spark, folder).fact, target, "fact_unclustered")
+    with compiled_stages(spark), small_reads(spark):
+        unclustered = store(Dataset(spark, folder).fact, target, "fact_unclustered")
     clustered = _cluster(unclustered, target)
     return compare_layouts(unclustered, clustered, *days, zone=busiest_zone(unclustered))

@@ -55,8 +55,9 @@ def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Rare values share a task and so get one file each. The input partition breaks ties, so a value
     that most rows have, even as exact copies, spreads over many tasks.
     """
+    tasks = tasks_for(rows, SORTED_BYTES_PER_TASK)
     return (
         rows.withColumn("input_partition", F.spark_partition_id())
-        .repartitionByRange(tasks_for(rows), *map(F.asc_nulls_last, order), "input_partition")
+        .repartitionByRange(tasks, *map(F.asc_nulls_last, order), "input_partition")
         .drop("input_partition")
     )

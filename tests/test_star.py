@@ -127,6 +127,13 @@ def test_the_number_of_tasks_follows_the_input_beyond_the_shuffle_setting(spark)
     assert tasks_for(spark.range(2**40)) == 2**18
 
 
+def test_a_large_fact_is_sorted_in_tasks_of_at_most_eight_stored_megabytes(spark, tmp_path):
+    gigabyte = spark.range(2**27).selectExpr("int(id) AS pickup_date_sk", "id AS pu_zone_sk")
+    arranged = ClusteredFact(spark, str(tmp_path)).arrange(gigabyte)
+    shuffle = arranged._jdf.queryExecution().analyzed().child()
+    assert shuffle.numPartitions() == 1024 // 8
+
+
 def test_a_revised_month_is_still_sorted(spark, configure, tmp_path):
     configure("spark.sql.files.minPartitionNum", 1)
     fact, _ = fact_and_zones(spark, [trip(NOON + timedelta(hours=hour)) for hour in range(500)])
