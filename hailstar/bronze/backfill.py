@@ -14,6 +14,7 @@ from hailstar.months import Month
 from hailstar.operators.combine import union_all
 from hailstar.services import Service
 from hailstar.sources.monthly_files import MonthlyFile, manifest
+from hailstar.tuning import unsorted_writes
 
 _FILE_NAME = "try_url_decode(replace(substring_index(source_path, '/', -1), '+', '%2B'))"
 
@@ -44,7 +45,8 @@ def backfill(
         batch.load(table.append if append else table.replace_partitions, run)
         return batch.statuses()
 
-    statuses = union_all(run_together(spark, load, services))
+    with unsorted_writes(spark):
+        statuses = union_all(run_together(spark, load, services))
     bronze.record(LOAD_LOG, run, statuses)
     return statuses
 

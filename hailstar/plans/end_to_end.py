@@ -18,6 +18,7 @@ from hailstar.services import SERVICES, Service
 from hailstar.sources import files
 from hailstar.sources.inputs import InputFolder
 from hailstar.sources.monthly_files import months_on_offer
+from hailstar.tuning import compact_files
 
 CHECK_RESULTS = "check_results"
 REPORTS = "reports"
@@ -40,11 +41,11 @@ def run_all(
     """
     zone_lookup = InputFolder(spark, source).table("taxi_zones")
     first, last = months or months_on_offer(spark, services, source)
-    backfill(spark, services, first, last, source, target, run=run)
-
     bronze = Bronze(spark, target)
     warehouse = Warehouse(spark, target, services)
-    warehouse.build({service: bronze.read(service) for service in services}, zone_lookup)
+    with compact_files(spark):
+        backfill(spark, services, first, last, source, target, run=run)
+        warehouse.build({service: bronze.read(service) for service in services}, zone_lookup)
 
     fact, zones = warehouse.read("fact_trips"), warehouse.read("dim_zones")
     steps = (

@@ -25,6 +25,7 @@ from hailstar.silver.trips import Feeds, clean_trips
 from hailstar.silver.zones import stage_zones, with_zone_names
 from hailstar.sources import files
 from hailstar.sources.table import Table, among
+from hailstar.tuning import small_reads, unsorted_writes
 
 logger = logging.getLogger(__name__)
 
@@ -119,7 +120,9 @@ class Warehouse:
                 progress.mark_built(table.overwrite(model()))
 
         for stage in self._stages(bronze, zones):
-            run_together(self.spark, write, stage.items())
+            keeps_order = any(self.table(name).sort_by for name in stage)
+            with small_reads(self.spark) if keeps_order else unsorted_writes(self.spark):
+                run_together(self.spark, write, stage.items())
         progress.finish()
         return union_all(
             rows.selectExpr(

@@ -55,3 +55,9 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     writers = {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK}
     with small_reads(spark), configured(spark, writers):
         yield
+
+
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Compress Parquet files with Zstandard, unless the session has chosen a codec."""
+    name = "spark.sql.parquet.compression.codec"
+    return configured(spark, {name: spark.conf.get(name, None) or "zstd"})

@@ -15,6 +15,7 @@ from hailstar.silver.zones import RepeatedZoneError
 from hailstar.sources.inputs import InputFolder, by_source_month
 from hailstar.sources.table import Table
 from tests.compare import assert_files_sorted, assert_same_table, records
+from tests.costs import stages_run
 from tests.rows import (
     ZONES,
     data_files,
@@ -216,3 +217,19 @@ def test_the_command_line_runs_named_queries(spark, tmp_path, capsys):
     folder, output = write_inputs(tmp_path, [trip()]), str(tmp_path / "result")
     main(["query", "peak_hours", "--input", folder, "--output", output])
     assert records(spark.read.parquet(output)) == [("Tue", 12, 1)]
+
+
+def test_from_files_to_models_only_the_fact_is_sorted_for_writing(spark, configure, tmp_path):
+    configure("spark.sql.maxConcurrentOutputFileWriters", 0)
+    source, trips = tmp_path / "source", [trip()] * 77
+    write_monthly_file(source, YELLOW, "2024-03", trips)
+    write_table(zones_table(), source / "taxi_zones.parquet")
+    with stages_run(spark) as stages:
+        run_all(spark, str(source), str(tmp_path / "lake"), services=[YELLOW])
+
+    # A sort takes at least one page of memory; the zone lookups take far less.
+    page = spark._jvm.org.apache.spark.SparkEnv.get().memoryManager().pageSizeBytes()
+    writes = [stage for stage in stages if stage.outputRecords() == len(trips)]
+    assert [stage.peakExecutionMemory() >= page for stage in writes] == [False, False, False, True]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert spark.conf.get("parquet.block.size", None) is None
