@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.operators.chains import chain_lengths
+from hailstar.operators.layout import tasks_for_count
 from hailstar.operators.queueing import CLAIM, EXPIRY, OFFER, match_first_come
 from hailstar.sources import scratch
+from hailstar.tuning import small_reads
 
 _TRIP_ORDER = ("pickup", "dropoff", "pu_location_id", "do_location_id", "item")
 _START = ("service_type", "start_date")
@@ -19,6 +21,17 @@ def daily_runs(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
     A cab that drops off waits at that location for a while, and each pickup there takes the
     service's cab that has waited longest. Only cleaned trips that end after they start count.
     """
+    with small_reads(trips.sparkSession):
+        runs = _run_lengths(trips, max_wait_minutes)
+    return runs.groupBy(*_START).agg(
+        F.expr("sum(chains) AS chains"),
+        F.expr("sum(chains * length) AS total_trips"),
+        F.expr("max(length) AS longest_chain"),
+    )
+
+
+def _run_lengths(trips: DataFrame, max_wait_minutes: int) -> DataFrame:
+    """Count the runs by start and length, in tasks that each hold a bounded number of trips."""
     numbered = scratch.materialize(
         trips.where("dropoff_datetime_utc > pickup_datetime_utc").selectExpr(
             "monotonically_increasing_id() AS item",
@@ -29,6 +42,7 @@ def daily_runs(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
             "do_location_id",
         )
     )
+    tasks = tasks_for_count(trips.sparkSession, numbered.count())
     # At one instant offers precede claims and claims precede expiries, so both limits are included.
     events = numbered.selectExpr(
         "*",
@@ -37,18 +51,11 @@ def daily_runs(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
                      do_location_id, dropoff + INTERVAL {max_wait_minutes} MINUTES, {EXPIRY})
             AS (stand, instant, kind)""",
     )
-    matches = match_first_come(events, ["service_type", "stand", "instant", "kind", *_TRIP_ORDER])
+    order = ["service_type", "stand", "instant", "kind", *_TRIP_ORDER]
+    matches = match_first_come(events, order, tasks)
     links = matches.groupBy("item").agg(
         F.expr("max(IF(claims, ticket, NULL)) AS link_in"),
         F.expr("max(IF(claims, NULL, ticket)) AS link_out"),
     )
     starts = numbered.selectExpr("item", "service_type", "CAST(pickup AS DATE) AS start_date")
-    return (
-        chain_lengths(starts.join(links, "item", "left"), _START)
-        .groupBy(*_START)
-        .agg(
-            F.expr("sum(chains) AS chains"),
-            F.expr("sum(chains * length) AS total_trips"),
-            F.expr("max(length) AS longest_chain"),
-        )
-    )
+    return chain_lengths(starts.join(links, "item", "left"), _START, tasks)

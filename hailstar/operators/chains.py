@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstar.operators.combine import union_all
+from hailstar.operators.layout import tasks_for, tasks_for_count
 from hailstar.sources import scratch
+from hailstar.tuning import shuffle_tasks
 
 _STEPS_PER_PASS = 4
 _WHOLE = "link_in IS NULL AND link_out IS NULL"
@@ -45,12 +47,13 @@ def _fuse(pieces: DataFrame, labels: Sequence[str], step: int) -> DataFrame:
     )
 
 
-def chain_lengths(items: DataFrame, labels: Sequence[str]) -> DataFrame:
+def chain_lengths(items: DataFrame, labels: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Count the ``chains`` of each ``length``, by the ``labels`` of their first item.
 
     An item follows the one whose ``link_out`` equals its own ``link_in``; a chain's two ends have
     nulls there. A label and length can have several rows. Every step leaves about two thirds of
-    the pieces, so the total work is linear in the items however long a chain is.
+    the pieces, so the total work is linear in the items however long a chain is. The first pass
+    runs in ``tasks`` tasks, and each later one in as many as the pieces that are left need.
     """
     pieces = items.selectExpr(
         *(f"IF(link_in IS NULL, {label}, NULL) AS {label}" for label in labels),
@@ -59,12 +62,14 @@ def chain_lengths(items: DataFrame, labels: Sequence[str]) -> DataFrame:
         "1L AS length",
         "1L AS chains",
     )
+    spark, tasks = items.sparkSession, tasks or tasks_for(items)
     steps, whole = count(), []
     while True:
         for _ in range(_STEPS_PER_PASS):
             pieces = _fuse(pieces, labels, next(steps))
-        pieces, left = scratch.materialize_measured(pieces, open=F.count_if(~F.expr(_WHOLE)))
+        with shuffle_tasks(spark, tasks):
+            pieces, left = scratch.materialize_measured(pieces, open=F.count_if(~F.expr(_WHOLE)))
         whole.append(pieces.where(_WHOLE))
         if not left["open"]:
             return union_all(whole).select(*labels, "length", "chains")
-        pieces = pieces.where(~F.expr(_WHOLE))
+        pieces, tasks = pieces.where(~F.expr(_WHOLE)), tasks_for_count(spark, left["open"])

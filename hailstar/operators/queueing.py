@@ -90,16 +90,19 @@ def _match(
         queue = _after(kinds, queue, gone[-1])
 
 
-def match_first_come(events: DataFrame, order: Sequence[str]) -> DataFrame:
+def match_first_come(
+    events: DataFrame, order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Match claims to offers; both sides of a match get the same unique ``ticket``.
 
     ``events`` has a bigint ``item`` and a ``kind``: an ``OFFER`` and a later ``EXPIRY`` for each
     offer, and a ``CLAIM`` for each claim. ``order`` sorts them completely. Separate queues may
     follow one another, since each ends empty. The result is ``(item, claims, ticket)``, where
     ``claims`` tells the claiming side from the offering one; unmatched items have no row.
+    The events are sorted in ``tasks`` ranges, by default as many as the size of the input asks for.
     """
     timeline = scratch.freeze_partitions(
-        events.repartitionByRange(tasks_for(events), *order)
+        events.repartitionByRange(tasks or tasks_for(events), *order)
         .sortWithinPartitions(*order)
         .select("kind", "item")
     )

@@ -61,3 +61,13 @@ def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Compress Parquet files with Zstandard, unless the session has chosen a codec."""
     name = "spark.sql.parquet.compression.codec"
     return configured(spark, {name: spark.conf.get(name, None) or "zstd"})
+
+
+def shuffle_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Shuffle into exactly ``tasks`` partitions.
+
+    Adaptive execution merges partitions by their compressed size, which for narrow rows means many
+    millions to a task.
+    """
+    fixed = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return configured(spark, {**fixed, "spark.sql.shuffle.partitions": tasks})

@@ -19,6 +19,7 @@ from hailstar.network.paths import fastest_paths
 from hailstar.network.rank import flow_rank
 from hailstar.sources.literals import literal_rows
 from tests.compare import assert_same_records, records
+from tests.costs import stages_run
 from tests.rows import NOON, cleaned, trip
 
 RUN_COLUMNS = [
@@ -170,3 +171,15 @@ def test_cab_runs_hold_up_at_crowded_stands_with_many_copies(spark):
     expected = runs_one_by_one(records(trips.select(RUN_COLUMNS)))
     assert max(row[-1] for row in expected) > 20
     assert_same_records(records(daily_runs(trips)), expected)
+
+
+def test_more_trips_mean_more_tasks_to_link_them_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("hailstar.operators.layout._ROWS_PER_TASK", 50)
+    there = [trip(NOON + timedelta(days=day)) for day in range(300)]
+    back = [trip(each["dropoff"], pulocationid=4, dolocationid=1) for each in there]
+    with stages_run(spark) as stages:
+        runs = daily_runs(cleaned(spark, there + back))
+
+    assert records(runs.select("chains", "total_trips", "longest_chain")) == [(1, 2, 2)] * 300
+    # A trip makes three events.
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 3 * 50
