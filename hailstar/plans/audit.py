@@ -16,6 +16,7 @@ from hailstar.quality.suite import rule_scans, run_rules
 from hailstar.services import SERVICES, Service
 from hailstar.silver.trips import SILVER_NAMES
 from hailstar.sources.table import Table
+from hailstar.tuning import compiled_stages, small_reads
 
 RULE_RESULTS = "rule_results"
 
@@ -67,6 +68,11 @@ def audit_models(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
     Returns each rule's ``model``, ``failures`` and ``status``, and the ``stored_rows`` read back. A
     faulty rule stops no other. The findings replace all earlier ones, and no model is changed.
     """
+    with compiled_stages(warehouse.spark), small_reads(warehouse.spark):
+        return _audit(warehouse, rules)
+
+
+def _audit(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
     models = warehouse.register_views()
     scans = defaultdict(list)
     for model, checks in rule_scans(rules, models):

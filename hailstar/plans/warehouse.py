@@ -25,7 +25,7 @@ from hailstar.silver.trips import Feeds, clean_trips
 from hailstar.silver.zones import stage_zones, with_zone_names
 from hailstar.sources import files
 from hailstar.sources.table import Table, among
-from hailstar.tuning import small_reads, unsorted_writes
+from hailstar.tuning import compiled_stages, small_reads, unsorted_writes
 
 logger = logging.getLogger(__name__)
 
@@ -121,7 +121,8 @@ class Warehouse:
 
         for stage in self._stages(bronze, zones):
             keeps_order = any(self.table(name).sort_by for name in stage)
-            with small_reads(self.spark) if keeps_order else unsorted_writes(self.spark):
+            writes = small_reads if keeps_order else unsorted_writes
+            with compiled_stages(self.spark), writes(self.spark):
                 run_together(self.spark, write, stage.items())
         progress.finish()
         return union_all(

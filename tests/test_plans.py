@@ -74,6 +74,26 @@ def test_a_build_pushes_its_limits_down_and_sorts_only_the_fact(spark, tmp_path,
     assert [plans[name].count("rangepartitioning") for name in of_trips] == [0, 0, 0, 1]
 
 
+def test_a_build_runs_no_method_too_large_for_the_jvm_to_compile(
+    spark, configure, tmp_path, monkeypatch
+):
+    configure("spark.sql.codegen.maxFields", 100)
+    configure("spark.sql.adaptive.enabled", "false")
+    debug = getattr(spark._jvm, "org.apache.spark.sql.execution.debug.package")
+    sizes, overwrite = [], Table.overwrite
+
+    def note_sizes(table: Table, rows):
+        stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+        fused = (stages.apply(each)._3().maxMethodCodeSize() for each in range(stages.size()))
+        limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+        sizes.extend([size for size in fused if size <= limit])
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", note_sizes)
+    QUERIES["warehouse_build"](spark, write_inputs(tmp_path, [trip()]))
+    assert 0 < max(sizes) <= 8000
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_report(spark, configure, odd_tables):
     broadcast = QUERIES["revenue_tips_by_borough"](spark, odd_tables).toArrow()
     configure("spark.sql.autoBroadcastJoinThreshold", 1)
